@@ -10,7 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans import delays, ingest, itineraries, popularity, rankings, traffic
+from skyledger.plans import (
+    delays,
+    ingest,
+    itineraries,
+    lookups,
+    network,
+    popularity,
+    prediction,
+    rankings,
+    results,
+    traffic,
+)
+from skyledger.sources.sinks import new_work_dir
 from skyledger.sources.tables import read_table
 
 
@@ -199,3 +211,92 @@ def upsert_itineraries_rows(spark, folder):
 
 def stale_itinerary_rows(spark, folder):
     return itineraries.stale_itinerary_rows(read_table(spark, folder, "itinerary_store"), best_itineraries(spark, folder))
+
+
+# network
+
+
+def reachable_airports(spark, folder):
+    return network.reachable_airports(flights(spark, folder))
+
+
+def min_legs_from_hub(spark, folder):
+    return network.min_legs_from_hub(flights(spark, folder))
+
+
+def airport_pagerank(spark, folder):
+    return network.airport_pagerank(flights(spark, folder))
+
+
+def delay_prediction(spark, folder):
+    return prediction.delay_prediction(flights(spark, folder))
+
+
+# result tables and lookups
+
+
+def _work(spark, purpose):
+    return new_work_dir(spark, purpose)
+
+
+def upsert_itineraries(spark, folder):
+    """Upsert fresh itineraries into an itinerary table seeded from the store."""
+    root = _work(spark, "tables")
+    return results.upsert_itineraries(
+        spark, root, read_table(spark, folder, "itinerary_store"), best_itineraries(spark, folder)
+    )
+
+
+def _rebuilt(spark, folder):
+    root = _work(spark, "tables")
+    f = flights(spark, folder)
+    report = results.rebuild_result_tables(spark, f, read_table(spark, folder, "itinerary_store"), root)
+    return root, f, report
+
+
+def rebuild_result_tables(spark, folder):
+    return _rebuilt(spark, folder)[2]
+
+
+def count_results(spark, folder):
+    root, f, _ = _rebuilt(spark, folder)
+    return results.count_results(results.published_tables(spark, root, f))
+
+
+def list_itineraries(spark, folder):
+    return lookups.list_itineraries(upsert_itineraries(spark, folder))
+
+
+def export_rankings_text(spark, folder):
+    path = _work(spark, "export") + "/carriers_by_origin"
+    return results.export_rankings_text(spark, best_carriers_by_origin(spark, folder), path)
+
+
+def lookup_log(spark, folder):
+    return read_table(spark, folder, "lookups")
+
+
+def lookup_carriers(spark, folder):
+    return lookups.lookup_carriers(lookup_log(spark, folder), best_carriers_by_origin(spark, folder))
+
+
+def lookup_destinations(spark, folder):
+    return lookups.lookup_destinations(lookup_log(spark, folder), best_destinations_by_origin(spark, folder))
+
+
+def lookup_route_carriers(spark, folder):
+    return lookups.lookup_route_carriers(lookup_log(spark, folder), best_carriers_by_route(spark, folder))
+
+
+def lookup_itinerary(spark, folder):
+    return lookups.lookup_itinerary(lookup_log(spark, folder), upsert_itineraries(spark, folder))
+
+
+def lookup_requests_unanswered(spark, folder):
+    return lookups.lookup_requests_unanswered(
+        lookup_log(spark, folder),
+        best_carriers_by_origin(spark, folder),
+        best_destinations_by_origin(spark, folder),
+        best_carriers_by_route(spark, folder),
+        upsert_itineraries(spark, folder),
+    )
