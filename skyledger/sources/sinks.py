@@ -63,19 +63,23 @@ def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "over
 PARTITION_COLUMN = "origin_part"
 
 
-def with_partition(df: DataFrame, origin: Column | None = None) -> DataFrame:
-    """Add the partition column: a copy of the origin code.
+def with_partition(
+    df: DataFrame, origin: Column | None = None, partition_column: str = PARTITION_COLUMN
+) -> DataFrame:
+    """Add the partition column: by default a copy of the origin code.
 
     The code itself stays in the data files because an empty code would come
     back as null from a partition folder name.
     """
-    return df.withColumn(PARTITION_COLUMN, F.col("origin") if origin is None else origin)
+    return df.withColumn(partition_column, F.col("origin") if origin is None else origin)
 
 
-def read_result_table(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+def read_result_table(
+    spark: SparkSession, location: str, schema: T.StructType, partition_column: str = PARTITION_COLUMN
+) -> DataFrame:
     """Read a result table with its declared column types (partition values
     are never type-inferred) and without the partition column."""
-    full = T.StructType(list(schema.fields) + [T.StructField(PARTITION_COLUMN, T.StringType())])
+    full = T.StructType(list(schema.fields) + [T.StructField(partition_column, T.StringType())])
     return spark.read.schema(full).parquet(location).select(*schema.fieldNames())
 
 
@@ -90,12 +94,13 @@ def publish_table(
     """Drop table ``name`` and publish ``df`` as its full new content,
     partitioned by origin.
 
-    Rows are clustered by partition and sorted within each file by ``sort_by``
-    so that a lookup reads one partition in rank order.  Overwriting the
+    Rows are clustered by partition (adaptive execution splits a hot origin
+    over several writers and merges small ones) and sorted within each file
+    by ``sort_by`` so that a lookup reads a partition in rank order.  Overwriting the
     location replaces every file of an earlier version.
     """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    out = with_partition(df, origin).repartition(PARTITION_COLUMN)
+    out = with_partition(df, origin).hint("rebalance", PARTITION_COLUMN)
     if sort_by:
         out = out.sortWithinPartitions(PARTITION_COLUMN, *sort_by)
     (
@@ -109,7 +114,11 @@ def publish_table(
 
 
 def create_table_if_missing(
-    spark: SparkSession, location: str, initial: DataFrame, origin: Column | None = None
+    spark: SparkSession,
+    location: str,
+    initial: DataFrame,
+    origin: Column | None = None,
+    partition_column: str = PARTITION_COLUMN,
 ) -> None:
     """Create a partitioned table at ``location`` from ``initial`` unless one
     already exists there (a later run upserts into it instead)."""
@@ -120,10 +129,10 @@ def create_table_if_missing(
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
             raise
     (
-        with_partition(initial, origin)
-        .repartition(PARTITION_COLUMN)
+        with_partition(initial, origin, partition_column)
+        .hint("rebalance", partition_column)
         .write.mode("errorifexists")
-        .partitionBy(PARTITION_COLUMN)
+        .partitionBy(partition_column)
         .parquet(location)
     )
 
@@ -135,6 +144,7 @@ def upsert_table(
     updates: DataFrame,
     key,
     origin: Column | None = None,
+    partition_column: str = PARTITION_COLUMN,
 ) -> None:
     """Merge ``updates`` into the partitioned Parquet table at ``location``.
 
@@ -148,21 +158,22 @@ def upsert_table(
     """
     key = [key] if isinstance(key, str) else list(key)
     columns = schema.fieldNames()
-    full = T.StructType(list(schema.fields) + [T.StructField(PARTITION_COLUMN, T.StringType())])
+    p = partition_column
+    full = T.StructType(list(schema.fields) + [T.StructField(p, T.StringType())])
     stored = spark.read.schema(full).parquet(location)
-    updates = with_partition(updates.select(*columns), origin)
-    touched = updates.select(PARTITION_COLUMN).distinct()
-    kept = stored.join(
-        touched, stored[PARTITION_COLUMN].eqNullSafe(touched[PARTITION_COLUMN]), "left_semi"
-    ).join(updates.select(*key), key, "left_anti")
+    updates = with_partition(updates.select(*columns), origin, p)
+    touched = updates.select(p).distinct()
+    kept = stored.join(touched, stored[p].eqNullSafe(touched[p]), "left_semi").join(
+        updates.select(*key), key, "left_anti"
+    )
     merged = kept.unionByName(updates)
     staging = f"{location.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
-    merged.repartition(PARTITION_COLUMN).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(staging)
+    merged.hint("rebalance", p).write.mode("overwrite").partitionBy(p).parquet(staging)
     staged = spark.read.schema(full).parquet(staging)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
+        .partitionBy(p)
         .parquet(location)
     )
     _remove_own_folder(spark, staging)
