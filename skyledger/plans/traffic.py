@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from skyledger.plans.delays import with_flight_date
 
-# relative standard deviation of the distinct-count sketches
-SKETCH_RSD = 0.01
-
-
 def route_flight_counts(flights: DataFrame) -> DataFrame:
     return flights.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("flights"))
 
@@ -33,14 +29,21 @@ def daily_origin_departures(flights: DataFrame) -> DataFrame:
     return f.groupBy(F.col("date").alias("flight_date"), "origin").agg(F.count(F.lit(1)).alias("flights"))
 
 
-def approx_distinct_routes_by_carrier(flights: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct (origin, dest) pairs per carrier."""
-    return flights.groupBy("carrier").agg(
-        F.approx_count_distinct(F.struct("origin", "dest"), rsd).cast("double").alias("routes_estimate")
-    )
+def approx_distinct_routes_by_carrier(flights: DataFrame) -> DataFrame:
+    """Distinct (origin, dest) pairs per carrier.
 
+    Counted exactly in two phases: pairs are first grouped per carrier (a
+    map-side partial aggregate whose size is bounded by the route network,
+    not by flights), then counted.  A HyperLogLog sketch would shuffle about
+    as much here and, with no exact small-range mode, can miss a route of a
+    carrier with few routes by more than 5%.
+    """
+    pairs = flights.groupBy("carrier", "origin", "dest").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("carrier").agg(F.count(F.lit(1)).cast("double").alias("routes_estimate"))
 
-def approx_distinct_destinations_by_origin(flights: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    return flights.groupBy("origin").agg(
-        F.approx_count_distinct("dest", rsd).cast("double").alias("dests_estimate")
-    )
+
+def approx_distinct_destinations_by_origin(flights: DataFrame) -> DataFrame:
+    """Distinct destinations per origin, counted exactly in two phases as in
+    ``approx_distinct_routes_by_carrier``."""
+    pairs = flights.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("origin").agg(F.count(F.lit(1)).cast("double").alias("dests_estimate"))
