@@ -1,6 +1,8 @@
 """Generic DataFrame operators the jobs are built from."""
 
 from skyledger.operators.ranking import (
+    bottom_k,
+    largest_k,
     top_k,
     top_k_per_group,
     competition_rank,
@@ -16,6 +18,8 @@ from skyledger.operators.aggregates import (
 )
 
 __all__ = [
+    "bottom_k",
+    "largest_k",
     "top_k",
     "top_k_per_group",
     "competition_rank",

@@ -69,3 +69,15 @@ def ordinal_rank(df: DataFrame, metric: str, name: str, rank_col: str = "rank")
         .withColumn(rank_col, (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
         .drop("_offset")
     )
+
+
+def bottom_k(df: DataFrame, metric: str, name: str, k: int, rank_col: str = "rank") -> DataFrame:
+    """The ``k`` smallest ``metric`` values, equal values by ``name``
+    ascending, numbered 1..k."""
+    return top_k(df, [F.col(metric).asc(), F.col(name).asc()], k, rank_col)
+
+
+def largest_k(df: DataFrame, metric: str, name: str, k: int, rank_col: str = "rank") -> DataFrame:
+    """The ``k`` largest ``metric`` values, equal values by ``name``
+    descending, numbered 1..k."""
+    return top_k(df, [F.col(metric).desc(), F.col(name).desc()], k, rank_col)

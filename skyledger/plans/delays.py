@@ -103,3 +103,19 @@ def approx_delay_quantiles_by_carrier(flights: DataFrame, accuracy: int = 10000)
 def with_flight_date(flights: DataFrame) -> DataFrame:
     """Add ``date`` (null for an invalid flight date)."""
     return flights.withColumn("date", valid_flight_date("flight_date"))
+
+
+# minutes of total delay below which a flight counts as on time
+ON_TIME_MINUTES = 15.0
+
+
+def carrier_on_time_share(flights: DataFrame, threshold: float = ON_TIME_MINUTES) -> DataFrame:
+    """Per carrier, the flight lines with a zero-fill total and the share of
+    them delayed less than ``threshold`` minutes.  Causes are reported only
+    for flights 15 minutes late or more, so blank causes count as on time."""
+    t = with_policy_totals(flights).where(F.col("zero_fill_total").isNotNull())
+    g = t.groupBy("carrier").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count(F.when(F.col("zero_fill_total") < threshold, 1)).alias("on_time"),
+    )
+    return g.withColumn("share", F.col("on_time") / F.col("flights"))

@@ -23,59 +23,35 @@ from skyledger.functions.lines import (
     FLIGHT_HEADER_MARKER,
     FLIGHT_LAYOUT,
     FLIGHT_MIN_POSITIONS,
-    split_positions,
-    strip_carriage_return,
-    token,
 )
 from skyledger.functions.numerals import is_numeral, is_whole_number, valid_flight_date
+from skyledger.operators.cleaning import drop_headers, drop_short_rows, is_header, project_fields
 
 FLIGHT_COLUMNS = ["file_name", "line_no", *FLIGHT_LAYOUT.keys()]
+COUPON_COLUMNS = ["file_name", "line_no", *COUPON_LAYOUT.keys()]
+FLIGHT_HEADERS = (FLIGHT_HEADER_MARKER,)
 
 
-def _split(lines: DataFrame, extra=()) -> DataFrame:
-    return lines.select(
-        "file_name",
-        "line_no",
-        *extra,
-        split_positions(strip_carriage_return("line")).alias("_tok"),
-    )
+def _flight_fields(lines: DataFrame, extra=(), text: bool = False) -> DataFrame:
+    return project_fields(lines, FLIGHT_LAYOUT, keep=("file_name", "line_no", *extra), text=text)
 
 
-def _flight_fields(lines: DataFrame, extra=()) -> DataFrame:
-    tok = _split(lines, extra)
-    return tok.select(
-        "file_name",
-        "line_no",
-        *extra,
-        F.size("_tok").alias("positions"),
-        *[token("_tok", pos).alias(name) for name, pos in FLIGHT_LAYOUT.items()],
-    )
+def _kept_flights(fields: DataFrame) -> DataFrame:
+    return drop_headers(drop_short_rows(fields, FLIGHT_MIN_POSITIONS), FLIGHT_HEADERS)
 
 
-def _is_flight_header() -> "F.Column":
-    name, marker = FLIGHT_HEADER_MARKER
-    return F.col(name) == marker
+def _kept_coupons(fields: DataFrame) -> DataFrame:
+    return drop_headers(drop_short_rows(fields, COUPON_MIN_POSITIONS), COUPON_HEADER_MARKERS)
 
 
 def ingest_flights(lines: DataFrame) -> DataFrame:
     """Flights table of the eleven used fields, as cleaned text (never null)."""
-    f = _flight_fields(lines)
-    return f.where((F.col("positions") >= FLIGHT_MIN_POSITIONS) & ~_is_flight_header()).select(*FLIGHT_COLUMNS)
+    return _kept_flights(_flight_fields(lines)).select(*FLIGHT_COLUMNS)
 
 
 def ingest_coupons(lines: DataFrame) -> DataFrame:
     """Coupons table ``file_name, line_no, origin, dest`` as cleaned text."""
-    tok = _split(lines)
-    c = tok.select(
-        "file_name",
-        "line_no",
-        F.size("_tok").alias("positions"),
-        *[token("_tok", pos).alias(name) for name, pos in COUPON_LAYOUT.items()],
-    )
-    header = reduce(lambda a, b: a | b, [F.col(n) == m for n, m in COUPON_HEADER_MARKERS])
-    return c.where((F.col("positions") >= COUPON_MIN_POSITIONS) & ~header).select(
-        "file_name", "line_no", "origin", "dest"
-    )
+    return _kept_coupons(project_fields(lines, COUPON_LAYOUT)).select(*COUPON_COLUMNS)
 
 
 def flight_line_checks(lines: DataFrame) -> DataFrame:
@@ -90,7 +66,7 @@ def flight_line_checks(lines: DataFrame) -> DataFrame:
     bad_cause = reduce(lambda a, b: a | b, [(F.col(c) != "") & ~is_numeral(c) for c in CAUSE_COLUMNS])
     reason = (
         F.when(F.col("positions") < FLIGHT_MIN_POSITIONS, "short")
-        .when(_is_flight_header(), "header")
+        .when(is_header(FLIGHT_HEADERS), "header")
         .when(valid_flight_date("flight_date").isNull(), "bad_date")
         .when(~is_whole_number("crs_dep_time"), "bad_time")
         .when(bad_cause, "bad_cause")
@@ -117,7 +93,7 @@ def file_ingest_summary(lines: DataFrame) -> DataFrame:
     """Per delivered on-time file: lines, short lines, header lines, kept lines."""
     f = _flight_fields(lines, extra=["landed_at"])
     short = F.col("positions") < FLIGHT_MIN_POSITIONS
-    header = ~short & _is_flight_header()
+    header = ~short & is_header(FLIGHT_HEADERS)
     return f.groupBy("file_name").agg(
         F.max("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("lines"),
@@ -129,10 +105,10 @@ def file_ingest_summary(lines: DataFrame) -> DataFrame:
 
 def _duplicates(kept: DataFrame) -> DataFrame:
     """Texts occurring at least twice among ``kept`` (file_name, line_no,
-    landed_at, text).  Lines are grouped by a 256-bit digest of their text, so
-    the shuffle moves 32 bytes per line instead of the line itself."""
+    landed_at, _text).  Lines are grouped by a 256-bit digest of their text,
+    so the shuffle moves 32 bytes per line instead of the line itself."""
     keyed = kept.select(
-        F.unhex(F.sha2("text", 256)).alias("digest"),
+        F.unhex(F.sha2("_text", 256)).alias("digest"),
         "file_name",
         F.struct("landed_at", "file_name", "line_no").alias("occurrence"),
     )
@@ -154,26 +130,12 @@ def _duplicates(kept: DataFrame) -> DataFrame:
 
 
 def duplicate_flight_lines(lines: DataFrame) -> DataFrame:
-    """On-time data lines delivered more than once, within or across files."""
-    texts = lines.select("file_name", "line_no", "landed_at", strip_carriage_return("line").alias("text"))
-    # ingest keeps a line by its position count and header marker only
-    return _duplicates(_kept_texts(texts, flights=True))
+    """On-time data lines delivered more than once, within or across files.
+    Copies have equal text after removing one trailing carriage return."""
+    return _duplicates(_kept_flights(_flight_fields(lines, extra=["landed_at"], text=True)))
 
 
 def duplicate_coupon_lines(lines: DataFrame) -> DataFrame:
     """Coupon data lines delivered more than once, within or across files."""
-    texts = lines.select("file_name", "line_no", "landed_at", strip_carriage_return("line").alias("text"))
-    return _duplicates(_kept_texts(texts, flights=False))
-
-
-def _kept_texts(texts: DataFrame, flights: bool) -> DataFrame:
-    split = texts.withColumn("_tok", split_positions("text"))
-    if flights:
-        name, marker = FLIGHT_HEADER_MARKER
-        keep = (F.size("_tok") >= FLIGHT_MIN_POSITIONS) & (token("_tok", FLIGHT_LAYOUT[name]) != marker)
-    else:
-        header = reduce(
-            lambda a, b: a | b, [token("_tok", COUPON_LAYOUT[n]) == m for n, m in COUPON_HEADER_MARKERS]
-        )
-        keep = (F.size("_tok") >= COUPON_MIN_POSITIONS) & ~header
-    return split.where(keep).drop("_tok")
+    fields = project_fields(lines, COUPON_LAYOUT, keep=("file_name", "line_no", "landed_at"), text=True)
+    return _duplicates(_kept_coupons(fields))

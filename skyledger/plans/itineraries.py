@@ -15,12 +15,11 @@ the join never produces the pairs that would lose.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.numerals import whole_number_value
+from skyledger.operators.cleaning import parse_schedule, total_delay_zero_fill
 from skyledger.operators.ranking import top_k_per_group
-from skyledger.plans.delays import with_flight_date, with_policy_totals
 
 CUTOFF = 1200
 GAP_DAYS = 2
@@ -41,17 +40,15 @@ STORE_COLUMNS = ["route", "depart_date", "origin_carrier", "dest_carrier", "dela
 
 def legs(flights: DataFrame, cutoff: int = CUTOFF) -> DataFrame:
     """Leg lines: ``date, origin, dest, carrier, delay, leg`` (first/second)."""
-    t = with_flight_date(with_policy_totals(flights)).withColumn("_t", whole_number_value("crs_dep_time"))
-    t = t.where(F.col("date").isNotNull() & F.col("_t").isNotNull() & F.col("zero_fill_total").isNotNull())
-    leg = F.when(F.col("_t") < cutoff, "first").when(F.col("_t") > cutoff, "second")
-    return t.select(
-        "date", "origin", "dest", "carrier", F.col("zero_fill_total").alias("delay"), leg.alias("leg")
-    ).where(F.col("leg").isNotNull())
+    t = total_delay_zero_fill(parse_schedule(flights), "delay")
+    leg = F.when(F.col("dep_time") < cutoff, "first").when(F.col("dep_time") > cutoff, "second")
+    return t.select("date", "origin", "dest", "carrier", "delay", leg.alias("leg")).where(F.col("leg").isNotNull())
 
 
-def _sides(leg_lines: DataFrame, gap_days: int = GAP_DAYS):
+def split_legs(leg_lines: DataFrame, gap_days: int = GAP_DAYS):
     """First legs keyed by (trip_date, via = dest) and second legs keyed by
-    (trip_date = date - gap, via = origin): the connection is an equi-join."""
+    (trip_date = date - gap, via = origin), so connecting is an equi-join on
+    an exact date: no range join is needed."""
     first = leg_lines.where(F.col("leg") == "first").select(
         F.col("date").alias("trip_date"),
         "origin",
@@ -69,6 +66,15 @@ def _sides(leg_lines: DataFrame, gap_days: int = GAP_DAYS):
     return first, second
 
 
+def connect_legs(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Inner equi-join of first and second legs on the connecting airport and
+    trip date, adding the two delays.  Many-to-many within a key; skewed hub
+    keys are split by adaptive execution's skew-join handling."""
+    return first.join(second, ["trip_date", "via"]).withColumn(
+        "total_delay", F.col("first_delay") + F.col("second_delay")
+    )
+
+
 def best_legs_per_day(flights: DataFrame) -> DataFrame:
     """Per flight date, directed pair and leg kind: the least-delayed flight
     (ties to the smaller carrier) and the number of leg lines."""
@@ -88,8 +94,8 @@ def best_legs_per_day(flights: DataFrame) -> DataFrame:
 
 def connecting_leg_pairs(flights: DataFrame) -> DataFrame:
     """Every connecting pair of leg lines; repeated lines multiply pairs."""
-    first, second = _sides(legs(flights))
-    return first.join(second, ["trip_date", "via"]).select(
+    first, second = split_legs(legs(flights))
+    return connect_legs(first, second).select(
         "trip_date",
         "origin",
         "via",
@@ -98,7 +104,7 @@ def connecting_leg_pairs(flights: DataFrame) -> DataFrame:
         "second_carrier",
         "first_delay",
         "second_delay",
-        (F.col("first_delay") + F.col("second_delay")).alias("total_delay"),
+        "total_delay",
     )
 
 
@@ -110,7 +116,7 @@ def with_itinerary_keys(df: DataFrame) -> DataFrame:
 
 
 def best_itineraries_from_legs(leg_lines: DataFrame) -> DataFrame:
-    first, second = _sides(leg_lines)
+    first, second = split_legs(leg_lines)
     best_first = first.groupBy("trip_date", "origin", "via").agg(
         F.min(F.struct("first_delay", "first_carrier")).alias("f")
     )
@@ -142,16 +148,14 @@ def best_itineraries_top5(flights: DataFrame, k: int = 5) -> DataFrame:
     side and a second leg among the best ``k`` of its side, so each side is cut
     to ``k`` lines before the join (at most k*k candidates per key).
     """
-    first, second = _sides(legs(flights))
+    first, second = split_legs(legs(flights))
     first_k = top_k_per_group(
         first, ["trip_date", "origin", "via"], [F.col("first_delay"), F.col("first_carrier")], k, "_r1"
     )
     second_k = top_k_per_group(
         second, ["trip_date", "via", "dest"], [F.col("second_delay"), F.col("second_carrier")], k, "_r2"
     )
-    pairs = first_k.join(second_k, ["trip_date", "via"]).withColumn(
-        "total_delay", F.col("first_delay") + F.col("second_delay")
-    )
+    pairs = connect_legs(first_k, second_k)
     ranked = top_k_per_group(
         pairs,
         ["trip_date", "origin", "via", "dest"],

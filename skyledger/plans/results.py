@@ -20,8 +20,8 @@ from skyledger.sources.sinks import (
     create_table_if_missing,
     publish_table,
     read_result_table,
+    format_ranking,
     upsert_table,
-    write_text_lines,
 )
 
 ITINERARY_TABLE = "itineraries"
@@ -105,7 +105,7 @@ def _rows_per_origin(table: DataFrame, name: str, origin) -> DataFrame:
 def export_rankings_text(spark: SparkSession, ranking: DataFrame, path: str) -> DataFrame:
     """Write ``origin,avg_delay,carrier`` lines into the folder ``path`` and
     read the folder back as ``origin, avg_delay, carrier``."""
-    write_text_lines(ranking, path, ["origin", "avg_delay", "carrier"], sep=",")
+    format_ranking(ranking, "origin", "avg_delay", "carrier").write.mode("overwrite").text(path)
     parts = F.split(F.col("value"), ",", -1)
     return spark.read.text(path).select(
         F.get(parts, 0).alias("origin"),

@@ -300,3 +300,7 @@ def lookup_requests_unanswered(spark, folder):
         best_carriers_by_route(spark, folder),
         upsert_itineraries(spark, folder),
     )
+
+
+def carrier_on_time_share(spark, folder):
+    return delays.carrier_on_time_share(flights(spark, folder))

@@ -53,6 +53,24 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def format_ranking(df: DataFrame, group, mean: str, item: str, sep: str = ",") -> DataFrame:
+    """One export line per ranking row: group keys, mean, item."""
+    group = [group] if isinstance(group, str) else list(group)
+    cols = [*group, mean, item]
+    return df.select(F.concat_ws(sep, *[F.col(c).cast("string") for c in cols]).alias("value"))
+
+
+def export_text(df: DataFrame, path: str, sep: str = "\t") -> None:
+    """Write a result as text lines, columns joined by ``sep``."""
+    write_text_lines(df, path, df.columns, sep)
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Drop a published table from the catalog (its files are replaced by
+    the next publish)."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> None:
     writer = df.write.mode(mode)
     if partition_by:
@@ -75,12 +93,21 @@ def with_partition(
 
 
 def read_result_table(
-    spark: SparkSession, location: str, schema: T.StructType, partition_column: str = PARTITION_COLUMN
+    spark: SparkSession,
+    location: str,
+    schema: T.StructType,
+    partition_column: str = PARTITION_COLUMN,
+    origin: str | None = None,
 ) -> DataFrame:
     """Read a result table with its declared column types (partition values
-    are never type-inferred) and without the partition column."""
+    are never type-inferred) and without the partition column.  With
+    ``origin`` only that airport's partition is read."""
     full = T.StructType(list(schema.fields) + [T.StructField(partition_column, T.StringType())])
-    return spark.read.schema(full).parquet(location).select(*schema.fieldNames())
+    table = spark.read.schema(full).parquet(location)
+    if origin is not None:
+        part = F.col(partition_column)
+        table = table.where(part.isNull() if origin == "" else part == origin)
+    return table.select(*schema.fieldNames())
 
 
 def publish_table(
@@ -99,7 +126,7 @@ def publish_table(
     by ``sort_by`` so that a lookup reads a partition in rank order.  Overwriting the
     location replaces every file of an earlier version.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    drop_table(spark, name)
     out = with_partition(df, origin).hint("rebalance", PARTITION_COLUMN)
     if sort_by:
         out = out.sortWithinPartitions(PARTITION_COLUMN, *sort_by)

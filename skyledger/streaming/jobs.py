@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.functions.lines import split_positions, strip_carriage_return, token
+from skyledger.functions.lines import FLIGHT_LAYOUT, FLIGHT_MIN_POSITIONS
+from skyledger.operators.cleaning import drop_headers, drop_short_rows, project_fields
 from skyledger.operators.aggregates import stack_endpoints
 from skyledger.operators.ranking import ordinal_rank, top_k
 from skyledger.plans.delays import with_flight_date, with_policy_totals
-from skyledger.plans.ingest import FLIGHT_COLUMNS, ingest_coupons, ingest_flights, split_checked_lines
+from skyledger.plans.ingest import FLIGHT_COLUMNS, FLIGHT_HEADERS, ingest_coupons, split_checked_lines
 from skyledger.plans import itineraries, results
 from skyledger.plans.rankings import rank_means
 from skyledger.sources.sinks import create_table_if_missing, read_result_table, upsert_table
@@ -34,17 +35,38 @@ from skyledger.streaming.source import line_stream
 
 # minimum positions of a line counted by the running carrier count
 CARRIER_COUNT_MIN_POSITIONS = 9
-CARRIER_POSITION = 8
 
 
-def _lenient_lines(lines: DataFrame) -> DataFrame:
-    return with_policy_totals(ingest_flights(lines)).where(F.col("lenient_total").isNotNull())
+def stream_flights(
+    spark: SparkSession,
+    input_dir: str,
+    min_positions: int = FLIGHT_MIN_POSITIONS,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Flight lines of files as they land, cleaned as batch ingest does:
+    lines with fewer than ``min_positions`` positions and header lines are
+    dropped."""
+    fields = project_fields(line_stream(spark, input_dir, max_files_per_trigger), FLIGHT_LAYOUT)
+    return drop_headers(drop_short_rows(fields, min_positions), FLIGHT_HEADERS).select(*FLIGHT_COLUMNS)
 
 
-def _running_delay_sums(lines: DataFrame, keys) -> DataFrame:
-    return _lenient_lines(lines).groupBy(*keys).agg(
-        F.sum("lenient_total").alias("delay_sum"), F.count(F.lit(1)).alias(ROWS_COLUMN)
-    )
+def running_count(stream: DataFrame, keys) -> DataFrame:
+    """Rows per key since the start (kept in the state store)."""
+    return stream.groupBy(*keys).agg(F.count(F.lit(1)).alias(ROWS_COLUMN))
+
+
+def running_mean(stream: DataFrame, keys, value: str) -> DataFrame:
+    """Sum and count of ``value`` per key since the start; the mean is taken
+    when ranking, so state stays exact to combine."""
+    return stream.groupBy(*keys).agg(F.sum(value).alias("delay_sum"), F.count(F.lit(1)).alias(ROWS_COLUMN))
+
+
+def _lenient_lines(flights: DataFrame) -> DataFrame:
+    return with_policy_totals(flights).where(F.col("lenient_total").isNotNull())
+
+
+def _running_delay_sums(flights: DataFrame, keys) -> DataFrame:
+    return running_mean(_lenient_lines(flights), keys, "lenient_total")
 
 
 def stream_delay_ranking(
@@ -61,7 +83,8 @@ def stream_delay_ranking(
     """Running ``k`` best ``item`` values per group by mean lenient delay.
     Returns the latest snapshot."""
     group = list(group)
-    state = _running_delay_sums(line_stream(spark, input_dir, max_files_per_trigger), group + [item])
+    flights = stream_flights(spark, input_dir, max_files_per_trigger=max_files_per_trigger)
+    state = _running_delay_sums(flights, group + [item])
 
     def rank(s: DataFrame) -> DataFrame:
         means = s.select(*group, item, (F.col("delay_sum") / F.col(ROWS_COLUMN)).alias("avg_delay"))
@@ -121,11 +144,9 @@ def stream_timed_snapshots(spark, input_dir, output_dir, checkpoint_dir, interva
 def stream_monthly_carrier_delay(spark, input_dir, output_dir, checkpoint_dir, max_files_per_trigger=None) -> DataFrame:
     """Running mean lenient delay per flight month and carrier; a line counts
     in its own flight month whenever its file lands."""
-    lines = line_stream(spark, input_dir, max_files_per_trigger)
-    t = with_flight_date(_lenient_lines(lines)).where(F.col("date").isNotNull())
-    state = t.groupBy(F.trunc("date", "month").alias("month"), "carrier").agg(
-        F.sum("lenient_total").alias("delay_sum"), F.count(F.lit(1)).alias(ROWS_COLUMN)
-    )
+    flights = stream_flights(spark, input_dir, max_files_per_trigger=max_files_per_trigger)
+    t = with_flight_date(_lenient_lines(flights)).where(F.col("date").isNotNull())
+    state = running_mean(t.withColumn("month", F.trunc("date", "month")), ["month", "carrier"], "lenient_total")
 
     def rank(s: DataFrame) -> DataFrame:
         return s.select(
@@ -149,11 +170,10 @@ def _running_counts(
 def stream_carrier_counts(spark, input_dir, output_dir, checkpoint_dir, max_files_per_trigger=None) -> DataFrame:
     """Running lines per carrier, all carriers, largest first.  Lines count
     from 9 positions on (header lines excluded), with no delay filter."""
-    tok = line_stream(spark, input_dir, max_files_per_trigger).select(split_positions(strip_carriage_return("line")).alias("_tok"))
-    kept = tok.where((F.size("_tok") >= CARRIER_COUNT_MIN_POSITIONS) & (token("_tok", 0) != "Year"))
-    state = kept.groupBy(token("_tok", CARRIER_POSITION).alias("carrier")).agg(
-        F.count(F.lit(1)).alias(ROWS_COLUMN)
+    flights = stream_flights(
+        spark, input_dir, min_positions=CARRIER_COUNT_MIN_POSITIONS, max_files_per_trigger=max_files_per_trigger
     )
+    state = running_count(flights, ["carrier"])
 
     def rank(s: DataFrame) -> DataFrame:
         counts = s.select("carrier", F.col(ROWS_COLUMN).alias("frequency"))
@@ -163,9 +183,7 @@ def stream_carrier_counts(spark, input_dir, output_dir, checkpoint_dir, max_file
 
 
 def stream_route_flight_counts(spark, input_dir, output_dir, checkpoint_dir, max_files_per_trigger=None) -> DataFrame:
-    state = ingest_flights(line_stream(spark, input_dir, max_files_per_trigger)).groupBy("origin", "dest").agg(
-        F.count(F.lit(1)).alias(ROWS_COLUMN)
-    )
+    state = running_count(stream_flights(spark, input_dir, max_files_per_trigger=max_files_per_trigger), ["origin", "dest"])
 
     def rank(s: DataFrame) -> DataFrame:
         return s.select("origin", "dest", F.col(ROWS_COLUMN).alias("flights"))
@@ -185,14 +203,14 @@ def stream_airport_popularity(
 ) -> DataFrame:
     """Running departures-plus-arrivals popularity from coupon files."""
     coupons = ingest_coupons(line_stream(spark, input_dir, max_files_per_trigger))
-    state = stack_endpoints(coupons).groupBy("airport").agg(F.count(F.lit(1)).alias(ROWS_COLUMN))
+    state = running_count(stack_endpoints(coupons), ["airport"])
     return _running_counts(spark, state, output_dir, checkpoint_dir, lambda s: _busiest(s, k))
 
 
 def stream_top_airports(spark, input_dir, output_dir, checkpoint_dir, k: int = 10, max_files_per_trigger=None) -> DataFrame:
     """Running top airports by departing coupons."""
     coupons = ingest_coupons(line_stream(spark, input_dir, max_files_per_trigger))
-    state = coupons.groupBy(F.col("origin").alias("airport")).agg(F.count(F.lit(1)).alias(ROWS_COLUMN))
+    state = running_count(coupons.withColumnRenamed("origin", "airport"), ["airport"])
     return _running_counts(spark, state, output_dir, checkpoint_dir, lambda s: _busiest(s, k))
 
 
@@ -208,7 +226,7 @@ def stream_ingest_flights(spark, input_dir, output_dir, checkpoint_dir, max_file
     """Append every kept line of each landed file to the flights table once.
     The file sink commits each batch in its log, so a replayed batch is not
     appended twice and readers see only committed files."""
-    flights = ingest_flights(line_stream(spark, input_dir, max_files_per_trigger))
+    flights = stream_flights(spark, input_dir, max_files_per_trigger=max_files_per_trigger)
     run_to_completion(flights, checkpoint_dir, "append", sink_path=flights_table_path(output_dir))
     return spark.read.parquet(flights_table_path(output_dir)).select(*FLIGHT_COLUMNS)
 
@@ -265,7 +283,7 @@ def stream_best_itineraries(
         spark, itin_location, stored.select(*results.ITINERARY_SCHEMA.fieldNames()), results.route_origin()
     )
     best_legs = (
-        itineraries.legs(ingest_flights(line_stream(spark, input_dir, max_files_per_trigger)))
+        itineraries.legs(stream_flights(spark, input_dir, max_files_per_trigger=max_files_per_trigger))
         .groupBy("date", "origin", "dest", "leg")
         .agg(F.min(F.struct("delay", "carrier")).alias("best"))
     )
