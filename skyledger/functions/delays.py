@@ -34,22 +34,36 @@ CAUSE_COLUMNS = (
 )
 
 
+VALUE_SUFFIX = "_value"
+
+
 def _sum(cols):
     return reduce(lambda a, b: a + b, cols)
 
 
-def strict_total(causes=CAUSE_COLUMNS) -> Column:
+def _value(c: str, parsed: bool) -> Column:
+    """The numeric value of cause ``c``: read from ``<c>_value`` when the
+    causes were parsed already, else parsed here."""
+    return F.col(c + VALUE_SUFFIX) if parsed else numeral_value(c)
+
+
+def cause_values(causes=CAUSE_COLUMNS) -> list[Column]:
+    """``<cause>_value`` columns: each cause parsed once."""
+    return [numeral_value(c).alias(c + VALUE_SUFFIX) for c in causes]
+
+
+def strict_total(causes=CAUSE_COLUMNS, parsed: bool = False) -> Column:
     """Sum of the five causes when all five are numerals, else null."""
-    return _sum([numeral_value(c) for c in causes])
+    return _sum([_value(c, parsed) for c in causes])
 
 
-def lenient_total(causes=CAUSE_COLUMNS) -> Column:
+def lenient_total(causes=CAUSE_COLUMNS, parsed: bool = False) -> Column:
     """Null when all causes are blank, else the sum of those that parse."""
     all_blank = reduce(lambda a, b: a & b, [F.col(c) == "" for c in causes])
-    total = _sum([F.coalesce(numeral_value(c), F.lit(0.0)) for c in causes])
+    total = _sum([F.coalesce(_value(c, parsed), F.lit(0.0)) for c in causes])
     return F.when(~all_blank, total)
 
 
-def zero_fill_total(causes=CAUSE_COLUMNS) -> Column:
+def zero_fill_total(causes=CAUSE_COLUMNS, parsed: bool = False) -> Column:
     """Blanks count as zero; any non-blank cause that fails to parse gives null."""
-    return _sum([F.when(F.col(c) == "", F.lit(0.0)).otherwise(numeral_value(c)) for c in causes])
+    return _sum([F.when(F.col(c) == "", F.lit(0.0)).otherwise(_value(c, parsed)) for c in causes])

@@ -53,9 +53,15 @@ def filter_delay_reported(df: DataFrame, causes=CAUSE_COLUMNS) -> DataFrame:
     return df.where(F.concat(*[F.col(c) for c in causes]) != "")
 
 
+def _with_total(df: DataFrame, name: str, total) -> DataFrame:
+    # the total comes out of a one-row generator so the filter on it does not
+    # re-evaluate the cause parsing
+    return df.select("*", F.inline(F.array(F.struct(total.alias(name)))))
+
+
 def total_delay_strict(df: DataFrame, name: str = "total_delay") -> DataFrame:
     """Flights whose five causes all parse, with their sum."""
-    return df.withColumn(name, strict_total()).where(F.col(name).isNotNull())
+    return _with_total(df, name, strict_total()).where(F.col(name).isNotNull())
 
 
 def total_delay_lenient(df: DataFrame, name: str = "total_delay") -> DataFrame:
@@ -65,7 +71,7 @@ def total_delay_lenient(df: DataFrame, name: str = "total_delay") -> DataFrame:
 
 def total_delay_zero_fill(df: DataFrame, name: str = "total_delay") -> DataFrame:
     """Flights with no unparsable cause, blanks counted as zero."""
-    return df.withColumn(name, zero_fill_total()).where(F.col(name).isNotNull())
+    return _with_total(df, name, zero_fill_total()).where(F.col(name).isNotNull())
 
 
 def parse_schedule(df: DataFrame) -> DataFrame:

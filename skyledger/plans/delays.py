@@ -5,19 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.delays import CAUSE_COLUMNS, lenient_total, strict_total, zero_fill_total
+from skyledger.functions.delays import (
+    CAUSE_COLUMNS,
+    cause_values,
+    lenient_total,
+    strict_total,
+    zero_fill_total,
+)
 from skyledger.functions.numerals import numeral_value, valid_flight_date, whole_number_value
 
 POLICIES = {"strict": "strict_total", "lenient": "lenient_total", "zero_fill": "zero_fill_total"}
 
 
 def with_policy_totals(flights: DataFrame) -> DataFrame:
-    """Add ``strict_total``, ``lenient_total`` and ``zero_fill_total``."""
-    return flights.select(
-        "*",
-        strict_total().alias("strict_total"),
-        lenient_total().alias("lenient_total"),
-        zero_fill_total().alias("zero_fill_total"),
+    """Add ``strict_total``, ``lenient_total`` and ``zero_fill_total``.
+
+    Each cause is parsed once, behind a one-row generator so that filters on
+    the totals do not pull the parsing into every condition; the three
+    totals are then plain arithmetic on the parsed values.
+    """
+    parsed = flights.select("*", F.inline(F.array(F.struct(*cause_values()))))
+    return parsed.select(
+        *flights.columns,
+        strict_total(parsed=True).alias("strict_total"),
+        lenient_total(parsed=True).alias("lenient_total"),
+        zero_fill_total(parsed=True).alias("zero_fill_total"),
     )
 
 

@@ -115,23 +115,17 @@ def with_itinerary_keys(df: DataFrame) -> DataFrame:
     )
 
 
+def best_legs(leg_lines: DataFrame) -> DataFrame:
+    """The least-delayed line per (leg kind, date, origin, dest), ties to the
+    smaller carrier: one aggregation, combined on the map side, serves both
+    sides of the connection."""
+    g = leg_lines.groupBy("leg", "date", "origin", "dest").agg(F.min(F.struct("delay", "carrier")).alias("_b"))
+    return g.select("leg", "date", "origin", "dest", F.col("_b.delay").alias("delay"), F.col("_b.carrier").alias("carrier"))
+
+
 def best_itineraries_from_legs(leg_lines: DataFrame) -> DataFrame:
-    first, second = split_legs(leg_lines)
-    best_first = first.groupBy("trip_date", "origin", "via").agg(
-        F.min(F.struct("first_delay", "first_carrier")).alias("f")
-    )
-    best_second = second.groupBy("trip_date", "via", "dest").agg(
-        F.min(F.struct("second_delay", "second_carrier")).alias("s")
-    )
-    pairs = best_first.join(best_second, ["trip_date", "via"]).select(
-        "trip_date",
-        "origin",
-        "via",
-        "dest",
-        F.col("f.first_carrier").alias("first_carrier"),
-        F.col("s.second_carrier").alias("second_carrier"),
-        (F.col("f.first_delay") + F.col("s.second_delay")).alias("total_delay"),
-    )
+    first, second = split_legs(best_legs(leg_lines))
+    pairs = connect_legs(first, second)
     return with_itinerary_keys(pairs).select(*ITINERARY_COLUMNS)
 
 
@@ -148,16 +142,12 @@ def best_itineraries_top5(flights: DataFrame, k: int = 5) -> DataFrame:
     side and a second leg among the best ``k`` of its side, so each side is cut
     to ``k`` lines before the join (at most k*k candidates per key).
     """
-    first, second = split_legs(legs(flights))
-    first_k = top_k_per_group(
-        first, ["trip_date", "origin", "via"], [F.col("first_delay"), F.col("first_carrier")], k, "_r1"
-    )
-    second_k = top_k_per_group(
-        second, ["trip_date", "via", "dest"], [F.col("second_delay"), F.col("second_carrier")], k, "_r2"
+    cut = top_k_per_group(
+        legs(flights), ["leg", "date", "origin", "dest"], [F.col("delay"), F.col("carrier")], k, "_r"
     )
-    pairs = connect_legs(first_k, second_k)
+    first, second = split_legs(cut)
     ranked = top_k_per_group(
-        pairs,
+        connect_legs(first, second),
         ["trip_date", "origin", "via", "dest"],
         [F.col("total_delay"), F.col("first_carrier"), F.col("second_carrier")],
         k,

@@ -20,6 +20,7 @@ from skyledger.sources.sinks import (
     create_table_if_missing,
     publish_table,
     read_result_table,
+    table_exists,
     format_ranking,
     upsert_table,
 )
@@ -58,8 +59,14 @@ def upsert_itineraries(spark: SparkSession, root: str, stored: DataFrame, best:
     the table starts from ``stored`` when it does not exist yet.  Returns the
     table as it is afterwards."""
     location = table_location(root, ITINERARY_TABLE)
-    create_table_if_missing(spark, location, stored.select(*ITINERARY_SCHEMA.fieldNames()), route_origin())
-    upsert_table(spark, location, ITINERARY_SCHEMA, itineraries.as_store_rows(best), ["route", "depart_date"], route_origin())
+    if table_exists(spark, location):
+        upsert_table(
+            spark, location, ITINERARY_SCHEMA, itineraries.as_store_rows(best), ["route", "depart_date"], route_origin()
+        )
+    else:
+        # first run: the stored rows merged with the fresh ones are the table
+        merged = itineraries.merge_itineraries(stored, best)
+        create_table_if_missing(spark, location, merged.select(*ITINERARY_SCHEMA.fieldNames()), route_origin())
     return read_result_table(spark, location, ITINERARY_SCHEMA)
 
 

@@ -23,15 +23,15 @@ from skyledger.plans import (
     traffic,
 )
 from skyledger.sources.sinks import new_work_dir
-from skyledger.sources.tables import read_table
+from skyledger.sources.tables import read_lines, read_table
 
 
 def flight_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "ontime_lines")
+    return read_lines(spark, folder, "ontime_lines")
 
 
 def coupon_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "coupon_lines")
+    return read_lines(spark, folder, "coupon_lines")
 
 
 def flights(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,6 +110,15 @@ def read_result_table(
     return table.select(*schema.fieldNames())
 
 
+def cluster_for_write(df: DataFrame, partition_column: str, keys=()) -> DataFrame:
+    """Range-partition rows by (partition column, keys) over the session's
+    shuffle parallelism: a small partition is written whole by one task (one
+    file), while a hot one, such as a hub airport holding a third of the
+    rows, is split over several tasks by its keys."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, F.col(partition_column), *[F.col(k) for k in keys])
+
+
 def publish_table(
     spark: SparkSession,
     df: DataFrame,
@@ -121,13 +130,13 @@ def publish_table(
     """Drop table ``name`` and publish ``df`` as its full new content,
     partitioned by origin.
 
-    Rows are clustered by partition (adaptive execution splits a hot origin
-    over several writers and merges small ones) and sorted within each file
-    by ``sort_by`` so that a lookup reads a partition in rank order.  Overwriting the
+    Rows are range-clustered by partition and ``sort_by`` (see
+    ``cluster_for_write``) and sorted within each file, so that a lookup
+    reads a partition in rank order.  Overwriting the
     location replaces every file of an earlier version.
     """
     drop_table(spark, name)
-    out = with_partition(df, origin).hint("rebalance", PARTITION_COLUMN)
+    out = cluster_for_write(with_partition(df, origin), PARTITION_COLUMN, sort_by or ())
     if sort_by:
         out = out.sortWithinPartitions(PARTITION_COLUMN, *sort_by)
     (
@@ -140,6 +149,16 @@ def publish_table(
     return read_result_table(spark, location, df.schema)
 
 
+def table_exists(spark: SparkSession, location: str) -> bool:
+    try:
+        spark.read.parquet(location).limit(0).collect()
+        return True
+    except Exception as exc:  # a missing path is reported as an analysis error
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return False
+        raise
+
+
 def create_table_if_missing(
     spark: SparkSession,
     location: str,
@@ -149,15 +168,10 @@ def create_table_if_missing(
 ) -> None:
     """Create a partitioned table at ``location`` from ``initial`` unless one
     already exists there (a later run upserts into it instead)."""
-    try:
-        spark.read.parquet(location).limit(0).collect()
+    if table_exists(spark, location):
         return
-    except Exception as exc:  # a missing path is reported as an analysis error
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
     (
-        with_partition(initial, origin, partition_column)
-        .hint("rebalance", partition_column)
+        cluster_for_write(with_partition(initial, origin, partition_column), partition_column)
         .write.mode("errorifexists")
         .partitionBy(partition_column)
         .parquet(location)
@@ -195,8 +209,8 @@ def upsert_table(
     )
     merged = kept.unionByName(updates)
     staging = f"{location.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
-    merged.hint("rebalance", p).write.mode("overwrite").partitionBy(p).parquet(staging)
-    staged = spark.read.schema(full).parquet(staging)
+    cluster_for_write(merged, p, key).write.mode("overwrite").partitionBy(p).parquet(staging)
+    staged = cluster_for_write(spark.read.schema(full).parquet(staging), p, key)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
