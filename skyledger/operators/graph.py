@@ -78,7 +78,7 @@ def pagerank(
     weights: DataFrame,
     nodes: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-13,
+    tolerance: float = 1e-11,
     max_iterations: int = 1000,
 ) -> DataFrame:
     """Stationary scores of the random walk that follows a weighted edge with

@@ -110,13 +110,21 @@ def read_result_table(
     return table.select(*schema.fieldNames())
 
 
-def cluster_for_write(df: DataFrame, partition_column: str, keys=()) -> DataFrame:
-    """Range-partition rows by (partition column, keys) over the session's
-    shuffle parallelism: a small partition is written whole by one task (one
-    file), while a hot one, such as a hub airport holding a third of the
-    rows, is split over several tasks by its keys."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, F.col(partition_column), *[F.col(k) for k in keys])
+def cluster_for_write(df: DataFrame, partition_column: str, bounded: bool = False) -> DataFrame:
+    """Cluster rows by the partition column for a partitioned write.
+
+    By default the ``rebalance`` hint lets adaptive execution size the write
+    tasks from runtime statistics: small partitions are merged into one task
+    (one file each), and a hot one, such as a hub airport holding a third of
+    the rows, is split over several tasks, with no sampling pass over the
+    input.  When every partition is small by construction (``bounded``, as
+    for top-k rankings), a plain hash repartition over the session's shuffle
+    parallelism writes each partition from one task, in parallel.
+    """
+    if bounded:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(n, F.col(partition_column))
+    return df.hint("rebalance", partition_column)
 
 
 def publish_table(
@@ -126,9 +134,11 @@ def publish_table(
     location: str,
     origin: Column | None = None,
     sort_by=None,
+    bounded: bool = True,
 ) -> DataFrame:
     """Drop table ``name`` and publish ``df`` as its full new content,
-    partitioned by origin.
+    partitioned by origin.  ``bounded``: every origin holds few rows (as in a
+    top-k ranking), see ``cluster_for_write``.
 
     Rows are range-clustered by partition and ``sort_by`` (see
     ``cluster_for_write``) and sorted within each file, so that a lookup
@@ -136,7 +146,7 @@ def publish_table(
     location replaces every file of an earlier version.
     """
     drop_table(spark, name)
-    out = cluster_for_write(with_partition(df, origin), PARTITION_COLUMN, sort_by or ())
+    out = cluster_for_write(with_partition(df, origin), PARTITION_COLUMN, bounded)
     if sort_by:
         out = out.sortWithinPartitions(PARTITION_COLUMN, *sort_by)
     (
@@ -191,11 +201,11 @@ def upsert_table(
 
     Only the partitions that receive updates are rewritten: their stored rows
     without an update keep their values, updated keys take the new values.
-    The merged partitions are staged in a fresh folder first, because a
-    partition cannot be overwritten while it is being read; then they replace
-    the stored partitions with a dynamic partition overwrite.  Re-running the
-    same upsert leaves the table unchanged.  ``updates`` must hold one row per
-    key.
+    The write is a dynamic partition overwrite: Spark writes the merged
+    partitions to a staging folder of the job and swaps them in at commit,
+    after every task has finished reading the stored rows, so a failed job
+    leaves the table as it was.  Re-running the same upsert leaves the table
+    unchanged.  ``updates`` must hold one row per key.
     """
     key = [key] if isinstance(key, str) else list(key)
     columns = schema.fieldNames()
@@ -208,21 +218,10 @@ def upsert_table(
         updates.select(*key), key, "left_anti"
     )
     merged = kept.unionByName(updates)
-    staging = f"{location.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
-    cluster_for_write(merged, p, key).write.mode("overwrite").partitionBy(p).parquet(staging)
-    staged = cluster_for_write(spark.read.schema(full).parquet(staging), p, key)
     (
-        staged.write.mode("overwrite")
+        cluster_for_write(merged, p)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(p)
         .parquet(location)
     )
-    _remove_own_folder(spark, staging)
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created in the same call."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)

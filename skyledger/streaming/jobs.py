@@ -23,7 +23,7 @@ from skyledger.plans.delays import with_flight_date, with_policy_totals
 from skyledger.plans.ingest import FLIGHT_COLUMNS, FLIGHT_HEADERS, ingest_coupons, split_checked_lines
 from skyledger.plans import itineraries, results
 from skyledger.plans.rankings import rank_means
-from skyledger.sources.sinks import create_table_if_missing, read_result_table, upsert_table
+from skyledger.sources.sinks import create_table_if_missing, read_result_table, table_exists, upsert_table
 from skyledger.streaming.snapshots import (
     ROWS_COLUMN,
     latest_snapshot,
@@ -279,9 +279,6 @@ def stream_best_itineraries(
     itin_root = output_dir.rstrip("/")
     itin_location = results.table_location(itin_root, results.ITINERARY_TABLE)
     legs_location = f"{itin_root}/legs"
-    create_table_if_missing(
-        spark, itin_location, stored.select(*results.ITINERARY_SCHEMA.fieldNames()), results.route_origin()
-    )
     best_legs = (
         itineraries.legs(stream_flights(spark, input_dir, max_files_per_trigger=max_files_per_trigger))
         .groupBy("date", "origin", "dest", "leg")
@@ -294,10 +291,12 @@ def stream_best_itineraries(
             if changed.isEmpty():
                 return
             date_part = F.date_format("date", "yyyy-MM")
-            create_table_if_missing(spark, legs_location, changed, date_part, LEG_PARTITION)
-            upsert_table(
-                spark, legs_location, LEG_SCHEMA, changed, ["date", "origin", "dest", "leg"], date_part, LEG_PARTITION
-            )
+            if table_exists(spark, legs_location):
+                upsert_table(
+                    spark, legs_location, LEG_SCHEMA, changed, ["date", "origin", "dest", "leg"], date_part, LEG_PARTITION
+                )
+            else:
+                create_table_if_missing(spark, legs_location, changed, date_part, LEG_PARTITION)
             touched = (
                 changed.select(
                     F.when(F.col("leg") == "first", F.col("dest")).otherwise(F.col("origin")).alias("via"),
@@ -316,16 +315,13 @@ def stream_best_itineraries(
                 touched, ["via", "trip_date"], "left_semi"
             )
             fresh = itineraries.best_itineraries_from_legs(affected.drop("via", "trip_date"))
-            upsert_table(
-                spark,
-                itin_location,
-                results.ITINERARY_SCHEMA,
-                itineraries.as_store_rows(fresh),
-                ["route", "depart_date"],
-                results.route_origin(),
-            )
+            results.upsert_itineraries(spark, itin_root, stored, fresh)
         finally:
             changed.unpersist()
 
     run_to_completion(best_legs, checkpoint_dir, "update", foreach_batch=write)
+    # with no landed line yet the table holds the stored rows
+    create_table_if_missing(
+        spark, itin_location, stored.select(*results.ITINERARY_SCHEMA.fieldNames()), results.route_origin()
+    )
     return results.read_itinerary_table(spark, itin_root)
