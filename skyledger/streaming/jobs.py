@@ -42,11 +42,13 @@ def stream_flights(
     input_dir: str,
     min_positions: int = FLIGHT_MIN_POSITIONS,
     max_files_per_trigger: int | None = None,
+    source_format: str = "lines",
 ) -> DataFrame:
     """Flight lines of files as they land, cleaned as batch ingest does:
     lines with fewer than ``min_positions`` positions and header lines are
-    dropped."""
-    fields = project_fields(line_stream(spark, input_dir, max_files_per_trigger), FLIGHT_LAYOUT)
+    dropped.  ``source_format``: see ``streaming.source``."""
+    lines = line_stream(spark, input_dir, max_files_per_trigger, source_format)
+    fields = project_fields(lines, FLIGHT_LAYOUT)
     return drop_headers(drop_short_rows(fields, min_positions), FLIGHT_HEADERS).select(*FLIGHT_COLUMNS)
 
 
@@ -79,11 +81,14 @@ def stream_delay_ranking(
     k: int = 10,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
+    source_format: str = "lines",
 ) -> DataFrame:
     """Running ``k`` best ``item`` values per group by mean lenient delay.
     Returns the latest snapshot."""
     group = list(group)
-    flights = stream_flights(spark, input_dir, max_files_per_trigger=max_files_per_trigger)
+    flights = stream_flights(
+        spark, input_dir, max_files_per_trigger=max_files_per_trigger, source_format=source_format
+    )
     state = _running_delay_sums(flights, group + [item])
 
     def rank(s: DataFrame) -> DataFrame:
@@ -167,11 +172,17 @@ def _running_counts(
     return latest_snapshot(spark, output_dir)
 
 
-def stream_carrier_counts(spark, input_dir, output_dir, checkpoint_dir, max_files_per_trigger=None) -> DataFrame:
+def stream_carrier_counts(
+    spark, input_dir, output_dir, checkpoint_dir, max_files_per_trigger=None, source_format: str = "lines"
+) -> DataFrame:
     """Running lines per carrier, all carriers, largest first.  Lines count
     from 9 positions on (header lines excluded), with no delay filter."""
     flights = stream_flights(
-        spark, input_dir, min_positions=CARRIER_COUNT_MIN_POSITIONS, max_files_per_trigger=max_files_per_trigger
+        spark,
+        input_dir,
+        min_positions=CARRIER_COUNT_MIN_POSITIONS,
+        max_files_per_trigger=max_files_per_trigger,
+        source_format=source_format,
     )
     state = running_count(flights, ["carrier"])
 
@@ -199,17 +210,19 @@ def _busiest(s: DataFrame, k: int) -> DataFrame:
 
 
 def stream_airport_popularity(
-    spark, input_dir, output_dir, checkpoint_dir, k: int = 10000, max_files_per_trigger=None
+    spark, input_dir, output_dir, checkpoint_dir, k: int = 10000, max_files_per_trigger=None, source_format="lines"
 ) -> DataFrame:
     """Running departures-plus-arrivals popularity from coupon files."""
-    coupons = ingest_coupons(line_stream(spark, input_dir, max_files_per_trigger))
+    coupons = ingest_coupons(line_stream(spark, input_dir, max_files_per_trigger, source_format))
     state = running_count(stack_endpoints(coupons), ["airport"])
     return _running_counts(spark, state, output_dir, checkpoint_dir, lambda s: _busiest(s, k))
 
 
-def stream_top_airports(spark, input_dir, output_dir, checkpoint_dir, k: int = 10, max_files_per_trigger=None) -> DataFrame:
+def stream_top_airports(
+    spark, input_dir, output_dir, checkpoint_dir, k: int = 10, max_files_per_trigger=None, source_format="lines"
+) -> DataFrame:
     """Running top airports by departing coupons."""
-    coupons = ingest_coupons(line_stream(spark, input_dir, max_files_per_trigger))
+    coupons = ingest_coupons(line_stream(spark, input_dir, max_files_per_trigger, source_format))
     state = running_count(coupons.withColumnRenamed("origin", "airport"), ["airport"])
     return _running_counts(spark, state, output_dir, checkpoint_dir, lambda s: _busiest(s, k))
 

@@ -103,3 +103,21 @@ def test_ingest_and_quarantine_once_across_restart(spark, workdir):
     expected_q = ingest.flight_line_quarantine(spark.read.schema(LINE_SCHEMA).parquet(landing))
     assert_same_rows(q.toPandas(), expected_q.toPandas(), label="quarantine")
     assert set(r.reason for r in q.collect()) == {"header", "short", "bad_date", "bad_time", "bad_cause"}
+
+
+def test_running_ranking_from_delivered_text_files(spark, workdir):
+    landing = f"{workdir}/csv"
+    os.makedirs(landing)
+    rows = [flight_line(*g[:6]) for g in GOLDEN_FLIGHTS]
+    for i, chunk in enumerate([rows[:6], rows[6:]]):
+        path = os.path.join(landing, f"ontime_{i}.csv")
+        with open(path, "w", newline="") as fh:
+            fh.write("\r\n".join([HEADER] + chunk) + "\r\n")
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    got = jobs.stream_best_carriers_by_origin(
+        spark, landing, f"{workdir}/out", f"{workdir}/ck", source_format="text", max_files_per_trigger=1
+    )
+    batch = rankings.best_carriers_by_origin(ingest.ingest_flights(_lines(spark)), policy="lenient")
+    assert_same_rows(got.toPandas(), batch.toPandas(), label="text landing")
+    counts = jobs.stream_carrier_counts(spark, landing, f"{workdir}/o2", f"{workdir}/c2", source_format="text")
+    assert sorted((r.carrier, r.frequency) for r in counts.collect()) == [("AA", 3), ("DL", 2), ("UA", 3), ("WN", 3)]
