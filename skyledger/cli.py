@@ -31,7 +31,7 @@ from skyledger.plans import (
     results,
     traffic,
 )
-from skyledger.sources.sinks import publish_table, write_text_lines
+from skyledger.sources.sinks import publish_table, write_parquet, write_text_lines
 from skyledger.sources.tables import read_table
 from skyledger.sources.text import read_delivered_lines
 
@@ -87,9 +87,9 @@ def _write_text(df: DataFrame, path: str, sep: str) -> None:
 def run(spark: SparkSession, args) -> None:
     job = args.job
     if job == "ingest_flights":
-        ingest.ingest_flights(_lines(spark, args.flights, args.tables, "ontime_lines")).write.mode("overwrite").parquet(args.output)
+        write_parquet(ingest.ingest_flights(_lines(spark, args.flights, args.tables, "ontime_lines")), args.output)
     elif job == "ingest_coupons":
-        ingest.ingest_coupons(_lines(spark, args.coupons, args.tables, "coupon_lines")).write.mode("overwrite").parquet(args.output)
+        write_parquet(ingest.ingest_coupons(_lines(spark, args.coupons, args.tables, "coupon_lines")), args.output)
     elif job in LINE_JOBS:
         _write_text(LINE_JOBS[job](_lines(spark, args.flights, args.tables, "ontime_lines")), args.output, "\t")
     elif job in FLIGHT_JOBS:

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.aggregates import argmin_by_key
 from skyledger.operators.cleaning import parse_schedule, total_delay_zero_fill
 from skyledger.operators.ranking import top_k_per_group
 
@@ -119,7 +120,7 @@ def best_legs(leg_lines: DataFrame) -> DataFrame:
     """The least-delayed line per (leg kind, date, origin, dest), ties to the
     smaller carrier: one aggregation, combined on the map side, serves both
     sides of the connection."""
-    g = leg_lines.groupBy("leg", "date", "origin", "dest").agg(F.min(F.struct("delay", "carrier")).alias("_b"))
+    g = argmin_by_key(leg_lines, ["leg", "date", "origin", "dest"], ["delay", "carrier"], "_b")
     return g.select("leg", "date", "origin", "dest", F.col("_b.delay").alias("delay"), F.col("_b.carrier").alias("carrier"))
 
 

@@ -12,21 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.aggregates import linear_fit, stack_endpoints
-from skyledger.operators.ranking import competition_rank, top_k
+from skyledger.operators.aggregates import count_by_key, linear_fit, stack_endpoints, with_grand_total
+from skyledger.operators.ranking import competition_rank, largest_k, top_k
 
 
 def departures(coupons: DataFrame) -> DataFrame:
-    return coupons.groupBy(F.col("origin").alias("airport")).agg(F.count(F.lit(1)).alias("frequency"))
+    return count_by_key(coupons.withColumnRenamed("origin", "airport"), ["airport"], "frequency")
 
 
 def touches(coupons: DataFrame) -> DataFrame:
-    return stack_endpoints(coupons).groupBy("airport").agg(F.count(F.lit(1)).alias("frequency"))
+    return count_by_key(stack_endpoints(coupons), ["airport"], "frequency")
 
 
 def _busiest(counts: DataFrame, k: int) -> DataFrame:
-    order = [F.col("frequency").desc(), F.col("airport").desc()]
-    return top_k(counts, order, k).select("rank", "airport", "frequency")
+    return largest_k(counts, "frequency", "airport", k).select("rank", "airport", "frequency")
 
 
 def top_airports(coupons: DataFrame, k: int = 10) -> DataFrame:
@@ -58,7 +57,7 @@ def zipf_exponent_fit(coupons: DataFrame) -> DataFrame:
 
 
 def busiest_coupon_routes(coupons: DataFrame, k: int = 10) -> DataFrame:
-    counts = coupons.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("coupons"))
+    counts = count_by_key(coupons, ["origin", "dest"], "coupons")
     order = [F.col("coupons").desc(), F.col("origin").desc(), F.col("dest").desc()]
     return top_k(counts, order, k).select("rank", "origin", "dest", "coupons")
 
@@ -86,8 +85,7 @@ def approx_heavy_hitter_airports(coupons: DataFrame, share: float = 0.01) -> Dat
     Counts are combined on the map side, so the shuffle carries one row per
     airport and partition; the total is a scalar subquery.
     """
-    counts = touches(coupons)
-    total = counts.agg(F.sum("frequency")).scalar()
-    return counts.where(F.col("frequency") >= F.lit(share) * total).select(
+    counts = with_grand_total(touches(coupons), "frequency", "endpoints")
+    return counts.where(F.col("frequency") >= F.lit(share) * F.col("endpoints")).select(
         "airport", F.col("frequency").cast("double").alias("est_frequency")
     )

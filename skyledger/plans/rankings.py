@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.ranking import top_k, top_k_per_group
+from skyledger.operators.aggregates import mean_by_key
+from skyledger.operators.ranking import bottom_k, top_k_per_group
 from skyledger.plans.delays import POLICIES, with_flight_date, with_policy_totals
 
 
@@ -21,21 +22,17 @@ def rank_by_mean_delay(totals: DataFrame, group, item: str, total: str, k: int =
     a null total are ignored.  Columns: group..., rank, item, avg_delay.
     """
     group = list(group)
-    means = (
-        totals.where(F.col(total).isNotNull())
-        .groupBy(*group, item)
-        .agg(F.avg(total).alias("avg_delay"))
-    )
-    order = [F.col("avg_delay").asc(), F.col(item).asc()]
-    ranked = top_k_per_group(means, group, order, k) if group else top_k(means, order, k)
-    return ranked.select(*group, "rank", item, "avg_delay")
+    means = mean_by_key(totals.where(F.col(total).isNotNull()), [*group, item], total, "avg_delay")
+    return rank_means(means, group, item, k)
 
 
 def rank_means(means: DataFrame, group, item: str, k: int = 10) -> DataFrame:
     """Rank precomputed means (``avg_delay``) as ``rank_by_mean_delay`` does."""
     group = list(group)
-    order = [F.col("avg_delay").asc(), F.col(item).asc()]
-    ranked = top_k_per_group(means, group, order, k) if group else top_k(means, order, k)
+    if group:
+        ranked = top_k_per_group(means, group, [F.col("avg_delay").asc(), F.col(item).asc()], k)
+    else:
+        ranked = bottom_k(means, "avg_delay", item, k)
     return ranked.select(*group, "rank", item, "avg_delay")
 
 

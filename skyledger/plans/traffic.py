@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.aggregates import count_by_key
 from skyledger.plans.delays import with_flight_date
 
 def route_flight_counts(flights: DataFrame) -> DataFrame:
-    return flights.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("flights"))
+    return count_by_key(flights, ["origin", "dest"], "flights")
 
 
 def carrier_route_coverage(flights: DataFrame) -> DataFrame:

@@ -136,3 +136,28 @@ def test_shared_ranks(spark):
     df = spark.createDataFrame([(f"A{i}", f) for i, f in enumerate(freqs)], "airport string, frequency bigint")
     ranks = [r["rank"] for r in competition_rank(df, "frequency").orderBy(F.col("frequency").desc()).collect()]
     assert ranks == [1, 2, 3, 4, 4, 6, 7, 8]
+
+
+def test_cleaning_operators_follow_the_policy_table(spark):
+    from skyledger.functions.lines import FLIGHT_LAYOUT
+    from skyledger.operators import cleaning
+
+    fields = cleaning.project_fields(lines_df(spark, golden_flight_texts()), FLIGHT_LAYOUT)
+    assert fields.count() == len(GOLDEN_FLIGHTS) + 2
+    flights = cleaning.drop_headers(cleaning.drop_short_rows(fields, 57), [("year", "Year")])
+    assert flights.count() == len(GOLDEN_FLIGHTS)
+    by_line = {r.line_no: r for r in flights.collect()}
+
+    def kept(df):
+        return {r.line_no: r.total_delay for r in df.collect()}
+
+    strict = kept(cleaning.total_delay_strict(flights))
+    lenient = kept(cleaning.total_delay_lenient(flights))
+    zero = kept(cleaning.total_delay_zero_fill(flights))
+    for i, g in enumerate(GOLDEN_FLIGHTS, start=2):
+        assert by_line[i].origin == g[2]
+        assert strict.get(i) == (None if g[6] is None else float(g[6]))
+        assert lenient.get(i) == (None if g[7] is None else float(g[7]))
+        assert zero.get(i) == (None if g[8] is None else float(g[8]))
+    schedule = {r.line_no for r in cleaning.parse_schedule(flights).collect()}
+    assert schedule == set(range(2, 2 + len(GOLDEN_FLIGHTS))) - {11, 12}
