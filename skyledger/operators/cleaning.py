@@ -33,6 +33,19 @@ def project_fields(lines: DataFrame, layout: dict, keep=("file_name", "line_no")
     return tok.select(*keep, *(["_text"] if text else []), F.inline(F.array(F.struct(*fields))))
 
 
+def fence(df: DataFrame) -> DataFrame:
+    """Pass every row through a one-row generator.
+
+    Catalyst pushes a filter below projections, aggregates and windows when
+    it can; that duplicates expensive expressions into the filter, and gives
+    two differently filtered uses of one result two different plans, each
+    computing the shared input again.  Filters written after a fence stay
+    above it, so the fenced result is computed once and its exchange is
+    reused by every consumer.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def is_header(markers) -> F.Column:
     """True when any (column, marker) pair matches exactly."""
     return reduce(lambda a, b: a | b, [F.col(c) == m for c, m in markers])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.aggregates import argmin_by_key
-from skyledger.operators.cleaning import parse_schedule, total_delay_zero_fill
+from skyledger.operators.cleaning import fence, parse_schedule, total_delay_zero_fill
 from skyledger.operators.ranking import top_k_per_group
 
 CUTOFF = 1200
@@ -121,7 +121,12 @@ def best_legs(leg_lines: DataFrame) -> DataFrame:
     smaller carrier: one aggregation, combined on the map side, serves both
     sides of the connection."""
     g = argmin_by_key(leg_lines, ["leg", "date", "origin", "dest"], ["delay", "carrier"], "_b")
-    return g.select("leg", "date", "origin", "dest", F.col("_b.delay").alias("delay"), F.col("_b.carrier").alias("carrier"))
+    best = g.select(
+        "leg", "date", "origin", "dest", F.col("_b.delay").alias("delay"), F.col("_b.carrier").alias("carrier")
+    )
+    # fenced so that both sides of the connection reuse one aggregate and the
+    # lines are read and parsed once
+    return fence(best)
 
 
 def best_itineraries_from_legs(leg_lines: DataFrame) -> DataFrame:
@@ -146,7 +151,7 @@ def best_itineraries_top5(flights: DataFrame, k: int = 5) -> DataFrame:
     cut = top_k_per_group(
         legs(flights), ["leg", "date", "origin", "dest"], [F.col("delay"), F.col("carrier")], k, "_r"
     )
-    first, second = split_legs(cut)
+    first, second = split_legs(fence(cut))
     ranked = top_k_per_group(
         connect_legs(first, second),
         ["trip_date", "origin", "via", "dest"],
