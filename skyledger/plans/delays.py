@@ -94,17 +94,18 @@ def departure_hour_delay_profile(flights: DataFrame) -> DataFrame:
     )
 
 
-def approx_delay_quantiles_by_carrier(flights: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_delay_quantiles(flights: DataFrame, key: str, accuracy: int = 10000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of the strict total per
-    carrier; each is a value of the data with rank error at most
-    ``flights / accuracy``."""
+    ``key``; each is a value of the data with rank error at most
+    ``flights / accuracy``.  The sketches are merged across partitions, so a
+    hub holding a third of the rows is summarised on the map side."""
     t = with_policy_totals(flights).where(F.col("strict_total").isNotNull())
-    q = t.groupBy("carrier").agg(
+    q = t.groupBy(key).agg(
         F.count(F.lit(1)).alias("flights"),
         F.percentile_approx("strict_total", [0.5, 0.9, 0.99], accuracy).alias("_q"),
     )
     return q.select(
-        "carrier",
+        key,
         "flights",
         F.col("_q")[0].alias("p50"),
         F.col("_q")[1].alias("p90"),
@@ -112,6 +113,16 @@ def approx_delay_quantiles_by_carrier(flights: DataFrame, accuracy: int = 10000)
     )
 
 
+def approx_delay_quantiles_by_carrier(flights: DataFrame, accuracy: int = 10000) -> DataFrame:
+    return approx_delay_quantiles(flights, "carrier", accuracy)
+
+
+def approx_delay_quantiles_by_origin(flights: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per origin airport, the delay percentiles a traveller can expect when
+    departing there, to publish beside the per-origin rankings."""
+    return approx_delay_quantiles(flights, "origin", accuracy)
+
+
 def with_flight_date(flights: DataFrame) -> DataFrame:
     """Add ``date`` (null for an invalid flight date)."""
     return flights.withColumn("date", valid_flight_date("flight_date"))

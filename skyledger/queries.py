@@ -96,6 +96,10 @@ def approx_delay_quantiles_by_carrier(spark, folder):
     return delays.approx_delay_quantiles_by_carrier(flights(spark, folder))
 
 
+def approx_delay_quantiles_by_origin(spark, folder):
+    return delays.approx_delay_quantiles_by_origin(flights(spark, folder))
+
+
 # rankings
 
 

@@ -5,6 +5,7 @@ import math
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from skyledger import queries
@@ -30,20 +31,24 @@ def test_distinct_estimates_within_five_percent(spark, data_root):
         assert abs(est_d[o] - exact_d[o]) <= 0.05 * exact_d[o]
 
 
-def test_quantiles_within_rank_tolerance(spark, data_root):
+@pytest.mark.parametrize("key", ["carrier", "origin"])
+def test_quantiles_within_rank_tolerance(spark, data_root, key):
     folder = _folder(data_root)
     totals = delays.with_policy_totals(queries.flights(spark, folder)).where("strict_total is not null")
     values = {}
-    for r in totals.select("carrier", "strict_total").collect():
-        values.setdefault(r.carrier, []).append(r.strict_total)
-    for r in queries.approx_delay_quantiles_by_carrier(spark, folder).collect():
-        v = sorted(values[r.carrier])
+    for r in totals.select(key, "strict_total").collect():
+        values.setdefault(r[key], []).append(r.strict_total)
+    job = getattr(queries, f"approx_delay_quantiles_by_{key}")
+    rows = job(spark, folder).collect()
+    assert {r[key] for r in rows} == set(values)
+    for r in rows:
+        v = sorted(values[r[key]])
         n = len(v)
         assert r.flights == n
         for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             target = math.ceil(q * n)
             positions = [i + 1 for i, x in enumerate(v) if x == got]
-            assert positions, (r.carrier, q, got)
+            assert positions, (r[key], q, got)
             assert min(positions) <= target + 0.01 * n and max(positions) >= target - 0.01 * n
 
 
