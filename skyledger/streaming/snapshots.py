@@ -45,14 +45,23 @@ def snapshot_writer(
     number of input rows behind each key; when given, a batch that did not
     change the total writes nothing."""
 
+    # rows in state after the previous batch of this run; the progress table
+    # is read only for the first batch after a start or restart
+    seen: dict[str, int] = {}
+
     def write(state: DataFrame, batch_id: int) -> None:
         spark = state.sparkSession
         state = state.persist()
         try:
             if rows_column is not None:
                 total = state.agg(F.coalesce(F.sum(rows_column), F.lit(0)).cast("bigint")).first()[0]
-                previous = _previous_rows(spark, output_dir, batch_id)
-                if total == 0 or (previous and previous[0][0] == total):
+                if "rows" in seen:
+                    previous = seen["rows"]
+                else:
+                    found = _previous_rows(spark, output_dir, batch_id)
+                    previous = found[0][0] if found else None
+                seen["rows"] = total
+                if total == 0 or previous == total:
                     return
             ranked = rank(state)
             ranked.write.mode("overwrite").parquet(f"{snapshot_path(output_dir)}/batch={batch_id}")
