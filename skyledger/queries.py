@@ -209,7 +209,8 @@ def interline_itinerary_share(spark, folder):
 
 
 def upsert_itineraries_rows(spark, folder):
-    """The merged itinerary rows, without writing (see ``tables``)."""
+    """The itinerary table an upsert would leave, computed without writing
+    (``upsert_itineraries`` writes it)."""
     return itineraries.merge_itineraries(read_table(spark, folder, "itinerary_store"), best_itineraries(spark, folder))
 
 
