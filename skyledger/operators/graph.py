@@ -26,6 +26,29 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+class _Cached:
+    """Frames cached between checkpoints.  ``keep`` caches a step's result,
+    or checkpoints it every few steps; ``release`` drops the caches that an
+    eager checkpoint no longer depends on, once the caller is done with them."""
+
+    def __init__(self) -> None:
+        self.frames: list[DataFrame] = []
+        self.stale: list[DataFrame] = []
+
+    def keep(self, df: DataFrame, step: int) -> DataFrame:
+        if step % CHECKPOINT_EVERY == 0:
+            self.stale, self.frames = self.frames, []
+            return _checkpoint(df)
+        out = df.persist()
+        self.frames.append(out)
+        return out
+
+    def release(self) -> None:
+        for old in self.stale:
+            old.unpersist()
+        self.stale = []
+
+
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """All pairs ``(src, dst)`` joined by a chain of one or more edges.
 
@@ -37,18 +60,21 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     e = _checkpoint(edges.select("src", "dst").distinct())
     reach = e
     delta = e
+    cached = _Cached()
     for step in range(1, 1_000_000):
         d = delta.alias("d")
         b = e.alias("e")
         longer = d.join(b, F.col("d.dst") == F.col("e.src")).select(
             F.col("d.src").alias("src"), F.col("e.dst").alias("dst")
         )
-        delta = longer.distinct().join(reach, ["src", "dst"], "left_anti")
-        delta = _checkpoint(delta) if step % CHECKPOINT_EVERY == 0 else delta.persist()
+        delta = longer.distinct().join(reach, ["src", "dst"], "left_anti").persist()
         if delta.isEmpty():
             return reach
-        reach = reach.unionByName(delta)
-        reach = _checkpoint(reach) if step % CHECKPOINT_EVERY == 0 else reach.persist()
+        # the union is checkpointed or cached; the delta, still needed for
+        # the next round, is released at the checkpoint after that
+        reach = cached.keep(reach.unionByName(delta), step)
+        cached.release()
+        cached.frames.append(delta)
     return reach
 
 
@@ -98,6 +124,7 @@ def pagerank(
     dangling_nodes = _checkpoint(nodes.join(out.select(F.col("src").alias("node")), "node", "left_anti"))
     node_list = _checkpoint(nodes.select("node"))
     scores = _checkpoint(node_list.select("node", F.lit(1.0 / n).alias("score")))
+    cached = _Cached()
     for i in range(1, max_iterations + 1):
         dangling = scores.join(dangling_nodes, "node").agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
         flow = (
@@ -116,7 +143,7 @@ def pagerank(
                 ).alias("score"),
             )
         )
-        nxt = _checkpoint(nxt) if i % CHECKPOINT_EVERY == 0 else nxt.persist()
+        nxt = cached.keep(nxt, i)
         change = (
             nxt.alias("n")
             .join(scores.alias("o"), "node")
@@ -124,6 +151,7 @@ def pagerank(
             .first()[0]
         )
         scores = nxt
+        cached.release()
         if change is not None and change < tolerance:
             break
     _log.info("pagerank stopped after %d iterations", i)
