@@ -57,3 +57,17 @@ def test_export_reads_back(spark, workdir):
     ranking = rankings.best_carriers_by_origin(_flights(spark))
     back = results.export_rankings_text(spark, ranking, f"{workdir}/export")
     assert_same_rows(back.toPandas(), ranking.select("origin", "avg_delay", "carrier").toPandas(), label="export")
+
+
+def test_lookup_of_the_empty_code_reads_its_partition(spark, workdir):
+    from skyledger.plans import lookups
+    from skyledger.sources.sinks import read_result_table
+
+    schema = "origin string, rank bigint, carrier string, avg_delay double"
+    rows = spark.createDataFrame([("", 1, "UA", 2.675), ("AAA", 1, "DL", 0.0), (" AAA", 1, "WN", 1.0)], schema)
+    loc = f"{workdir}/t_empty"
+    publish_table(spark, rows, "t_empty", loc, sort_by=["rank"])
+    empty = lookups.carriers_from(read_result_table(spark, loc, rows.schema, origin=""), "")
+    assert [(r.carrier, r.avg_delay) for r in empty.collect()] == [("UA", 2.67)]
+    padded = lookups.carriers_from(read_result_table(spark, loc, rows.schema, origin=" AAA"), " AAA")
+    assert [r.carrier for r in padded.collect()] == ["WN"]
