@@ -8,6 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.backoff_lm import backoff_scores
 from skyledger.llm.jaccard_join import near_duplicates
 from skyledger.llm.phrase_index import contamination
 from skyledger.llm.quality_rules import judge_quality
@@ -54,6 +55,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well every document fits the language of all others."""
+    return backoff_scores(read_table(spark, folder, "documents"))
+
+
 def document_token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
     return token_counts(read_table(spark, folder, "documents"), tokenizer or default_tokenizer())
