@@ -6,10 +6,11 @@ share.  The join uses prefixes of several matches:
 * All shingles have one order, those in few documents first.  If two sets
   overlap enough, their first ``k`` common shingles lie within the first
   ``size - least overlap + k`` of each.
-* Each document picks its own ``k``.  One whose prefix holds frequent
-  shingles, and so would meet many candidates, takes a longer prefix; a pair
-  must then share as many prefix shingles as the smaller ``k`` of the two
-  before its whole sets are compared.
+* Each document picks its own ``k``.  Larger sets, and those whose prefix
+  holds frequent shingles and so would meet many candidates, take a longer
+  prefix; a pair must then share as many prefix shingles as the smaller ``k``
+  of the two before its whole sets are compared.  A document that shares
+  fewer with all others together is left out at once.
 
 Equal sets are folded into one first.  Documents meet in groups: each prefix
 shingle that several documents hold sends them to the smallest of these
@@ -36,8 +37,9 @@ from skyledger.llm.words import FOLDED, in_portions, mix, runs_of_words, scan_wo
 #: The counts only order shingles, so that a shared bucket costs time at most.
 BUCKET_BITS = 18
 SLICES = 64
-#: Longest prefixes ask for so many common shingles.
-MOST_MATCHES = 8
+#: Shingles that a partner must share in the prefix, at least: so many, and
+#: one more for each so many shingles of the set.
+LEAST_MATCHES, SHINGLES_A_MATCH = 2, 32
 #: A block of a group holds about so many documents and shingles.
 BLOCK_SETS, BLOCK_SHINGLES = 768, 1_000_000
 
@@ -88,13 +90,20 @@ class Prefixes:
     def least_overlap(self, size: int) -> int:
         return -(-self.percent * size // 100)
 
+    def least_matches(self, size: int) -> int:
+        """Prefix shingles that any partner of a set of this size must share."""
+        return min(LEAST_MATCHES + size // SHINGLES_A_MATCH, self.least_overlap(size))
+
     def matches(self, ordered: np.ndarray) -> int:
-        """How many prefix shingles a partner must share: one, and one more
-        each time the expected number of candidates doubles."""
-        least = self.least_overlap(len(ordered))
-        prefix = ordered[: len(ordered) - least + 1]
-        expected = np.maximum(self.counts[_bucket(prefix)] - self.usual, 0).sum()
-        return int(min(1 + np.log2(1 + expected), MOST_MATCHES, least))
+        """The same for this set: one more each time that the expected number
+        of candidates doubles."""
+        least = self.least_matches(len(ordered))
+        expected = np.maximum(self.counts[_bucket(self.prefix(ordered, least))] - self.usual, 0).sum()
+        return int(min(least + np.log2(1 + expected), self.least_overlap(len(ordered))))
+
+    def prefix(self, ordered: np.ndarray, matches: int) -> np.ndarray:
+        """Where a partner has so many of its common shingles."""
+        return ordered[: len(ordered) - self.least_overlap(len(ordered)) + matches]
 
 
 def _set_key(distinct: np.ndarray) -> bytes:
@@ -111,16 +120,18 @@ def _each_set(batches, text: str, words: int) -> Iterator[tuple[pa.RecordBatch,
 def _signatures(words: int, prefixes: Prefixes) -> Callable:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in _each_set(batches, "text", words):
-            keys, sizes, heads = [], [], []
+            keys, sizes, heads, least = [], [], [], []
             for s in sets:
                 sizes.append(len(s))
                 keys.append(_set_key(s) if len(s) else None)
-                head = len(s) - prefixes.least_overlap(len(s)) + 1 if len(s) else 0
-                heads.append(prefixes.ordered(s)[:head].view(np.int64))
+                heads.append(prefixes.prefix(prefixes.ordered(s), prefixes.least_matches(len(s))).view(np.int64))
+                # the smallest set that could link asks for the fewest matches
+                least.append(prefixes.least_matches(prefixes.least_overlap(len(s))))
             flat = pa.array(np.concatenate(heads))
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, heads)]), pa.int32()), flat)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), lists], ["id", "key", "size", "prefix"]
+                [batch["id"], pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), lists, pa.array(least, pa.int64())],
+                ["id", "key", "size", "prefix", "least"],
             )
 
     return sign
@@ -133,7 +144,7 @@ def _linked(sets: list[np.ndarray], own: list[tuple], prefixes: Prefixes) -> Ite
     or both are on the only side."""
     sizes = np.array([len(s) for s in sets])
     least = np.array([prefixes.matches(s) for s in sets])
-    heads = [s[: len(s) - prefixes.least_overlap(len(s)) + k] for s, k in zip(sets, least, strict=True)]
+    heads = [prefixes.prefix(s, k) for s, k in zip(sets, least, strict=True)]
     maybe = _overlaps(heads) >= np.minimum(least[:, None], least)
     maybe &= 100 * np.minimum(sizes[:, None], sizes) >= prefixes.percent * np.maximum(sizes[:, None], sizes)
     side = np.array(own)
@@ -220,13 +231,18 @@ def _links(words: int, prefixes: Prefixes) -> Callable:
 def _cells(sets: DataFrame) -> DataFrame:
     """Where each set is compared: ``(leader, one, two)`` names a pair of
     blocks of the group around ``leader``; ``side`` is the set's own block."""
-    posts = sets.select("node", "size", F.explode("prefix").alias("shingle"))
+    posts = sets.select("node", "size", "least", F.explode("prefix").alias("shingle"))
     leaders = posts.groupBy("shingle").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     leaders = leaders.where("leader < last").drop("last")
-    members = stored(posts.join(leaders, "shingle").select("leader", "node", "size").distinct(), "groups")
+    shared = posts.join(leaders, "shingle").groupBy("leader", "node", "size", "least").agg(F.count("*").alias("n"))
+    shared = stored(shared, "shared")
+    # a set that shares too few prefix shingles with all others together has no partner
+    enough = shared.groupBy("node").agg(F.sum("n").alias("all"), F.max("least").alias("asked")).where("all >= asked")
+    members = stored(shared.join(enough, "node", "left_semi").select("leader", "node", "size"), "groups")
     blocks = members.groupBy("leader").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).alias("blocks")
+        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).alias("blocks"), F.count("*").alias("sets")
     )
+    blocks = blocks.where("sets > 1").drop("sets")
     placed = members.join(blocks, "leader").withColumn("side", F.pmod(F.xxhash64("node"), F.col("blocks")))
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
     return placed.select("leader", "node", "side", other).select(
@@ -249,13 +265,13 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     prefixes = Prefixes(shingle_counts(docs, "text", words), percent)
     kind = docs.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, key binary, size bigint, prefix array<bigint>"
+    schema = f"id {kind}, key binary, size bigint, prefix array<bigint>, least bigint"
     signed = stored(docs.mapInArrow(_signatures(words, prefixes), schema), "signatures")
 
     node = F.xxhash64("key").alias("node")
     sets = signed.where("key is not null and id is not null")
     firsts = sets.groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("rows"))
-    cells = _cells(sets.dropDuplicates(["key"]).select("size", "prefix", node))
+    cells = _cells(sets.dropDuplicates(["key"]).select("size", "least", "prefix", node))
 
     # one row of each set that has company brings its text
     texts = firsts.select("id", node).join(cells, "node").join(docs, "id").select("leader", "one", "two", "side", "text")
