@@ -27,6 +27,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from skyledger.llm.components import components
@@ -235,10 +236,15 @@ def _cells(sets: DataFrame) -> DataFrame:
     leaders = posts.groupBy("shingle").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     leaders = leaders.where("leader < last").drop("last")
     shared = posts.join(leaders, "shingle").groupBy("leader", "node", "size", "least").agg(F.count("*").alias("n"))
-    shared = stored(shared, "shared")
-    # a set that shares too few prefix shingles with all others together has no partner
-    enough = shared.groupBy("node").agg(F.sum("n").alias("all"), F.max("least").alias("asked")).where("all >= asked")
-    members = stored(shared.join(enough, "node", "left_semi").select("leader", "node", "size"), "groups")
+    # A set that shares too few prefix shingles with all others together has no
+    # partner.  One that shares enough may leave the groups that it has least
+    # in common with: both sides of a link can give up less than half of the
+    # matches it needs and still meet in a group.
+    of = W.partitionBy("node")
+    growing = F.sum("n").over(of.orderBy("n", "leader").rowsBetween(W.unboundedPreceding, 0))
+    shared = shared.withColumn("all", F.sum("n").over(of)).withColumn("growing", growing)
+    members = shared.where("all >= least and growing > (least - 1) div 2").select("leader", "node", "size")
+    members = stored(members, "groups")
     blocks = members.groupBy("leader").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).alias("blocks"), F.count("*").alias("sets")
     )
