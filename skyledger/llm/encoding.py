@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from collections.abc import Callable
 from functools import lru_cache
 from typing import Any
@@ -32,6 +33,17 @@ def definition(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
+def _byte_letters() -> dict[int, str]:
+    """Byte-level tokenizers spell each byte as a letter: a printable one as
+    itself, the others as the characters from 256 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
+
+
+_BYTES = _byte_letters()
+
+
 class _Remembered(dict):
     def __init__(self, make: Callable[[str], Any]) -> None:
         self.make = make
@@ -39,7 +51,7 @@ class _Remembered(dict):
     def __missing__(self, word: str) -> Any:
         if len(self) >= REMEMBERED:
             self.clear()
-        found = self[word] = self.make(" " + word)
+        found = self[word] = self.make(word)
         return found
 
 
@@ -63,19 +75,41 @@ class Encoder:
             and cut.get("type") == "ByteLevel"
             and cut.get("use_regex", True)
             and not cut.get("add_prefix_space", True)
-            and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)
+            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)
+            # a special string must stay within a word and never look like one
+            and not any(re.search(r"\s", t["content"]) or t["content"].rstrip(".,;:!?").isalpha() for t in added)
         )
         self.longest_special = max((len(t["content"]) for t in added), default=0)
-        self._lengths = _Remembered(lambda text: len(self.encode(text)))
-        self._ids = _Remembered(lambda text: self.bytes_of(self.encode(text).ids))
+        self._lengths = _Remembered(lambda word: len(self._word(word)))
+        self._ids = _Remembered(lambda word: self.bytes_of(self._word(word)))
+        self._marks: dict[str, list[int]] = {}
 
     def encode(self, text: str) -> Any:
         return self.tokenizer.encode(text, add_special_tokens=False)
 
     def bytes_of(self, ids: list[int]) -> bytes:
-        import numpy as np
-
-        return np.array(ids, dtype="<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _word(self, word: str, before: str = " ") -> list[int]:
+        """Ids of a word with the blank before it.  A run of letters is always
+        a piece of its own, and so are marks after it and a single line feed
+        between two words; such pieces go straight to the merging of bytes."""
+        first, feed, second = word.partition("\n")
+        if first and second[:1].isalpha():
+            return self._word(first, before) + self._mark(feed) + self._word(second, "")
+        letters = word.rstrip(".,;:!?")
+        if not letters.isalpha() or max(letters) > "\xff":
+            return self.encode(before + word).ids
+        spelled = "".join(map(_BYTES.__getitem__, (before + letters).encode()))
+        ids = [t.id for t in self.tokenizer.model.tokenize(spelled)]
+        return ids + self._mark(word[len(letters) :]) if len(letters) < len(word) else ids
+
+    def _mark(self, text: str) -> list[int]:
+        if text not in self._marks:
+            if len(self._marks) > 10_000:
+                self._marks.clear()
+            self._marks[text] = self.encode(text).ids
+        return self._marks[text]
 
     def length(self, text: str) -> int:
         """The number of tokens."""

@@ -75,7 +75,10 @@ def mix_slots(targets: DataFrame, block_words: int, shards: int, seed: int = 0)
     asked = asked.withColumn("slots", F.col("target") * F.col("blocks") / F.col("source_size") - 1e-6)
     asked = asked.withColumn("n", F.greatest(F.ceil("slots"), F.lit(0)))
     page = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(F.col("n") / SLOTS_A_ROW))).alias("page")
-    pages = asked.select("source_no", "blocks", "slots", "n", page).repartition("source_no", "page")
+    pages = asked.select("source_no", "blocks", "slots", "n", page)
+    # by number, since so few rows would else be joined into one task
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pages = pages.repartition(tasks, "source_no", "page")
     start = F.col("page") * SLOTS_A_ROW
     slots = pages.where(start < F.col("n")).select(
         "source_no", "blocks", "slots", F.explode(F.sequence(start, F.least(start + SLOTS_A_ROW, "n") - 1)).alias("slot")
