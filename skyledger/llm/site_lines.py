@@ -13,16 +13,15 @@ from pyspark.sql import functions as F
 from skyledger.llm.storage import stored
 
 _UNSEEN = r"(?is)<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>|<!doctype[^>]*>"
-_BREAKS = r"(?i)</?(address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>|\n"
+_BREAKS = r"(?i)</?(address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*+>"
 
 
 def page_lines(html: Column) -> Column:
     """The visible lines of a page: text between block tags, without other
     tags, blanks joined and cut at both ends, empty lines left out."""
-    text = F.regexp_replace(F.regexp_replace(html, _UNSEEN, " "), r"\s+", " ")
-    text = F.regexp_replace(F.regexp_replace(text, _BREAKS, "\n"), r"</?[A-Za-z][^>]*>", "")
-    lines = F.transform(F.split(text, "\n"), lambda x: F.trim(F.regexp_replace(x, " +", " ")))
-    return F.filter(lines, lambda x: x != "")
+    text = F.regexp_replace(F.regexp_replace(html, _UNSEEN, " "), _BREAKS, "\v")
+    text = F.regexp_replace(F.regexp_replace(text, r"</?[A-Za-z][^>]*+>", ""), r"[ \t\r\n\f]++", " ")
+    return F.filter(F.transform(F.split(text, "\v"), lambda x: F.trim(x)), lambda x: x != "")
 
 
 def url_host(url: Column) -> Column:
@@ -60,12 +59,12 @@ def drop_site_lines(
     read = stored(pages.select(F.col(id).alias("id"), host.alias("host"), lines.alias("lines")), "page-lines")
     # written first: a join can then split the pages of a very large host
     known = stored(site_boilerplate(read.where("host <> ''"), ratio, least_pages), "site-lines")
-    marked = read.join(known, "host", "left")
     stays = F.filter("lines", lambda x: ~F.coalesce(F.array_contains("boilerplate", F.xxhash64(x)), F.lit(False)))
+    marked = read.join(known, "host", "left").select("id", "host", "lines", stays.alias("stays"))
     return marked.select(
         F.col("id").alias(id),
         "host",
-        F.array_join(stays, "\n").alias("text"),
+        F.array_join("stays", "\n").alias("text"),
         F.size("lines").cast("bigint").alias("n_lines"),
-        (F.size("lines") - F.size(stays)).cast("bigint").alias("n_dropped"),
+        (F.size("lines") - F.size("stays")).cast("bigint").alias("n_dropped"),
     )
