@@ -90,6 +90,8 @@ def run(spark: SparkSession, args) -> None:
         write_parquet(ingest.ingest_flights(_lines(spark, args.flights, args.tables, "ontime_lines")), args.output)
     elif job == "ingest_coupons":
         write_parquet(ingest.ingest_coupons(_lines(spark, args.coupons, args.tables, "coupon_lines")), args.output)
+    elif job == "flight_line_quarantine":
+        ingest.write_checked_lines(_lines(spark, args.flights, args.tables, "ontime_lines"), args.output)
     elif job in LINE_JOBS:
         _write_text(LINE_JOBS[job](_lines(spark, args.flights, args.tables, "ontime_lines")), args.output, "\t")
     elif job in FLIGHT_JOBS:

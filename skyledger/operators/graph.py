@@ -9,6 +9,8 @@ executor recomputes from the last checkpoint.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +63,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     reach = e
     delta = e
     cached = _Cached()
-    for step in range(1, 1_000_000):
+    for step in itertools.count(1):
         d = delta.alias("d")
         b = e.alias("e")
         longer = d.join(b, F.col("d.dst") == F.col("e.src")).select(
@@ -114,7 +116,8 @@ def pagerank(
     ``weights``: ``src, dst, w``; ``nodes``: ``node``.  Returns ``node, score``.
     Each iteration is one job over the cached previous scores; scores are
     checkpointed every few iterations, and iteration stops when the largest
-    relative change of a score falls below ``tolerance``.
+    relative change of a score falls below ``tolerance``.  Raises RuntimeError
+    if that takes more than ``max_iterations``.
     """
     n = nodes.count()
     out = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
@@ -152,7 +155,7 @@ def pagerank(
         )
         scores = nxt
         cached.release()
-        if change is not None and change < tolerance:
-            break
-    _log.info("pagerank stopped after %d iterations", i)
-    return scores
+        if change is None or change < tolerance:  # no change: no nodes
+            _log.info("pagerank stopped after %d iterations", i)
+            return scores
+    raise RuntimeError(f"pagerank: scores still change by {change:.3g} after {max_iterations} iterations")

@@ -89,6 +89,14 @@ def split_checked_lines(lines: DataFrame):
     return accepted, rejected
 
 
+def write_checked_lines(lines: DataFrame, root: str) -> None:
+    """Write the lines passing every check to ``<root>/flights`` and the
+    rejected ones, with reason, to ``<root>/quarantine``."""
+    accepted, rejected = split_checked_lines(lines)
+    accepted.write.mode("overwrite").parquet(f"{root}/flights")
+    rejected.write.mode("overwrite").parquet(f"{root}/quarantine")
+
+
 def file_ingest_summary(lines: DataFrame) -> DataFrame:
     """Per delivered on-time file: lines, short lines, header lines, kept lines."""
     f = _flight_fields(lines, extra=["landed_at"])

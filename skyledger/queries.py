@@ -53,8 +53,12 @@ def ingest_coupons(spark, folder):
     return coupons(spark, folder)
 
 
-def flight_line_quarantine(spark, folder):
-    return ingest.flight_line_quarantine(flight_lines(spark, folder))
+def flight_line_quarantine(spark, folder, root=None):
+    """Write the flights and quarantine tables below ``root``, by default a
+    new scratch folder, and return the quarantine table."""
+    root = root or new_work_dir(spark, "checked-lines")
+    ingest.write_checked_lines(flight_lines(spark, folder), root)
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 def file_ingest_summary(spark, folder):

@@ -20,13 +20,16 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the session; only when none is configured (a local session in
-    tests) is a private temporary folder chosen and registered.
+    tests) is a private temporary folder chosen and registered; a cluster
+    without one is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="skyledger-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
@@ -42,9 +45,11 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def write_text_lines(df: DataFrame, path: str, columns, sep: str = ",") -> None:
     """Write one text line per row, the given columns joined by ``sep``.
 
-    Doubles are rendered by Spark's string cast, which round-trips exactly.
+    Doubles are rendered by Spark's string cast, which round-trips exactly; a
+    null is an empty field.
     """
-    df.select(F.concat_ws(sep, *[F.col(c).cast("string") for c in columns]).alias("value")).write.mode(
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]
+    df.select(F.concat_ws(sep, *fields).alias("value")).write.mode(
         "overwrite"
     ).text(path)
 
@@ -151,6 +156,8 @@ def publish_table(
         out = out.sortWithinPartitions(PARTITION_COLUMN, *sort_by)
     (
         out.write.mode("overwrite")
+        # the whole table, even where the session overwrites single partitions
+        .option("partitionOverwriteMode", "static")
         .partitionBy(PARTITION_COLUMN)
         .option("path", location)
         .format("parquet")
@@ -203,9 +210,10 @@ def upsert_table(
     without an update keep their values, updated keys take the new values.
     The write is a dynamic partition overwrite: Spark writes the merged
     partitions to a staging folder of the job and swaps them in at commit,
-    after every task has finished reading the stored rows, so a failed job
-    leaves the table as it was.  Re-running the same upsert leaves the table
-    unchanged.  ``updates`` must hold one row per key.
+    after every task has finished reading the stored rows.  A job that fails
+    before its commit leaves the table as it was; one that fails during the
+    commit may have swapped some partitions only, and running the same upsert
+    again completes it.  ``updates`` must hold one row per key.
     """
     key = [key] if isinstance(key, str) else list(key)
     columns = schema.fieldNames()

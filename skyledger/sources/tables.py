@@ -26,18 +26,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, name: str, spread: int | None = None) -> DataFrame:
     """Read a line table for parsing.
 
-    Parsing a line is the most expensive step of every job.  A Parquet file
-    is split into read tasks only at row-group boundaries, so a file written
-    as a single row group is parsed by one task; when the scan yields fewer
-    read tasks than the cluster has cores, the lines are spread round-robin
-    over all cores first.  Large inputs already have many read tasks and are
-    read as they are, without a shuffle.
+    Spark splits a Parquet file into read tasks at row groups only.  For a
+    folder of few files with one large row group each, ``spread`` deals the
+    lines out over that many tasks first; this shuffles all text.
     """
     df = read_table(spark, folder, name)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    return df.repartition(spread) if spread else df

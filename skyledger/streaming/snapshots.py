@@ -89,7 +89,8 @@ def run_to_completion(
     By default the query uses an available-now trigger: it resumes from the
     checkpoint when one exists (else starts fresh), processes the backlog and
     stops.  With ``processing_time`` it runs on that fixed clock instead and is
-    stopped once the backlog is processed.
+    stopped once the backlog is processed.  Raises TimeoutError if files are
+    left after ``timeout_seconds``.
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir)
     if foreach_batch is not None:
@@ -107,6 +108,7 @@ def run_to_completion(
         query.awaitTermination(timeout_seconds)
         if query.isActive:
             query.stop()
+            raise TimeoutError(f"stream stopped after {timeout_seconds} s with files left; its checkpoint resumes it")
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
 

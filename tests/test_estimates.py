@@ -66,18 +66,19 @@ def test_heavy_hitters(spark, data_root):
         assert exact[a] >= 0.009 * n and abs(e - exact[a]) <= 0.001 * n
 
 
-def test_prediction_beats_carrier_mean(spark, data_root):
-    folder = _folder(data_root)
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_prediction_is_no_worse_than_carrier_mean(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
     rows = prediction.labelled_rows(queries.flights(spark, folder))
     pred = prediction.delay_prediction(queries.flights(spark, folder))
-    test = rows.where(~F.col("is_train")).join(pred, ["file_name", "line_no"])
-    train = rows.where("is_train")
+    test = rows.where("day > 21").join(pred, ["file_name", "line_no"])
+    train = rows.where("day <= 21")
     overall = train.agg(F.avg("label")).first()[0]
     carrier = train.groupBy("carrier").agg(F.avg("label").alias("base"))
     scored = test.join(carrier, "carrier", "left").select(
         "label", "predicted_delay", F.coalesce("base", F.lit(overall)).alias("base")
     ).toPandas()
-    assert len(scored) == rows.where(~F.col("is_train")).count()
+    assert len(scored) == rows.where("day > 21").count()
     rmse = np.sqrt(((scored.label - scored.predicted_delay) ** 2).mean())
     base = np.sqrt(((scored.label - scored.base) ** 2).mean())
-    assert rmse <= base
+    assert rmse <= base * (1 + 1e-12)

@@ -1,5 +1,7 @@
 """Graph jobs against brute force on a small made-up network."""
 
+import pytest
+
 import random
 from collections import deque
 
@@ -73,3 +75,12 @@ def test_pagerank_matches_power_iteration(spark):
     assert set(got) == set(nodes)
     for name in nodes:
         assert abs(got[name] - s[idx[name]]) <= 1e-9 * s[idx[name]], name
+
+
+def test_unconverged_pagerank_raises(spark):
+    from skyledger.operators.graph import pagerank
+
+    weights = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 2.0), ("a", "c", 1.0)], "src string, dst string, w double")
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "node string")
+    with pytest.raises(RuntimeError, match="still change"):
+        pagerank(weights, nodes, max_iterations=2)

@@ -4,7 +4,7 @@ empty codes survive, text exports read back equal."""
 from pyspark.sql import functions as F
 
 from skyledger.plans import ingest, itineraries, results, rankings
-from skyledger.sources.sinks import publish_table
+from skyledger.sources.sinks import publish_table, read_text_lines, write_text_lines
 from tests.compare import assert_same_rows
 from tests.fixtures import golden_flight_texts, lines_df
 
@@ -19,7 +19,13 @@ def test_publish_replaces_whole_table_and_keeps_empty_codes(spark, workdir):
     new = spark.createDataFrame([("AAA", 1, "DL", 0.0), ("", 1, "UA", 2.5)], schema)
     loc = f"{workdir}/carriers_by_origin"
     publish_table(spark, old, "t_publish", loc, sort_by=["rank"])
-    table = publish_table(spark, new, "t_publish", loc, sort_by=["rank"])
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")  # must not keep origins of the earlier version
+    try:
+        table = publish_table(spark, new, "t_publish", loc, sort_by=["rank"])
+    finally:
+        spark.conf.set(mode, before)
     assert_same_rows(table.toPandas(), new.toPandas(), label="publish")
 
 
@@ -71,3 +77,19 @@ def test_lookup_of_the_empty_code_reads_its_partition(spark, workdir):
     assert [(r.carrier, r.avg_delay) for r in empty.collect()] == [("UA", 2.67)]
     padded = lookups.carriers_from(read_result_table(spark, loc, rows.schema, origin=" AAA"), " AAA")
     assert [r.carrier for r in padded.collect()] == ["WN"]
+
+
+def test_text_lines_keep_null_fields(spark, workdir):
+    rows = spark.createDataFrame([("a.csv", None, 0.5, None), (None, 2, None, "x")], "f string, n int, d double, s string")
+    write_text_lines(rows, f"{workdir}/text", rows.columns)
+    assert sorted(r.value for r in read_text_lines(spark, f"{workdir}/text").collect()) == [",2,,x", "a.csv,,0.5,"]
+
+
+def test_every_checked_line_is_in_one_table(spark, workdir):
+    texts = golden_flight_texts()
+    ingest.write_checked_lines(lines_df(spark, texts), workdir)
+    flights = {r.line_no for r in spark.read.parquet(f"{workdir}/flights").collect()}
+    rejected = {r.line_no: r.reason for r in spark.read.parquet(f"{workdir}/quarantine").collect()}
+    # the header, junk causes, an impossible date, a blank time and the short line
+    assert rejected == {1: "header", 8: "bad_cause", 10: "bad_cause", 11: "bad_date", 12: "bad_time", 13: "short"}
+    assert flights == set(range(1, len(texts) + 1)) - rejected.keys()
