@@ -25,7 +25,7 @@ from skyledger.llm.storage import stored
 from skyledger.llm.words import FOLDED, in_portions, mix, scan_words
 
 #: Text bytes of a portion, and words of the corpus for each bucket.
-PORTION_BYTES, BUCKET_WORDS = 8 << 20, 2_000_000
+PORTION_BYTES, BUCKET_WORDS = 6 << 20, 2_000_000
 KEY_BYTES = 7
 
 
