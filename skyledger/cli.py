@@ -10,7 +10,15 @@ folder of line tables (``--tables``).  Results are written under ``--output``:
 ``ingest_flights`` and ``ingest_coupons`` as Parquet, rankings as
 comma-separated text, other jobs as tab-separated text.  ``best_itineraries``
 also upserts its rows into the itinerary table under ``--tables-root``, and
-the per-origin rankings republish their tables there.
+the per-origin rankings republish their tables there, and with ``--database``
+also in that database of the catalog.
+
+    python -m skyledger stream_best_carriers --landing in/ontime --output out/running
+
+Stream jobs read the delivered files of the folder ``--landing`` (or Parquet
+line files, with ``--format lines``), write their tables and snapshots under
+``--output``, keep their checkpoint there and stop when all landed files are
+processed; started again, they resume.
 """
 
 from __future__ import annotations
@@ -22,6 +30,8 @@ from pyspark.sql import functions as F
 
 from skyledger.plans import (
     delays,
+    demand,
+    history,
     ingest,
     itineraries,
     network,
@@ -34,6 +44,7 @@ from skyledger.plans import (
 from skyledger.sources.sinks import publish_table, write_parquet, write_text_lines
 from skyledger.sources.tables import read_table
 from skyledger.sources.text import read_delivered_lines
+from skyledger.streaming import answers, jobs as streams
 
 FLIGHT_JOBS = {
     "best_carriers": rankings.best_carriers,
@@ -72,9 +83,29 @@ LINE_JOBS = {
 }
 
 
-def _lines(spark: SparkSession, files: str | None, tables: str | None, table: str) -> DataFrame:
+#: Other jobs do not use line numbers, so theirs are not determined.
+NUMBERED_JOBS = {"ingest_flights", "ingest_coupons", "delay_policy_totals", "delay_prediction", "build_flight_history", *LINE_JOBS}
+STREAM_JOBS = {
+    "stream_best_carriers": streams.stream_best_carriers,
+    "stream_best_carriers_by_origin": streams.stream_best_carriers_by_origin,
+    "stream_best_destinations_by_origin": streams.stream_best_destinations_by_origin,
+    "stream_best_carriers_by_route": streams.stream_best_carriers_by_route,
+    "stream_carrier_counts": streams.stream_carrier_counts,
+    "stream_route_flight_counts": streams.stream_route_flight_counts,
+    "stream_monthly_carrier_delay": streams.stream_monthly_carrier_delay,
+    "stream_airport_popularity": streams.stream_airport_popularity,
+    "stream_top_airports": streams.stream_top_airports,
+    "stream_ingest_flights": streams.stream_ingest_flights,
+    "stream_flight_quarantine": streams.stream_flight_quarantine,
+    "stream_timed_snapshots": answers.stream_timed_snapshots,
+}
+
+
+def _lines(
+    spark: SparkSession, files: str | None, tables: str | None, table: str, numbered: bool = True
+) -> DataFrame:
     if files:
-        return read_delivered_lines(spark, files.split(","))
+        return read_delivered_lines(spark, files.split(","), numbered)
     if tables:
         return read_table(spark, tables, table)
     raise SystemExit(f"give the input files or --tables holding {table}")
@@ -84,22 +115,65 @@ def _write_text(df: DataFrame, path: str, sep: str) -> None:
     write_text_lines(df, path, df.columns, sep=sep)
 
 
+def run_stream(spark: SparkSession, args) -> None:
+    where = (args.landing, args.output, f"{args.output}/checkpoint")
+    if args.job == "stream_request_answers":
+        answers.stream_request_answers(spark, *where, read_table(spark, args.tables, "lookups"), source_format=args.format)
+    elif args.job == "stream_best_itineraries":
+        stored = (
+            read_table(spark, args.tables, "itinerary_store")
+            if args.tables
+            else spark.createDataFrame([], results.ITINERARY_SCHEMA)
+        )
+        streams.stream_best_itineraries(spark, *where, stored, source_format=args.format)
+    elif args.job in STREAM_JOBS:
+        STREAM_JOBS[args.job](spark, *where, source_format=args.format)
+    else:
+        raise SystemExit(f"unknown job {args.job}")
+
+
 def run(spark: SparkSession, args) -> None:
     job = args.job
+    if job.startswith("stream_"):
+        return run_stream(spark, args)
+    numbered = job in NUMBERED_JOBS
     if job == "ingest_flights":
         write_parquet(ingest.ingest_flights(_lines(spark, args.flights, args.tables, "ontime_lines")), args.output)
     elif job == "ingest_coupons":
         write_parquet(ingest.ingest_coupons(_lines(spark, args.coupons, args.tables, "coupon_lines")), args.output)
     elif job == "flight_line_quarantine":
         ingest.write_checked_lines(_lines(spark, args.flights, args.tables, "ontime_lines"), args.output)
+    elif job == "build_flight_history":
+        history.write_flight_history(_lines(spark, args.flights, args.tables, "ontime_lines"), args.output)
+    elif job == "monthly_service_report":
+        lines = _lines(spark, args.flights, args.tables, "ontime_lines")
+        _write_text(history.monthly_service_report(history.flight_history(lines)), args.output, "\t")
+    elif job in ("route_delay_exposure", "booked_connections"):
+        coupon_lines = _lines(spark, args.coupons, args.tables, "coupon_lines", numbered)
+        flights = ingest.ingest_flights(_lines(spark, args.flights, args.tables, "ontime_lines", numbered))
+        if job == "route_delay_exposure":
+            out = demand.route_delay_exposure(ingest.ingest_coupons(coupon_lines), flights)
+        else:
+            out = demand.booked_connections(coupon_lines, itineraries.best_itineraries(flights))
+        _write_text(out, args.output, "\t")
+    elif job == "rebuild_result_tables":
+        flights = ingest.ingest_flights(_lines(spark, args.flights, args.tables, "ontime_lines", numbered))
+        stored = (
+            read_table(spark, args.tables, "itinerary_store")
+            if args.tables
+            else spark.createDataFrame([], results.ITINERARY_SCHEMA)
+        )
+        report = results.rebuild_result_tables(spark, flights, stored, args.tables_root, args.database)
+        _write_text(report, args.output, "\t")
     elif job in LINE_JOBS:
         _write_text(LINE_JOBS[job](_lines(spark, args.flights, args.tables, "ontime_lines")), args.output, "\t")
     elif job in FLIGHT_JOBS:
-        flights = ingest.ingest_flights(_lines(spark, args.flights, args.tables, "ontime_lines"))
+        flights = ingest.ingest_flights(_lines(spark, args.flights, args.tables, "ontime_lines", numbered))
         out = FLIGHT_JOBS[job](flights)
         if job in PUBLISHED and args.tables_root:
             name = PUBLISHED[job]
-            out = publish_table(spark, out, name, results.table_location(args.tables_root, name), sort_by=["rank"])
+            listed = f"{args.database}.{name}" if args.database else None
+            out = publish_table(spark, out, listed, results.table_location(args.tables_root, name), sort_by=["rank"])
         if job == "best_itineraries" and args.tables_root:
             out = out.persist()
             stored = read_table(spark, args.tables, "itinerary_store") if args.tables else out.limit(0).select(
@@ -112,7 +186,7 @@ def run(spark: SparkSession, args) -> None:
             results.upsert_itineraries(spark, args.tables_root, stored, out)
         _write_text(out, args.output, "," if job in PUBLISHED else "\t")
     elif job in COUPON_JOBS:
-        coupons = ingest.ingest_coupons(_lines(spark, args.coupons, args.tables, "coupon_lines"))
+        coupons = ingest.ingest_coupons(_lines(spark, args.coupons, args.tables, "coupon_lines", numbered))
         _write_text(COUPON_JOBS[job](coupons), args.output, "\t")
     else:
         raise SystemExit(f"unknown job {job}")
@@ -125,6 +199,9 @@ def main(argv=None) -> None:
     parser.add_argument("--coupons", help="comma-separated paths or globs of coupon files")
     parser.add_argument("--tables", help="folder of line tables (ontime_lines, coupon_lines, itinerary_store)")
     parser.add_argument("--tables-root", help="folder of the published result tables")
+    parser.add_argument("--database", help="catalog database that lists the published ranking tables")
+    parser.add_argument("--landing", help="folder where the files of a stream job land")
+    parser.add_argument("--format", default="text", choices=["text", "lines"], help="format of the landing files")
     parser.add_argument("--output", required=True)
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"skyledger-{args.job}").getOrCreate()

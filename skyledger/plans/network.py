@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.graph import hop_distances, pagerank, transitive_closure
 from skyledger.operators.ranking import top_k
+from skyledger.sources.sinks import materialize
 
 
 def route_edges(flights: DataFrame) -> DataFrame:
-    """Weighted directed edges: flight lines per (origin, dest)."""
-    return flights.groupBy(F.col("origin").alias("src"), F.col("dest").alias("dst")).agg(
-        F.count(F.lit(1)).alias("w")
-    )
+    """Weighted directed edges: flight lines per (origin, dest).  Written once,
+    so that the graph steps never go back to the lines."""
+    edges = flights.groupBy(F.col("origin").alias("src"), F.col("dest").alias("dst")).agg(F.count(F.lit(1)).alias("w"))
+    return materialize(edges, "route-edges")
 
 
 def reachable_airports(flights: DataFrame) -> DataFrame:
@@ -29,15 +30,15 @@ def reachable_airports(flights: DataFrame) -> DataFrame:
     )
 
 
-def busiest_origin(flights: DataFrame) -> DataFrame:
+def busiest_origin(edges: DataFrame) -> DataFrame:
     """The origin with the most flight lines, ties to the larger code."""
-    counts = flights.groupBy(F.col("origin").alias("node")).agg(F.count(F.lit(1)).alias("n"))
+    counts = edges.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("n"))
     return top_k(counts, [F.col("n").desc(), F.col("node").desc()], 1).select("node")
 
 
 def min_legs_from_hub(flights: DataFrame) -> DataFrame:
     edges = route_edges(flights)
-    return hop_distances(edges, busiest_origin(flights)).select(F.col("node").alias("airport"), "legs")
+    return hop_distances(edges, busiest_origin(edges)).select(F.col("node").alias("airport"), "legs")
 
 
 def airport_pagerank(flights: DataFrame, damping: float = 0.85) -> DataFrame:

@@ -36,6 +36,20 @@ def rank_means(means: DataFrame, group, item: str, k: int = 10) -> DataFrame:
     return ranked.select(*group, "rank", item, "avg_delay")
 
 
+def delay_sums(flights: DataFrame, policy: str = "strict") -> DataFrame:
+    """Sum and number of the policy's totals per origin, dest and carrier:
+    all that the rankings by origin and by route need of the flight lines."""
+    total = POLICIES[policy]
+    t = with_policy_totals(flights).where(F.col(total).isNotNull())
+    return t.groupBy("origin", "dest", "carrier").agg(F.sum(total).alias("delay_sum"), F.count(F.lit(1)).alias("flights"))
+
+
+def rank_sums(sums: DataFrame, group, item: str, k: int = 10, flights: str = "flights") -> DataFrame:
+    """The ranking by mean delay from ``delay_sum`` and the count ``flights``."""
+    mean = (F.sum("delay_sum") / F.sum(flights)).alias("avg_delay")
+    return rank_means(sums.groupBy(*group, item).agg(mean), group, item, k)
+
+
 def _totals(flights: DataFrame, policy: str) -> tuple[DataFrame, str]:
     return with_policy_totals(flights), POLICIES[policy]
 

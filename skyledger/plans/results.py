@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from skyledger.plans import itineraries, rankings
 from skyledger.sources.sinks import (
     create_table_if_missing,
+    materialize,
     publish_table,
     read_result_table,
     table_exists,
@@ -43,13 +44,21 @@ def route_origin():
     return F.substring_index(F.col("route"), " ", 1)
 
 
+#: The group and the ranked item of each published ranking.
 RANKING_TABLES = {
-    "carriers_by_origin": rankings.best_carriers_by_origin,
-    "destinations_by_origin": rankings.best_destinations_by_origin,
-    "carriers_by_route": rankings.best_carriers_by_route,
+    "carriers_by_origin": (["origin"], "carrier"),
+    "destinations_by_origin": (["origin"], "dest"),
+    "carriers_by_route": (["origin", "dest"], "carrier"),
 }
 
 
+def ranking_schema(name: str) -> T.StructType:
+    group, item = RANKING_TABLES[name]
+    fields = [T.StructField(c, T.StringType()) for c in group]
+    fields += [T.StructField("rank", T.LongType()), T.StructField(item, T.StringType())]
+    return T.StructType([*fields, T.StructField("avg_delay", T.DoubleType())])
+
+
 def table_location(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
@@ -74,25 +83,28 @@ def read_itinerary_table(spark: SparkSession, root: str) -> DataFrame:
     return read_result_table(spark, table_location(root, ITINERARY_TABLE), ITINERARY_SCHEMA)
 
 
-def rebuild_result_tables(spark: SparkSession, flights: DataFrame, stored: DataFrame, root: str) -> DataFrame:
+def rebuild_result_tables(
+    spark: SparkSession, flights: DataFrame, stored: DataFrame, root: str, database: str | None = None
+) -> DataFrame:
     """Republish the ranking tables and upsert the itinerary table under
-    ``root``; report rows per table and origin partition."""
+    ``root``; report rows per table and origin partition.  With ``database``
+    the ranking tables are also dropped from and registered in that database of
+    the catalog; without, only files under ``root`` change."""
     reports = []
-    for name, job in RANKING_TABLES.items():
-        ranking = job(flights)
-        table = publish_table(spark, ranking, name, table_location(root, name), sort_by=["rank"])
+    sums = materialize(rankings.delay_sums(flights), "delay-sums")
+    for name, (group, item) in RANKING_TABLES.items():
+        ranking = rankings.rank_sums(sums, group, item)
+        listed = f"{database}.{name}" if database else None
+        table = publish_table(spark, ranking, listed, table_location(root, name), sort_by=["rank"])
         reports.append(_rows_per_origin(table, name, F.col("origin")))
     itin = upsert_itineraries(spark, root, stored, itineraries.best_itineraries(flights))
     reports.append(_rows_per_origin(itin, ITINERARY_TABLE, route_origin()))
     return reduce(DataFrame.unionByName, reports)
 
 
-def published_tables(spark: SparkSession, root: str, flights: DataFrame) -> dict[str, DataFrame]:
+def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The four tables under ``root`` read back with their declared schemas."""
-    out = {}
-    for name, job in RANKING_TABLES.items():
-        schema = job(flights).schema
-        out[name] = read_result_table(spark, table_location(root, name), schema)
+    out = {name: read_result_table(spark, table_location(root, name), ranking_schema(name)) for name in RANKING_TABLES}
     out[ITINERARY_TABLE] = read_itinerary_table(spark, root)
     return out
 

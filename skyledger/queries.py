@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans import (
     delays,
+    demand,
+    history,
     ingest,
     itineraries,
     lookups,
@@ -61,6 +63,24 @@ def flight_line_quarantine(spark, folder, root=None):
     return spark.read.parquet(f"{root}/quarantine")
 
 
+def build_flight_history(spark, folder, root=None):
+    """Write the flight history and its quarantine table below ``root``, by
+    default a new scratch folder, and return the history."""
+    return history.write_flight_history(flight_lines(spark, folder), root or new_work_dir(spark, "history"))
+
+
+def monthly_service_report(spark, folder):
+    return history.monthly_service_report(history.flight_history(flight_lines(spark, folder)))
+
+
+def route_delay_exposure(spark, folder):
+    return demand.route_delay_exposure(coupons(spark, folder), flights(spark, folder))
+
+
+def booked_connections(spark, folder):
+    return demand.booked_connections(coupon_lines(spark, folder), best_itineraries(spark, folder))
+
+
 def file_ingest_summary(spark, folder):
     return ingest.file_ingest_summary(flight_lines(spark, folder))
 
@@ -256,20 +276,21 @@ def upsert_itineraries(spark, folder):
     )
 
 
-def _rebuilt(spark, folder):
-    root = _work(spark, "tables")
-    f = flights(spark, folder)
-    report = results.rebuild_result_tables(spark, f, read_table(spark, folder, "itinerary_store"), root)
-    return root, f, report
-
-
-def rebuild_result_tables(spark, folder):
-    return _rebuilt(spark, folder)[2]
+def rebuild_result_tables(spark, folder, root=None, database=None):
+    """Republish all result tables below ``root``, by default a new scratch
+    folder; see ``results.rebuild_result_tables`` for ``database``."""
+    root = root or _work(spark, "tables")
+    stored = read_table(spark, folder, "itinerary_store")
+    return results.rebuild_result_tables(spark, flights(spark, folder), stored, root, database)
 
 
-def count_results(spark, folder):
-    root, f, _ = _rebuilt(spark, folder)
-    return results.count_results(results.published_tables(spark, root, f))
+def count_results(spark, folder, root=None):
+    """Rows of each table published below ``root``; without ``root`` the
+    tables are first built in a scratch folder."""
+    if root is None:
+        root = _work(spark, "tables")
+        rebuild_result_tables(spark, folder, root)
+    return results.count_results(results.published_tables(spark, root))
 
 
 def list_itineraries(spark, folder):

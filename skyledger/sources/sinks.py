@@ -42,6 +42,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/skyledger-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write the rows to a new scratch folder and read them from there: they
+    are computed once, and later steps know their size."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_text_lines(df: DataFrame, path: str, columns, sep: str = ",") -> None:
     """Write one text line per row, the given columns joined by ``sep``.
 
@@ -135,14 +143,15 @@ def cluster_for_write(df: DataFrame, partition_column: str, bounded: bool = Fals
 def publish_table(
     spark: SparkSession,
     df: DataFrame,
-    name: str,
+    name: str | None,
     location: str,
     origin: Column | None = None,
     sort_by=None,
     bounded: bool = True,
 ) -> DataFrame:
-    """Drop table ``name`` and publish ``df`` as its full new content,
-    partitioned by origin.  ``bounded``: every origin holds few rows (as in a
+    """Publish ``df`` as the full new content of the table at ``location``,
+    partitioned by origin.  With ``name`` the catalog's table of that name is
+    dropped and created anew; without, the catalog is left alone.  ``bounded``: every origin holds few rows (as in a
     top-k ranking), see ``cluster_for_write``.
 
     Rows are range-clustered by partition and ``sort_by`` (see
@@ -150,19 +159,17 @@ def publish_table(
     reads a partition in rank order.  Overwriting the
     location replaces every file of an earlier version.
     """
-    drop_table(spark, name)
+    if name:
+        drop_table(spark, name)
     out = cluster_for_write(with_partition(df, origin), PARTITION_COLUMN, bounded)
     if sort_by:
         out = out.sortWithinPartitions(PARTITION_COLUMN, *sort_by)
-    (
-        out.write.mode("overwrite")
-        # the whole table, even where the session overwrites single partitions
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(PARTITION_COLUMN)
-        .option("path", location)
-        .format("parquet")
-        .saveAsTable(name)
-    )
+    # the whole table, even where the session overwrites single partitions
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PARTITION_COLUMN)
+    if name:
+        writer.option("path", location).format("parquet").saveAsTable(name)
+    else:
+        writer.parquet(location)
     return read_result_table(spark, location, df.schema)
 
 

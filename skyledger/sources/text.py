@@ -5,6 +5,11 @@ line``.  Files are read in parallel splits; a line's number within its file is
 its position inside its split plus the number of lines in the earlier splits
 of the same file, so no file is ever read by a single task.  ``landed_at`` is
 the file's modification time.
+
+Numbering reads the files once more to count the lines of each split.  The
+counts are written as a small table first, so that Spark knows their size and
+joins them to the lines where those are read: the text itself is not shuffled
+while the counts stay below ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
@@ -12,8 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.sources.sinks import materialize
+
 
-def read_delivered_lines(spark: SparkSession, paths) -> DataFrame:
+def read_delivered_lines(spark: SparkSession, paths, numbered: bool = True) -> DataFrame:
+    """Lines of the files at ``paths``.  Jobs that do not use ``line_no`` pass
+    ``numbered=False``; it is null then, and the files are read once."""
     if isinstance(paths, str):
         paths = [paths]
     raw = (
@@ -28,6 +37,8 @@ def read_delivered_lines(spark: SparkSession, paths) -> DataFrame:
             F.monotonically_increasing_id().alias("row_id"),
         )
     )
+    if not numbered:
+        return raw.select("file_name", F.lit(None).cast("bigint").alias("line_no"), "landed_at", "line")
     # rows of one split are consecutive in the scan, so row ids within a
     # (file, split) run without gaps from the split's first id
     blocks = raw.groupBy("file_path", "block_start").agg(
@@ -39,6 +50,7 @@ def read_delivered_lines(spark: SparkSession, paths) -> DataFrame:
     blocks = blocks.withColumn(
         "lines_before", F.coalesce(F.sum("block_lines").over(earlier), F.lit(0))
     )
+    blocks = materialize(blocks.drop("block_lines"), "line-blocks")
     return raw.join(blocks, ["file_path", "block_start"]).select(
         "file_name",
         (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),

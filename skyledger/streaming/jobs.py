@@ -23,11 +23,13 @@ from skyledger.plans.delays import with_flight_date, with_policy_totals
 from skyledger.plans.ingest import FLIGHT_COLUMNS, FLIGHT_HEADERS, ingest_coupons, split_checked_lines
 from skyledger.plans import itineraries, results
 from skyledger.plans.rankings import rank_means
-from skyledger.sources.sinks import create_table_if_missing, read_result_table, table_exists, upsert_table
+from skyledger.sources.sinks import create_table_if_missing, table_exists, upsert_table
 from skyledger.streaming.snapshots import (
     ROWS_COLUMN,
     latest_snapshot,
     read_snapshots,
+    read_or_empty,
+    read_written,
     run_to_completion,
     snapshot_writer,
 )
@@ -43,13 +45,15 @@ def stream_flights(
     min_positions: int = FLIGHT_MIN_POSITIONS,
     max_files_per_trigger: int | None = None,
     source_format: str = "lines",
+    keep=(),
 ) -> DataFrame:
     """Flight lines of files as they land, cleaned as batch ingest does:
     lines with fewer than ``min_positions`` positions and header lines are
-    dropped.  ``source_format``: see ``streaming.source``."""
+    dropped.  ``source_format``: see ``streaming.source``; ``keep`` names
+    further columns of the lines to carry."""
     lines = line_stream(spark, input_dir, max_files_per_trigger, source_format)
-    fields = project_fields(lines, FLIGHT_LAYOUT)
-    return drop_headers(drop_short_rows(fields, min_positions), FLIGHT_HEADERS).select(*FLIGHT_COLUMNS)
+    fields = project_fields(lines, FLIGHT_LAYOUT, keep=("file_name", "line_no", *keep))
+    return drop_headers(drop_short_rows(fields, min_positions), FLIGHT_HEADERS).select(*FLIGHT_COLUMNS, *keep)
 
 
 def running_count(stream: DataFrame, keys) -> DataFrame:
@@ -63,12 +67,20 @@ def running_mean(stream: DataFrame, keys, value: str) -> DataFrame:
     return stream.groupBy(*keys).agg(F.sum(value).alias("delay_sum"), F.count(F.lit(1)).alias(ROWS_COLUMN))
 
 
-def _lenient_lines(flights: DataFrame) -> DataFrame:
+def lenient_lines(flights: DataFrame) -> DataFrame:
     return with_policy_totals(flights).where(F.col("lenient_total").isNotNull())
 
 
+def _running(spark: SparkSession, state: DataFrame, output_dir: str, checkpoint_dir: str, rank) -> DataFrame:
+    """Run a running aggregate until all landed files are processed, writing
+    ``rank`` of it after each micro-batch; returns the latest snapshot."""
+    run_to_completion(state, checkpoint_dir, "complete", snapshot_writer(output_dir, rank))
+    columns = rank(spark.createDataFrame([], state.schema)).schema
+    return latest_snapshot(spark, output_dir, columns)
+
+
 def _running_delay_sums(flights: DataFrame, keys) -> DataFrame:
-    return running_mean(_lenient_lines(flights), keys, "lenient_total")
+    return running_mean(lenient_lines(flights), keys, "lenient_total")
 
 
 def stream_delay_ranking(
@@ -80,7 +92,6 @@ def stream_delay_ranking(
     item: str,
     k: int = 10,
     max_files_per_trigger: int | None = None,
-    processing_time: str | None = None,
     source_format: str = "lines",
 ) -> DataFrame:
     """Running ``k`` best ``item`` values per group by mean lenient delay.
@@ -95,10 +106,7 @@ def stream_delay_ranking(
         means = s.select(*group, item, (F.col("delay_sum") / F.col(ROWS_COLUMN)).alias("avg_delay"))
         return rank_means(means, group, item, k)
 
-    run_to_completion(
-        state, checkpoint_dir, "complete", snapshot_writer(output_dir, rank), processing_time=processing_time
-    )
-    return latest_snapshot(spark, output_dir)
+    return _running(spark, state, output_dir, checkpoint_dir, rank)
 
 
 def stream_best_carriers_by_origin(spark, input_dir, output_dir, checkpoint_dir, **kw) -> DataFrame:
@@ -125,32 +133,31 @@ def stream_best_carriers(spark, input_dir, output_dir, checkpoint_dir, **kw) ->
     )
 
 
-def stream_snapshot_history(spark, input_dir, output_dir, checkpoint_dir) -> DataFrame:
+def stream_snapshot_history(spark, input_dir, output_dir, checkpoint_dir, source_format: str = "lines") -> DataFrame:
     """The per-origin carrier ranking processed one file per micro-batch;
     returns every snapshot written, numbered by its batch."""
-    stream_delay_ranking(
-        spark, input_dir, output_dir, checkpoint_dir, ["origin"], "carrier", max_files_per_trigger=1
-    )
-    return read_snapshots(spark, output_dir).select(
-        F.col("batch").alias("snapshot"), "origin", "rank", "carrier", "avg_delay"
-    )
-
-
-def stream_timed_snapshots(spark, input_dir, output_dir, checkpoint_dir, interval: str = "8 seconds") -> DataFrame:
-    """The per-origin carrier ranking on a fixed clock; returns every snapshot."""
-    stream_delay_ranking(
-        spark, input_dir, output_dir, checkpoint_dir, ["origin"], "carrier", processing_time=interval
+    latest = stream_delay_ranking(
+        spark,
+        input_dir,
+        output_dir,
+        checkpoint_dir,
+        ["origin"],
+        "carrier",
+        max_files_per_trigger=1,
+        source_format=source_format,
     )
-    return read_snapshots(spark, output_dir).select(
+    return read_snapshots(spark, output_dir, latest.schema).select(
         F.col("batch").alias("snapshot"), "origin", "rank", "carrier", "avg_delay"
     )
 
 
-def stream_monthly_carrier_delay(spark, input_dir, output_dir, checkpoint_dir, max_files_per_trigger=None) -> DataFrame:
+def stream_monthly_carrier_delay(
+    spark, input_dir, output_dir, checkpoint_dir, max_files_per_trigger=None, source_format: str = "lines"
+) -> DataFrame:
     """Running mean lenient delay per flight month and carrier; a line counts
     in its own flight month whenever its file lands."""
-    flights = stream_flights(spark, input_dir, max_files_per_trigger=max_files_per_trigger)
-    t = with_flight_date(_lenient_lines(flights)).where(F.col("date").isNotNull())
+    flights = stream_flights(spark, input_dir, max_files_per_trigger=max_files_per_trigger, source_format=source_format)
+    t = with_flight_date(lenient_lines(flights)).where(F.col("date").isNotNull())
     state = running_mean(t.withColumn("month", F.trunc("date", "month")), ["month", "carrier"], "lenient_total")
 
     def rank(s: DataFrame) -> DataFrame:
@@ -161,15 +168,7 @@ def stream_monthly_carrier_delay(spark, input_dir, output_dir, checkpoint_dir, m
             (F.col("delay_sum") / F.col(ROWS_COLUMN)).alias("avg_delay"),
         )
 
-    run_to_completion(state, checkpoint_dir, "complete", snapshot_writer(output_dir, rank))
-    return latest_snapshot(spark, output_dir)
-
-
-def _running_counts(
-    spark, state: DataFrame, output_dir: str, checkpoint_dir: str, rank
-) -> DataFrame:
-    run_to_completion(state, checkpoint_dir, "complete", snapshot_writer(output_dir, rank))
-    return latest_snapshot(spark, output_dir)
+    return _running(spark, state, output_dir, checkpoint_dir, rank)
 
 
 def stream_carrier_counts(
@@ -190,16 +189,21 @@ def stream_carrier_counts(
         counts = s.select("carrier", F.col(ROWS_COLUMN).alias("frequency"))
         return ordinal_rank(counts, "frequency", "carrier").select("rank", "carrier", "frequency")
 
-    return _running_counts(spark, state, output_dir, checkpoint_dir, rank)
+    return _running(spark, state, output_dir, checkpoint_dir, rank)
 
 
-def stream_route_flight_counts(spark, input_dir, output_dir, checkpoint_dir, max_files_per_trigger=None) -> DataFrame:
-    state = running_count(stream_flights(spark, input_dir, max_files_per_trigger=max_files_per_trigger), ["origin", "dest"])
+def stream_route_flight_counts(
+    spark, input_dir, output_dir, checkpoint_dir, max_files_per_trigger=None, source_format: str = "lines"
+) -> DataFrame:
+    flights = stream_flights(
+        spark, input_dir, max_files_per_trigger=max_files_per_trigger, source_format=source_format
+    )
+    state = running_count(flights, ["origin", "dest"])
 
     def rank(s: DataFrame) -> DataFrame:
         return s.select("origin", "dest", F.col(ROWS_COLUMN).alias("flights"))
 
-    return _running_counts(spark, state, output_dir, checkpoint_dir, rank)
+    return _running(spark, state, output_dir, checkpoint_dir, rank)
 
 
 def _busiest(s: DataFrame, k: int) -> DataFrame:
@@ -215,7 +219,7 @@ def stream_airport_popularity(
     """Running departures-plus-arrivals popularity from coupon files."""
     coupons = ingest_coupons(line_stream(spark, input_dir, max_files_per_trigger, source_format))
     state = running_count(stack_endpoints(coupons), ["airport"])
-    return _running_counts(spark, state, output_dir, checkpoint_dir, lambda s: _busiest(s, k))
+    return _running(spark, state, output_dir, checkpoint_dir, lambda s: _busiest(s, k))
 
 
 def stream_top_airports(
@@ -224,7 +228,7 @@ def stream_top_airports(
     """Running top airports by departing coupons."""
     coupons = ingest_coupons(line_stream(spark, input_dir, max_files_per_trigger, source_format))
     state = running_count(coupons.withColumnRenamed("origin", "airport"), ["airport"])
-    return _running_counts(spark, state, output_dir, checkpoint_dir, lambda s: _busiest(s, k))
+    return _running(spark, state, output_dir, checkpoint_dir, lambda s: _busiest(s, k))
 
 
 def flights_table_path(output_dir: str) -> str:
@@ -235,16 +239,20 @@ def quarantine_table_path(output_dir: str) -> str:
     return f"{output_dir.rstrip('/')}/quarantine"
 
 
-def stream_ingest_flights(spark, input_dir, output_dir, checkpoint_dir, max_files_per_trigger=None) -> DataFrame:
+def stream_ingest_flights(
+    spark, input_dir, output_dir, checkpoint_dir, max_files_per_trigger=None, source_format: str = "lines"
+) -> DataFrame:
     """Append every kept line of each landed file to the flights table once.
     The file sink commits each batch in its log, so a replayed batch is not
     appended twice and readers see only committed files."""
-    flights = stream_flights(spark, input_dir, max_files_per_trigger=max_files_per_trigger)
+    flights = stream_flights(spark, input_dir, max_files_per_trigger=max_files_per_trigger, source_format=source_format)
     run_to_completion(flights, checkpoint_dir, "append", sink_path=flights_table_path(output_dir))
-    return spark.read.parquet(flights_table_path(output_dir)).select(*FLIGHT_COLUMNS)
+    return read_or_empty(spark, flights_table_path(output_dir), flights.schema)
 
 
-def stream_flight_quarantine(spark, input_dir, output_dir, checkpoint_dir, max_files_per_trigger=None) -> DataFrame:
+def stream_flight_quarantine(
+    spark, input_dir, output_dir, checkpoint_dir, max_files_per_trigger=None, source_format: str = "lines"
+) -> DataFrame:
     """Validate lines as files land: accepted lines go to the flights table,
     rejected lines with their reason to the quarantine table.  Each batch
     writes its own partition of both tables, so a replayed batch overwrites
@@ -259,8 +267,10 @@ def stream_flight_quarantine(spark, input_dir, output_dir, checkpoint_dir, max_f
         finally:
             batch.unpersist()
 
-    run_to_completion(line_stream(spark, input_dir, max_files_per_trigger), checkpoint_dir, "append", foreach_batch=write)
-    return spark.read.parquet(quarantine_table_path(output_dir)).select("file_name", "line_no", "reason", "line")
+    lines = line_stream(spark, input_dir, max_files_per_trigger, source_format)
+    run_to_completion(lines, checkpoint_dir, "append", foreach_batch=write)
+    columns = "file_name string, line_no bigint, reason string, line string"
+    return read_written(spark, quarantine_table_path(output_dir), columns, "batch").drop("batch")
 
 
 LEG_SCHEMA = T.StructType(
@@ -274,10 +284,11 @@ LEG_SCHEMA = T.StructType(
     ]
 )
 LEG_PARTITION = "date_part"
+LEG_TABLE_SCHEMA = T.StructType([*LEG_SCHEMA.fields, T.StructField(LEG_PARTITION, T.StringType())])
 
 
 def stream_best_itineraries(
-    spark, input_dir, output_dir, checkpoint_dir, stored: DataFrame, max_files_per_trigger=None
+    spark, input_dir, output_dir, checkpoint_dir, stored: DataFrame, max_files_per_trigger=None, source_format: str = "lines"
 ) -> DataFrame:
     """Keep the itinerary table current as on-time files land.
 
@@ -292,8 +303,11 @@ def stream_best_itineraries(
     itin_root = output_dir.rstrip("/")
     itin_location = results.table_location(itin_root, results.ITINERARY_TABLE)
     legs_location = f"{itin_root}/legs"
+    flights = stream_flights(
+        spark, input_dir, max_files_per_trigger=max_files_per_trigger, source_format=source_format
+    )
     best_legs = (
-        itineraries.legs(stream_flights(spark, input_dir, max_files_per_trigger=max_files_per_trigger))
+        itineraries.legs(flights)
         .groupBy("date", "origin", "dest", "leg")
         .agg(F.min(F.struct("delay", "carrier")).alias("best"))
     )
@@ -319,7 +333,12 @@ def stream_best_itineraries(
                 )
                 .distinct()
             )
-            all_legs = read_result_table(spark, legs_location, LEG_SCHEMA, LEG_PARTITION)
+            # the months of the touched trips, and of their second legs
+            days = F.array("trip_date", F.date_add("trip_date", itineraries.GAP_DAYS))
+            month = F.date_format(F.explode(days), "yyyy-MM").alias("month")
+            months = [r.month for r in touched.select("trip_date").distinct().select(month).distinct().collect()]
+            all_legs = spark.read.schema(LEG_TABLE_SCHEMA).parquet(legs_location).where(F.col(LEG_PARTITION).isin(months))
+            all_legs = all_legs.select(*LEG_SCHEMA.fieldNames())
             leg_trip = F.when(F.col("leg") == "first", F.col("date")).otherwise(
                 F.date_sub("date", itineraries.GAP_DAYS)
             )

@@ -14,6 +14,8 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 ROWS_COLUMN = "rows_in_state"
 
@@ -26,13 +28,25 @@ def progress_path(output_dir: str) -> str:
     return f"{output_dir.rstrip('/')}/progress"
 
 
-def _previous_rows(spark: SparkSession, output_dir: str, batch_id: int):
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, without rows if nothing was written yet."""
     try:
-        progress = spark.read.parquet(progress_path(output_dir))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_written(spark: SparkSession, path: str, schema, number: str) -> DataFrame:
+    """Rows written so far below ``path`` in one folder ``<number>=<n>`` for
+    each batch, with ``number`` as a column."""
+    fields = spark.createDataFrame([], schema).schema.fields
+    return read_or_empty(spark, path, T.StructType([*fields, T.StructField(number, T.LongType())]))
+
+
+def _previous_rows(spark: SparkSession, output_dir: str, batch_id: int):
+    progress = read_written(spark, progress_path(output_dir), f"{ROWS_COLUMN} bigint", "batch")
     earlier = progress.where(F.col("batch") < batch_id)
     return earlier.orderBy(F.col("batch").desc()).select(ROWS_COLUMN).limit(1).collect()
 
@@ -113,13 +127,14 @@ def run_to_completion(
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
-def read_snapshots(spark: SparkSession, output_dir: str) -> DataFrame:
+def read_snapshots(spark: SparkSession, output_dir: str, schema) -> DataFrame:
     """Every snapshot written so far, with its batch number as ``batch``."""
-    return spark.read.parquet(snapshot_path(output_dir)).withColumn("batch", F.col("batch").cast("bigint"))
+    return read_written(spark, snapshot_path(output_dir), schema, "batch")
 
 
-def latest_snapshot(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The most recent snapshot: the running result after the last batch."""
-    snaps = read_snapshots(spark, output_dir)
+def latest_snapshot(spark: SparkSession, output_dir: str, schema) -> DataFrame:
+    """The most recent snapshot: the running result after the last batch;
+    empty before the first."""
+    snaps = read_snapshots(spark, output_dir, schema)
     last = snaps.agg(F.max("batch")).scalar()
     return snaps.where(F.col("batch") == last).drop("batch")

@@ -9,7 +9,8 @@ from tests.fixtures import golden_coupon_texts, golden_flight_texts, lines_df
 
 class Args:
     def __init__(self, **kw):
-        self.flights = self.coupons = self.tables = self.tables_root = None
+        self.flights = self.coupons = self.tables = self.tables_root = self.database = self.landing = None
+        self.format = "text"
         self.__dict__.update(kw)
 
 

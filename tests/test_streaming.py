@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from skyledger.plans import ingest, rankings
-from skyledger.streaming import jobs
+from skyledger.streaming import answers, jobs
 from skyledger.sources.tables import LINE_SCHEMA
 from tests.fixtures import GOLDEN_FLIGHTS, flight_line, golden_flight_texts, HEADER
 from tests.compare import assert_same_rows
@@ -121,3 +121,53 @@ def test_running_ranking_from_delivered_text_files(spark, workdir):
     assert_same_rows(got.toPandas(), batch.toPandas(), label="text landing")
     counts = jobs.stream_carrier_counts(spark, landing, f"{workdir}/o2", f"{workdir}/c2", source_format="text")
     assert sorted((r.carrier, r.frequency) for r in counts.collect()) == [("AA", 3), ("DL", 2), ("UA", 3), ("WN", 3)]
+
+
+def test_streams_start_before_any_file_lands(spark, workdir):
+    landing = f"{workdir}/in"
+    os.makedirs(landing)
+    ranking = jobs.stream_best_carriers_by_origin(spark, landing, f"{workdir}/o1", f"{workdir}/c1")
+    assert ranking.columns == ["origin", "rank", "carrier", "avg_delay"] and ranking.isEmpty()
+    assert jobs.stream_ingest_flights(spark, landing, f"{workdir}/o2", f"{workdir}/c2").isEmpty()
+    assert jobs.stream_flight_quarantine(spark, landing, f"{workdir}/o3", f"{workdir}/c3").isEmpty()
+
+
+def test_requests_get_the_rankings_of_their_time(spark, workdir):
+    """Delivered text files landing an hour apart; requests made up for the test."""
+    landing = f"{workdir}/csv"
+    os.makedirs(landing)
+    hour = datetime.datetime(2025, 1, 1, 8)
+
+    def deliver(name, at, delays):
+        texts = [HEADER] + [flight_line("2025-01-01", c, "AAA", "BBB", "0900", [str(d), "0", "0", "0", "0"]) for c, d in delays]
+        with open(f"{landing}/{name}", "w") as fh:
+            fh.write("\n".join(texts) + "\n")
+        seconds = (at - datetime.datetime(1970, 1, 1)).total_seconds()
+        os.utime(f"{landing}/{name}", (seconds, seconds))
+
+    asked = lambda id, minutes, kind, dest=None, origin="AAA": (id, hour + datetime.timedelta(minutes=minutes), kind, origin, dest)
+    log = spark.createDataFrame(
+        [
+            asked(1, -1, "carriers"),  # before any file
+            asked(2, 0, "carriers"),  # as the first file lands
+            asked(3, 59, "route_carriers", "BBB"),
+            asked(3, 59, "route_carriers", "BBB"),  # a retry
+            asked(4, 59, "route_carriers", "CCC"),
+            asked(5, 60, "carriers"),
+            asked(6, 90, "destinations"),
+            asked(7, 90, "carriers", origin="aaa"),
+            asked(8, 150, "carriers"),
+            asked(9, 90, "itinerary", "BBB"),
+        ],
+        "request_id long, asked_at timestamp, kind string, origin string, dest string",
+    )
+    job = lambda: answers.stream_request_answers(spark, landing, f"{workdir}/out", f"{workdir}/ck", log, source_format="text")
+    deliver("a.csv", hour, [("DL", 10), ("UA", 20)])
+    deliver("b.csv", hour + datetime.timedelta(hours=1), [("DL", 50)])
+    got = lambda df: sorted((r.request_id, r["rank"], r.item, r.avg_delay) for r in df.collect())
+    early = [(2, 1, "DL", 10.0), (2, 2, "UA", 20.0), (3, 1, "DL", 10.0), (3, 2, "UA", 20.0)]
+    early += [(5, 1, "UA", 20.0), (5, 2, "DL", 30.0), (6, 1, "BBB", 26.67)]
+    assert got(job()) == early + [(8, 1, "UA", 20.0), (8, 2, "DL", 30.0)]
+    # a file landing later changes only what was asked after it
+    deliver("c.csv", hour + datetime.timedelta(hours=2), [("WN", 0)])
+    assert got(job()) == early + [(8, 1, "WN", 0.0), (8, 2, "UA", 20.0), (8, 3, "DL", 30.0)]

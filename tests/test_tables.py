@@ -51,7 +51,7 @@ def test_rebuild_reports_rows_per_table_and_origin(spark, workdir):
     assert got[("carriers_by_origin", "AAA")] == 3
     assert got[("carriers_by_route", "BBB")] == 3
     assert got[("itineraries", "AAA")] == 2
-    counts = results.count_results(results.published_tables(spark, workdir, flights))
+    counts = results.count_results(results.published_tables(spark, workdir))
     assert {r.table_name: r.rows for r in counts.collect()} == {
         "carriers_by_origin": 6, "destinations_by_origin": 4, "carriers_by_route": 7, "itineraries": 2
     }

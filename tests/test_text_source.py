@@ -21,3 +21,11 @@ def test_line_numbers_across_splits(spark, workdir):
     assert len(got) == sum(len(v) for v in files.values())
     for r in got:
         assert files[r.file_name][r.line_no - 1] == r.line
+
+
+def test_numbering_lines_does_not_shuffle_their_text(spark, workdir):
+    with open(os.path.join(workdir, "ontime.csv"), "w") as fh:  # larger than a broadcast may be
+        fh.write(("1" * 999 + "\n") * 12_000)
+    plan = read_delivered_lines(spark, workdir)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert read_delivered_lines(spark, workdir, numbered=False).where("line_no is not null").isEmpty()
