@@ -334,8 +334,8 @@ def stream_best_itineraries(
                 .distinct()
             )
             # the months of the touched trips, and of their second legs
-            days = F.array("trip_date", F.date_add("trip_date", itineraries.GAP_DAYS))
-            month = F.date_format(F.explode(days), "yyyy-MM").alias("month")
+            days = ["trip_date", F.date_add("trip_date", itineraries.GAP_DAYS)]
+            month = F.explode(F.array(*[F.date_format(d, "yyyy-MM") for d in days])).alias("month")
             months = [r.month for r in touched.select("trip_date").distinct().select(month).distinct().collect()]
             all_legs = spark.read.schema(LEG_TABLE_SCHEMA).parquet(legs_location).where(F.col(LEG_PARTITION).isin(months))
             all_legs = all_legs.select(*LEG_SCHEMA.fieldNames())
