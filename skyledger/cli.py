@@ -157,6 +157,8 @@ def run(spark: SparkSession, args) -> None:
             out = demand.booked_connections(coupon_lines, itineraries.best_itineraries(flights))
         _write_text(out, args.output, "\t")
     elif job == "rebuild_result_tables":
+        if not args.tables_root:
+            raise SystemExit("give --tables-root, the folder of the published tables")
         flights = ingest.ingest_flights(_lines(spark, args.flights, args.tables, "ontime_lines", numbered))
         stored = (
             read_table(spark, args.tables, "itinerary_store")

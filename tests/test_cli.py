@@ -46,3 +46,20 @@ def test_ingest_job_writes_parquet(spark, workdir):
     table = spark.read.parquet(out)
     assert table.count() == 11
     assert sorted(r.line_no for r in table.collect()) == list(range(2, 13))
+
+
+def test_rebuild_and_streams_from_files(spark, workdir):
+    os.makedirs(f"{workdir}/in")
+    _write(f"{workdir}/in/ontime_2008_02.csv", golden_flight_texts())
+    run = lambda job, **kw: cli.run(spark, Args(job=job, output=f"{workdir}/{job}", **kw))
+    tables = {r.name for r in spark.catalog.listTables()}
+    run("rebuild_result_tables", flights=f"{workdir}/in", tables_root=f"{workdir}/tables")
+    report = {r.value for r in spark.read.text(f"{workdir}/rebuild_result_tables").collect()}
+    assert {"carriers_by_origin\tAAA\t3", "itineraries\tAAA\t2"} <= report
+    assert {r.name for r in spark.catalog.listTables()} == tables  # no database named: none touched
+    run("build_flight_history", flights=f"{workdir}/in")
+    # the made-up lines follow the positions after every comma, and hold one quoted comma
+    assert spark.read.parquet(f"{workdir}/build_flight_history/quarantine").count() > 0
+    run("stream_carrier_counts", landing=f"{workdir}/in")
+    counts = spark.read.parquet(f"{workdir}/stream_carrier_counts/snapshots")
+    assert sorted((r.carrier, r.frequency) for r in counts.collect()) == [("AA", 4), ("DL", 2), ("UA", 3), ("WN", 3)]
