@@ -2,8 +2,8 @@
 
 Byte-level tokenizers cut a text into pieces by a pattern before they merge
 bytes.  The pattern reads forward only and always starts a piece at a single
-blank before a visible character, so a text may be cut there and its words
-encoded one by one: a word met before costs one look-up.
+blank or line feed before a visible character, so a text may be cut there and
+its words encoded one by one: a word met before costs one look-up.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 #: Words that a worker remembers; when they are more, it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 690_000
 
-# a blank before a character that no Unicode version takes for white space
+# characters that no Unicode version takes for white space, and blanks before them
+_VISIBLE = re.compile(r"[!-~\w]")
 _CUT = re.compile(r" (?=[!-~\w])")
 
 
@@ -44,14 +45,22 @@ def _byte_letters() -> dict[int, str]:
 _BYTES = _byte_letters()
 
 
+class _OddBlank(Exception):
+    """A blank without a visible character after it."""
+
+
 class _Remembered(dict):
-    def __init__(self, make: Callable[[str], Any]) -> None:
+    def __init__(self, make: Callable[[str], bytes]) -> None:
         self.make = make
 
-    def __missing__(self, word: str) -> Any:
+    def __missing__(self, word: str) -> bytes:
+        head, _, last = word.rpartition("\n")
+        if head and _VISIBLE.match(last) and _VISIBLE.match(head):
+            return self[head] + self[" " + last]  # few such pairs come again
+        found = self.make(word)
         if len(self) >= REMEMBERED:
             self.clear()
-        found = self[word] = self.make(word)
+        self[word] = found
         return found
 
 
@@ -75,14 +84,12 @@ class Encoder:
             and cut.get("type") == "ByteLevel"
             and cut.get("use_regex", True)
             and not cut.get("add_prefix_space", True)
-            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)
-            # a special string must stay within a word and never look like one
-            and not any(re.search(r"\s", t["content"]) or t["content"].rstrip(".,;:!?").isalpha() for t in added)
         )
-        self.longest_special = max((len(t["content"]) for t in added), default=0)
-        self._lengths = _Remembered(lambda word: len(self._word(word)))
-        self._ids = _Remembered(lambda word: self.bytes_of(self._word(word)))
-        self._marks: dict[str, list[int]] = {}
+        self.special = [t["content"] for t in added]
+        self.longest_special = max(map(len, self.special), default=0)
+        self._ids = _Remembered(self._word)
+        self._mark = lru_cache(maxsize=10_000)(self._whole)
+        self._packed = [self.bytes_of([k]) for k in range(self.tokenizer.get_vocab_size())]
 
     def encode(self, text: str) -> Any:
         return self.tokenizer.encode(text, add_special_tokens=False)
@@ -90,40 +97,42 @@ class Encoder:
     def bytes_of(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _word(self, word: str, before: str = " ") -> list[int]:
-        """Ids of a word with the blank before it.  A run of letters is always
-        a piece of its own, and so are marks after it and a single line feed
-        between two words; such pieces go straight to the merging of bytes."""
-        first, feed, second = word.partition("\n")
-        if first and second[:1].isalpha():
-            return self._word(first, before) + self._mark(feed) + self._word(second, "")
-        letters = word.rstrip(".,;:!?")
-        if not letters.isalpha() or max(letters) > "\xff":
-            return self.encode(before + word).ids
-        spelled = "".join(map(_BYTES.__getitem__, (before + letters).encode()))
-        ids = [t.id for t in self.tokenizer.model.tokenize(spelled)]
-        return ids + self._mark(word[len(letters) :]) if len(letters) < len(word) else ids
-
-    def _mark(self, text: str) -> list[int]:
-        if text not in self._marks:
-            if len(self._marks) > 10_000:
-                self._marks.clear()
-            self._marks[text] = self.encode(text).ids
-        return self._marks[text]
-
-    def length(self, text: str) -> int:
-        """The number of tokens."""
-        if not self.by_pieces:
-            return len(self.encode(text))
-        first, *words = _CUT.split(text)
-        return len(self.encode(first)) + sum(map(self._lengths.__getitem__, words))
+    def _word(self, word: str) -> bytes:
+        """Ids of a word with the blank before it; of one that is given with a
+        blank, ids with a line feed before it instead.  A run of letters is
+        always a piece of its own, and so are marks after it and a line feed
+        before it: such letters go straight to the merging of bytes."""
+        fed = word[:1] == " "
+        if not _VISIBLE.match(word, fed):
+            raise _OddBlank
+        before, whole = ("\n", word[1:]) if fed else (" ", word)
+        letters = whole.rstrip(".,;:!?")
+        if not letters.isalpha() or not letters.isascii() and max(letters) > "\xff":
+            return self._whole(before + whole)
+        if len(letters) < len(whole):
+            return self._ids[word[: fed + len(letters)]] + self._mark(whole[len(letters) :])
+        spelled = letters if letters.isascii() else "".join(map(_BYTES.__getitem__, letters.encode()))
+        ids = self.tokenizer.model.tokenize(spelled if fed else _BYTES[0x20] + spelled)
+        ids = b"".join([self._packed[t.id] for t in ids])
+        return self._mark(before) + ids if fed else ids
+
+    def _whole(self, text: str) -> bytes:
+        return self.bytes_of(self.encode(text).ids)
 
     def ids(self, text: str) -> bytes:
         """The token ids as little-endian unsigned 32-bit integers."""
-        if not self.by_pieces:
-            return self.bytes_of(self.encode(text).ids)
-        first, *words = _CUT.split(text)
-        return self.bytes_of(self.encode(first).ids) + b"".join(map(self._ids.__getitem__, words))
+        if not self.by_pieces or any(s in text for s in self.special):
+            return self._whole(text)
+        first, *words = text.split(" ")
+        try:
+            return self._whole(first) + b"".join(map(self._ids.__getitem__, words))
+        except _OddBlank:
+            first, *words = _CUT.split(text)
+            return self._whole(first) + b"".join(map(self._ids.__getitem__, words))
+
+    def length(self, text: str) -> int:
+        """The number of tokens."""
+        return len(self.ids(text)) // 4
 
 
 @lru_cache(maxsize=1)

@@ -19,7 +19,7 @@ SPECIAL = "<|endoftext|>"
 def texts():
     """Made-up texts with runs of blanks, odd blanks, special strings and long words."""
     rng = random.Random(4)
-    bits = [" ", "  ", "   ", "\n", "\n\n ", "\t", "\x1c", "\x85", " ", "​", "　", "the", "don't", "'s", "é", "日本", "12", "#!", SPECIAL, SPECIAL[:6], "river", " a", " b", "\U0001f600", "́"]
+    bits = [" ", "  ", "   ", "\n", "\n\n", "\n\n ", "\t", "\x1c", "\x85", " ", "​", "　", "the", "don't", "'s", "é", "日本", "12", "#!", SPECIAL, SPECIAL[:6], "river", "stone,\nMill", " a", " b", "\U0001f600", "́"]
     made = ["".join(rng.choice(bits) for _ in range(rng.choice([1, 3, 30, 400]))) for _ in range(400)]
     return [None, "", " ", "  ", SPECIAL, "a" * 3000, " " * 900 + "x", ("b" * 700 + " ") * 5, *made]
 
