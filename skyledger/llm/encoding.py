@@ -24,6 +24,7 @@ REMEMBERED = 690_000
 # characters that no Unicode version takes for white space, and blanks before them
 _VISIBLE = re.compile(r"[!-~\w]")
 _CUT = re.compile(r" (?=[!-~\w])")
+_LINE_CUT = re.compile(r"\n(?=[!-~\w])")
 
 
 def definition(spark: SparkSession, path: str) -> str:
@@ -54,9 +55,10 @@ class _Remembered(dict):
         self.make = make
 
     def __missing__(self, word: str) -> bytes:
-        head, _, last = word.rpartition("\n")
-        if head and _VISIBLE.match(last) and _VISIBLE.match(head):
-            return self[head] + self[" " + last]  # few such pairs come again
+        if "\n" in word and _VISIBLE.match(word):
+            first, *lines = _LINE_CUT.split(word)
+            if lines:  # few such groups come again
+                return self[first] + b"".join([self[" " + line] for line in lines])
         found = self.make(word)
         if len(self) >= REMEMBERED:
             self.clear()

@@ -33,6 +33,13 @@ def test_ids_equal_library(spark):
         assert ours.length(t) == len(ids)
 
 
+def test_many_one_word_lines(spark):
+    plain, ours = Tokenizer.from_file(PATH), Encoder(definition(spark, PATH))
+    lines = "\n".join(f"river{i}" if i % 3 else str(i) for i in range(6000))
+    for t in (f"list: {lines}", f"list: {lines}\n", f"list: {lines}\n\n\tend\n{lines}"):
+        assert np.frombuffer(ours.ids(t), "<u4").tolist() == plain.encode(t, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("chunk, overlap", [(40, 5), (100, 20), (300, 40)])
 def test_spliced_lengths(spark, chunk, overlap):
     ours = Encoder(definition(spark, PATH))
