@@ -3,8 +3,10 @@
 The known patterns label credentials.  Their spellings, as classes of
 characters, form a prefix tree whose states are merged wherever their
 continuations are statistically alike; what is left is a small probabilistic
-automaton of credential formats.  Every other long string with letters and
-digits is scored by its likelihood under the automaton.
+automaton of credential formats.  Every other string over the characters of
+credentials is scored by its likelihood under the automaton, whole and from
+and to each separator in it, since names and addresses stand right before
+values, and full stops right after them.
 """
 
 from __future__ import annotations
@@ -18,7 +20,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.storage import stored
 from skyledger.llm.words import in_portions
 
 #: Distinct labelled credentials that the automaton is inferred from, at most:
@@ -26,11 +27,14 @@ from skyledger.llm.words import in_portions
 LABELLED_VALUES = 1_000
 
 KINDS = ["assign", "access", "hex", "learned"]
+#: Characters of a labelled or learned value, at least.
+LEAST = 8
 _ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-_MIXED = re.compile(r"(?=.*[0-9]).*[A-Za-z]", re.S)
+_RUN = re.compile(rf"[A-Za-z0-9+/_.=-]{{{LEAST},}}")
+_WORD = re.compile(r"[A-Za-z0-9]*")
+_SEPARATORS = frozenset("+/_.=-")
 
 _CLASSES = str.maketrans(
     {c: k for k, cs in {"0": "0123456789", "a": "abcdef", "g": "ghijklmnopqrstuvwxyz", "A": "ABCDEF", "G": "GHIJKLMNOPQRSTUVWXYZ"}.items() for c in cs}
@@ -40,15 +44,24 @@ _CLASSES = str.maketrans(
 def known_secrets(text: str) -> list[tuple[int, int, int, str]]:
     """``(start, kind, end, value)`` of the known patterns, leftmost first and
     without overlaps within a kind."""
-    found = [(m.start(), 0, m.end(), m[2]) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
+    found = [(m.start(), 0, m.end(), m[2]) for m in _ASSIGN.finditer(text) if len(m[2]) >= LEAST]
     found += [(m.start(), k, m.end(), m[0]) for k, p in ((1, _ACCESS), (2, _HEX)) for m in p.finditer(text)]
     return sorted(found)
 
 
-def candidates(text: str, known: list[tuple[int, int, int, str]]) -> list[tuple[int, int, int, str]]:
-    """Other long strings of letters and digits."""
-    free = lambda m: all(m.end() <= start or end <= m.start() for start, _, end, _ in known)
-    return [(m.start(), 3, m.end(), m[0]) for m in _CANDIDATE.finditer(text) if _MIXED.match(m[0]) and free(m)]
+def learned_secrets(text: str, known: list[tuple[int, int, int, str]], formats: FormatAutomaton) -> list[tuple[int, int, int, str]]:
+    """Other strings that the learned formats accept.  Words that a known
+    secret touches belong to it."""
+    free, at = [], 0
+    for start, _, end, _ in known:
+        if end > at:
+            while start > at and text[start - 1].isascii() and text[start - 1].isalnum():
+                start -= 1
+            free.append((at, start))
+            at = _WORD.match(text, end).end()
+    free.append((at, len(text)))
+    runs = (m for a, b in free for m in _RUN.finditer(text, a, b))
+    return [(m.start() + a, 3, m.start() + b, m[0][a:b]) for m in runs for a, b in formats.parts(m[0])]
 
 
 class FormatAutomaton:
@@ -144,6 +157,44 @@ class FormatAutomaton:
     def accepts(self, value: str) -> bool:
         return self.score(value) >= self.threshold
 
+    def parts(self, run: str) -> list[tuple[int, int]]:
+        """Start and end of the accepted parts of a run, ascending.
+
+        Parts start at the run's start or after a separator, and end at its
+        end or before one.  Of parts that overlap, those stay that exceed the
+        threshold by most in all.  One pass keeps the best start for each
+        state, so the time grows with the run's length only.
+        """
+        if not self.ends[0] and not self.next[0]:
+            return []
+        if _SEPARATORS.isdisjoint(run):
+            return [(0, len(run))] if self.accepts(run) else []
+        best, chosen = 0.0, None
+        live: dict[tuple[int, int], tuple] = {}  # by state and length so far, up to LEAST
+        for at, c in enumerate([*run.translate(_CLASSES), None]):
+            if c is None or c in _SEPARATORS:
+                for (state, size), (total, start, before) in live.items():
+                    if size == LEAST and self.ends[state]:
+                        total += math.log(self.ends[state] / self.seen[state]) - self.threshold
+                        if total >= best - 1e-9:
+                            best, chosen = total, (start, at, before)
+            if at == 0 or run[at - 1] in _SEPARATORS:
+                live[0, 0] = best, at, chosen
+            then: dict[tuple[int, int], tuple] = {}
+            for (state, size), (total, start, before) in live.items():
+                to = self.next[state].get(c)
+                if to is not None:
+                    total += math.log(self.taken[state][c] / self.seen[state]) - self.threshold
+                    key = to, min(size + 1, LEAST)
+                    if key not in then or total > then[key][0]:
+                        then[key] = total, start, before
+            live = then
+        found = []
+        while chosen:
+            start, end, chosen = chosen
+            found.append((start, end))
+        return found[::-1]
+
 
 _SPANS = "array<struct<start:bigint,kind:int,end:bigint,value:string>>"
 _ARROW_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("value", pa.string())]))
@@ -161,24 +212,23 @@ def scan_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     """
     kind = docs.schema[id].dataType.simpleString()
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches, "text"):
-            known, other = [], []
-            for t in pc.fill_null(batch["text"], "").to_pylist():
-                known.append(known_secrets(t))
-                other.append(candidates(t, known[-1]))
-            spans = [pa.array([[dict(zip(("start", "kind", "end", "value"), s, strict=True)) for s in row] for row in x], _ARROW_SPANS) for x in (known, other)]
-            yield pa.RecordBatch.from_arrays([batch["id"], *spans], ["id", "known", "other"])
+            values = {s[3] for t in pc.fill_null(batch["text"], "").to_pylist() for s in known_secrets(t)}
+            yield pa.RecordBatch.from_arrays([pa.array(values, pa.string())], ["value"])
 
-    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    found = stored(rows.mapInArrow(extract, f"id {kind}, known {_SPANS}, other {_SPANS}"), "secrets")
-    values = found.select(F.explode("known.value").alias("value")).distinct().orderBy(F.xxhash64("value"), "value")
+    values = rows.mapInArrow(label, "value string").distinct().orderBy(F.xxhash64("value"), "value")
     formats = FormatAutomaton([r["value"] for r in values.limit(LABELLED_VALUES).collect()])
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = [[s for s in row if formats.accepts(s["value"])] for row in batch["other"].to_pylist()]
-            all_of = [sorted(a + b, key=lambda s: (s["start"], s["kind"])) for a, b in zip(batch["known"].to_pylist(), kept, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(all_of, _ARROW_SPANS)], ["id", "found"])
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_portions(batches, "text"):
+            found = []
+            for t in pc.fill_null(batch["text"], "").to_pylist():
+                known = known_secrets(t)
+                spans = sorted(known + learned_secrets(t, known, formats))
+                found.append([dict(zip(("start", "kind", "end", "value"), s, strict=True)) for s in spans])
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, _ARROW_SPANS)], ["id", "found"])
 
-    return found.mapInArrow(judge, f"id {kind}, found {_SPANS}").withColumnRenamed("id", id)
+    return rows.mapInArrow(scan, f"id {kind}, found {_SPANS}").withColumnRenamed("id", id)

@@ -3,7 +3,7 @@
 import random
 import re
 
-from skyledger.llm.secret_scan import FormatAutomaton, known_secrets, scan_secrets
+from skyledger.llm.secret_scan import FormatAutomaton, known_secrets, learned_secrets, scan_secrets
 
 RNG = random.Random(7)
 HEX = lambda n=40: "".join(RNG.choice("0123456789abcdef") for _ in range(n))
@@ -48,3 +48,25 @@ def test_scan(spark):
                 learned += 1
     assert learned >= 17
     assert scan_secrets(docs.limit(0)).count() == 0
+
+
+def learned(text, formats):
+    return [s[3] for s in learned_secrets(text, known_secrets(text), formats)]
+
+
+def test_values_inside_runs():
+    made = lambda: f"SG.{HEX(12)}.{HEX(20)}"
+    formats = FormatAutomaton([made() for _ in range(300)])
+    one, two = made(), made()
+    for text in ("{}", "see {}.", "SIG={}", "https://h.example/cb/{}/x", "river-{}=mill", "AKIA0123456789ABCD/{}"):
+        assert learned(text.format(one), formats) == [one], text
+    assert learned(f"a={one}/{two}.", formats) == [one, two]
+    assert learned("/".join(["SG.river"] * 20_000), formats) == []
+
+
+def test_short_and_letters_only():
+    pick = lambda letters, n: "".join(RNG.choice(letters) for _ in range(n))
+    short = FormatAutomaton([pick("0123456789", 4) + pick("GHJK", 5) for _ in range(300)])
+    assert learned("the 2024GHKJG of riverstone", short) == ["2024GHKJG"]
+    letters = FormatAutomaton([pick("GHIJKLMNOP", 20) for _ in range(300)])
+    assert learned("the GHIJKLMNOPGHIJKLMNOP of RIVERSTONE", letters) == ["GHIJKLMNOPGHIJKLMNOP"]
