@@ -2,14 +2,15 @@
 
 Each stage takes ``(spark, docs, folder)``, works on all documents that its
 predecessor kept, and returns those it keeps with their columns unchanged; the
-last returns the index of the records it wrote.  ``folder`` holds the tables
-that stages consult.  Rows that share an id stay or go together, a null id
-like any other.
+last returns the index of the records it wrote.  ``docs`` is read from files;
+``folder`` holds the tables that stages consult.  Each row is judged by
+itself, also where ids repeat or are null.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.llm.jaccard_join import near_duplicates
 from skyledger.llm.phrase_index import contamination
@@ -22,31 +23,40 @@ from skyledger.sources.sinks import new_work_dir
 from skyledger.sources.tables import read_table
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The rows with a key of their own in ``_row``: their place in the files,
+    so that each reading gives the same.  Keys sort by id, null last."""
+    place = F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")
+    return docs.select("*", F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), *place).alias("_row"))
+
+
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    return docs.join(kept.select("_row"), "_row", "left_semi").drop("_row")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that neither the base limits nor the learned rules reject."""
-    judged = judge_quality(docs, read_table(spark, folder, "labels"))
-    return _only(docs, judged.where("kept").select("doc_id"))
+    docs = _keyed(docs)
+    labels = docs.select("_row", "doc_id").join(read_table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
+    return _only(docs, judge_quality(docs, labels, id="_row", drawn_by="id").where("kept"))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents that share four fifths of their five-word shingles, the
     one with the smallest id."""
-    return _only(docs, near_duplicates(docs).where("doc_id <=> component_id").select("doc_id"))
+    docs = _keyed(docs)
+    return _only(docs, near_duplicates(docs, id="_row").where("_row = component_id"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without ten words in a row from a benchmark item."""
-    found = contamination(docs, read_table(spark, folder, "benchmark"), slack=0)
-    return _only(docs, found.where("size(hits) = 0").select("doc_id"))
+    docs = _keyed(docs)
+    return _only(docs, contamination(docs, read_table(spark, folder, "benchmark"), id="_row", slack=0).where("size(hits) = 0"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as their source's target weight asks for."""
-    return mixed_documents(docs)
+    return mixed_documents(_keyed(docs), id="_row").drop("_row")
 
 
 def write_training_records(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -195,11 +195,14 @@ def rule_number(rules: list[Rule]) -> Column:
     return found
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", quality: str = "quality") -> DataFrame:
+def judge_quality(
+    docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", quality: str = "quality", drawn_by: str | None = None
+) -> DataFrame:
     """Statistics and verdict of every document.
 
     ``labels``: ``id`` and ``quality`` (0: bad) of some documents; null ones
-    count for nothing, and without bad examples no rule arises.
+    count for nothing, and without bad examples no rule arises.  Examples are
+    drawn by ``id``, or by its field ``drawn_by`` if the rest may change.
     ``base_failed``: fewer than 50 words, or more than half of them in
     repeated runs; ``rule``: the first learned rule that holds, or null;
     ``kept``: neither.  A null or empty text has no words and so fails.
@@ -209,7 +212,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
     counted = stored(text_statistics(docs, id, text), "statistics").withColumn("base_failed", base)
     known = labels.select(F.col(id).alias("id"), F.col(quality).alias("quality")).where("quality is not null")
     sample = counted.where("not base_failed").join(known, "id")
-    order = [F.xxhash64("id"), "id", "quality", *_COUNTS]
+    drawn = f"id.{drawn_by}" if drawn_by else "id"
+    order = [F.xxhash64(drawn), drawn, "quality", *_COUNTS]
     rows = sample.orderBy(*order).limit(LABELLED_ROWS).select("quality", *FEATURES).toPandas()
     rules = learn_rules({c: rows[c].to_numpy() for c in FEATURES}, rows["quality"].to_numpy() == 0)
     judged = counted.withColumn("rule", rule_number(rules))
