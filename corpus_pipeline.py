@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, folder)``, works on all documents that its
 predecessor kept, and returns those it keeps with their columns unchanged; the
-last returns the index of the records it wrote.  ``docs`` is read from files;
+mix returns parts of them, and the last the index of the records it wrote.  ``docs`` is read from files;
 ``folder`` holds the tables that stages consult.  Each row is judged by
 itself, also where ids repeat or are null.
 """
@@ -16,7 +16,7 @@ from skyledger.llm.jaccard_join import near_duplicates
 from skyledger.llm.phrase_index import contamination
 from skyledger.llm.quality_rules import judge_quality
 from skyledger.llm.queries import default_tokenizer
-from skyledger.llm.source_mix import mixed_documents
+from skyledger.llm.source_mix import mixed_blocks
 from skyledger.llm.storage import stored
 from skyledger.llm.token_records import index_records, write_records
 from skyledger.sources.sinks import new_work_dir
@@ -55,8 +55,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as their source's target weight asks for."""
-    return mixed_documents(_keyed(docs), id="_row").drop("_row")
+    """Parts of documents, in blocks of words, as often as their source's
+    target weight asks for; ``n_chars`` is that of the part."""
+    return mixed_blocks(docs).withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
 
 
 def write_training_records(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

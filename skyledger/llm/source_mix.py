@@ -20,8 +20,12 @@ from skyledger.llm.storage import stored
 SLOTS_A_ROW = 1 << 14
 #: Documents that one running sum of lengths covers, on average.
 DOCS_A_CHUNK = 20_000
+#: The same where the texts are sorted too.
+TEXTS_A_CHUNK = 2_000
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: Words with all blanks around them: up to as many as the number put in.
+WORDS = r"[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){1,%d}+"
 
 
 def source_targets(sizes: DataFrame, weights=(3, 1, 2), percent: int = 150, most: int = 2) -> DataFrame:
@@ -153,3 +157,54 @@ def mixed_documents(docs: DataFrame, id: str = "doc_id", **options) -> DataFrame
     draw = F.pmod(F.xxhash64(F.col(id), F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
     copies = taken.select(id, F.floor(F.col("share") + draw).cast("int").alias("_copies")).where("_copies > 0")
     return docs.join(copies, id).select(*docs.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
+
+
+def mixed_blocks(
+    docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source", block_words: int = 64, shards: int = 256, seed: int = 0
+) -> DataFrame:
+    """The text of a mix: ``shard`` and ``slot`` with the columns of ``docs``.
+
+    A slot's block may reach over several documents of its source; each gives
+    a row, whose text is the document's part of the block with all blanks.
+    Null and empty texts give no rows.  The same rows give the same mix, in
+    whatever order; repeated rows and rows without an id count each.
+    """
+    size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")
+    own = [F.col(source).alias("source"), size, F.xxhash64(id, text).alias("deal")]
+    sizes = stored(docs.select(*own), "sizes")
+    targets = stored(source_targets(sizes), "targets")
+    numbers = F.broadcast(targets.select(F.col("source").alias("name"), "source_no", "source_size"))
+    chunk = F.pmod("deal", F.lit(sizes.count() // TEXTS_A_CHUNK + 1)).alias("chunk")
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return rows.where("size > 0").join(numbers, F.col("source").eqNullSafe(F.col("name"))).select("*", chunk)
+
+    # where each document's words begin among those of its source
+    before = (W.unboundedPreceding, -1)
+    sums = numbered(sizes).groupBy("source_no", "chunk").agg(F.sum("size").alias("chunk_size"))
+    base = F.sum("chunk_size").over(W.partitionBy("source_no").orderBy("chunk").rowsBetween(*before))
+    sums = sums.select("source_no", "chunk", F.coalesce(base, F.lit(0)).alias("base"))
+    rest = F.struct(*(c for c in docs.columns if c != text)).alias("doc")
+    rows = numbered(docs.select(rest, F.col(text).alias("text"), *own))
+    inside = F.sum("size").over(W.partitionBy("source_no", "chunk").orderBy("deal").rowsBetween(*before))
+    rows = rows.withColumn("inside", F.coalesce(inside, F.lit(0))).join(sums, ["source_no", "chunk"])
+
+    # words put before a text make its first part end where the block does
+    start = F.col("base") + F.col("inside")
+    rows = rows.select("doc", "text", "source_no", "source_size", F.floor(start / block_words).alias("first"), (start % block_words).cast("int").alias("lead"))
+    filled = F.concat(F.repeat(F.lit("w "), F.col("lead")), "text")
+    parts = rows.select(
+        "doc", "source_no", "source_size", "first", "lead", F.posexplode(F.regexp_extract_all(filled, F.lit(WORDS % block_words), F.lit(0))).alias("k", "part")
+    )
+    lead = F.when(F.col("k") == 0, F.col("lead")).otherwise(0)
+    parts = parts.select(
+        "doc", "source_no", "source_size", (F.col("first") + F.col("k")).alias("block"), lead.alias("lead"), F.substr("part", 2 * lead + 1).alias("part")
+    )
+    mixed = parts.join(mix_slots(targets, block_words, shards, seed), ["source_no", "block"])
+    # a source's last slot takes only the first words of its block
+    in_block = F.least(F.lit(block_words), F.col("source_size") - F.col("block") * block_words)
+    reach = (F.round(F.col("share") * in_block) - F.col("lead")).cast("int")
+    words = F.regexp_extract_all("part", F.lit(WORDS % 1), F.lit(0))
+    cut = F.when(F.col("share") == 1, F.col("part")).when(reach > 0, F.array_join(F.slice(words, 1, F.greatest(reach, F.lit(1))), ""))
+    mixed = mixed.select("shard", "slot", "doc", cut.alias("part")).where("part is not null")
+    return mixed.select("shard", "slot", *(F.col("part").alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns))

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm.source_mix import mix_sources, mixed_documents, permuted, source_targets
+from skyledger.llm.source_mix import mix_slots, mix_sources, mixed_blocks, mixed_documents, permuted, source_targets
 
 
 def by_resharing(sizes, weights=(3, 1, 2)):
@@ -74,3 +74,36 @@ def test_whole_documents(spark):
     assert 0 < len(counts) < len(rows) and max(counts) == 2
     total = sum(len((t or "").split()) for _, t, _ in rows)
     assert sum(len(r.text.split()) for r in mixed.collect()) == pytest.approx(1.5 * total, rel=0.1)
+
+
+def test_blocks_of_the_mix(spark):
+    rng = random.Random(8)
+    rows, at = [(1, None, "a"), (2, " \n", "b")], 0
+    for i, n in enumerate([30_000, 1, 63, 64, 65, *(rng.choice([2, 40, 300]) for _ in range(60))]):
+        words = [f"w{at + k}" for k in range(n)]
+        at += n
+        rows.append((i % 9 or None, rng.choice(["", " \n"]) + "\n ".join(words) + rng.choice(["", "\t"]), "a" if i == 0 else rng.choice(["a", "b", "c", None])))
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, source string, size int")
+    mixed = mixed_blocks(docs, shards=5)
+    assert mixed.columns == ["shard", "slot", *docs.columns]
+    got = mixed.collect()
+    given = {w: (i, s) for i, t, s in rows for w in (t or "").split()}
+    text = {(i, s): "|".join(t for j, t, z in rows if (j, z) == (i, s) and t) for i, _, s in rows}
+    slots, times = {}, {}
+    for r in got:
+        assert r.text in text[r.doc_id, r.source]
+        for w in r.text.split():
+            assert given[w] == (r.doc_id, r.source)
+            times[w] = times.get(w, 0) + 1
+        slots.setdefault((r.source, r.slot), []).append((r.shard, len(r.text.split())))
+    assert max(times.values()) <= 2
+    sizes = spark.createDataFrame([(s, len((t or "").split())) for _, t, s in rows], "source string, size long")
+    targets = source_targets(sizes)
+    number = {r.source: r.source_no for r in targets.collect()}
+    dealt = {(r.source_no, r.slot): r.shard for r in mix_slots(targets, 64, 5).collect()}
+    assert {(number[s], k): parts[0][0] for (s, k), parts in slots.items()} == dealt
+    assert all(len({shard for shard, _ in parts}) == 1 and sum(n for _, n in parts) <= 64 for parts in slots.values())
+    for r in targets.collect():
+        assert abs(sum(n for (s, _), parts in slots.items() if s == r.source for _, n in parts) - r.target) <= 65
+    assert sorted(map(str, got)) == sorted(map(str, mixed_blocks(docs.repartition(7), shards=5).collect()))
+    assert mixed_blocks(docs.limit(0)).count() == 0
