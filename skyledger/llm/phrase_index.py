@@ -152,17 +152,18 @@ def find_phrases(index: DataFrame, wanted: DataFrame, slack: int = 0) -> DataFra
 
     ``hits``: ascending word numbers that lie in an exact match; ``near_hits``:
     those in a match with each term up to ``slack`` words off its place;
-    ``items``: ascending items with an exact match.  A row without matches has
-    empty lists.
+    ``items``: ascending items with an exact match, but for those without an
+    id.  A row without matches has empty lists.
     """
     kind = index.schema["ids"].dataType.elementType.simpleString()
-    wanted = wanted.where("item is not null")
     passes = -(-wanted.count() // PHRASES_A_PASS) or 1
     parts = []
     for k in range(passes):
         block: dict[bytes, list] = {}
         for row in wanted.where(F.pmod(F.xxhash64("terms", "item"), F.lit(passes)) == k).collect():
-            block.setdefault(bytes(row["terms"]), []).append(row["item"])
+            items = block.setdefault(bytes(row["terms"]), [])
+            if row["item"] is not None:
+                items.append(row["item"])
         schema = f"portion bigint, row bigint, id {kind}, n_words bigint, hits array<bigint>, near_hits array<bigint>, items array<string>"
         parts.append(index.mapInArrow(_search(block, slack, kind), schema))
     found = parts[0]
@@ -181,8 +182,8 @@ def contamination(
     items``, as in ``find_phrases``.
 
     Terms are runs of letters, digits and characters beyond ASCII, A-Z as a-z.
-    Null and empty texts have no terms and no matches; items without terms or
-    without an id match nothing.  Repeated rows are judged each; other columns
+    Null and empty texts have no terms and no matches; items without terms
+    match nothing; words of items without an id count as hit.  Repeated rows are judged each; other columns
     are ignored; an empty table gives an empty result.
     """
     found = find_phrases(build_index(docs, id, text), phrases(benchmark, words=words), slack)

@@ -17,7 +17,7 @@ def by_scan(text, items, words, slack):
     doc, hits, near, found = terms(text), set(), set(), set()
     for item, t in items:
         w = terms(t)
-        for k in range(max(1, len(w) - words + 1)) if w and item is not None else ():
+        for k in range(max(1, len(w) - words + 1)) if w else ():
             window = w[k : k + words]
             for at in range(-slack, len(doc) + slack):
                 off = [min((abs(p - at - j) for p in range(max(0, at + j - slack), min(len(doc), at + j + slack + 1)) if doc[p] == x), default=None) for j, x in enumerate(window)]
@@ -27,7 +27,7 @@ def by_scan(text, items, words, slack):
                 near |= span
                 if not any(doc[at + j : at + j + 1] != [x] for j, x in enumerate(window)) and at >= 0:
                     hits |= span
-                    found.add(str(item))
+                    found |= {str(item)} - {"None"}
     return len(doc), sorted(hits), sorted(near), sorted(found)
 
 
@@ -65,3 +65,9 @@ def test_empty_tables(spark):
     assert contamination(docs.limit(0), items).count() == 0
     assert [tuple(r) for r in contamination(docs, items.limit(0)).collect()] == [(1, 3, [], [], [])]
     assert [r.hits for r in contamination(docs, items).collect()] == [[0, 1]]
+
+
+def test_item_without_id(spark):
+    docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "a b")], "item_id long, text string")
+    assert [tuple(r) for r in contamination(docs, items, slack=0).collect()] == [(1, 3, [0, 1], [0, 1], [])]
