@@ -56,8 +56,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How well every document fits the language of all others."""
-    return backoff_scores(read_table(spark, folder, "documents"))
+    """How well every document fits the language of all others, each word
+    judged by the two before it."""
+    return backoff_scores(read_table(spark, folder, "documents"), order=3)
 
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:

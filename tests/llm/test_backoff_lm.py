@@ -9,6 +9,7 @@ import pytest
 
 from skyledger.llm import backoff_lm
 from skyledger.llm.backoff_lm import backoff_scores
+from skyledger.llm.queries import language_model_scores
 
 
 def by_counting(texts, order, alpha):
@@ -42,3 +43,10 @@ def test_equals_counting(spark, monkeypatch, order, bucket):
 
 def test_empty_table(spark):
     assert backoff_scores(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_two_words_of_context(spark, workdir):
+    texts = ["the river mill", "the river mill", "a river stone", "a river stone", "the river stone"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{workdir}/documents.parquet")
+    got = {r.doc_id: r.log_score for r in language_model_scores(spark, workdir).collect()}
+    assert got == pytest.approx({i: s for i, (_, s) in enumerate(by_counting(texts, 3, 0.4))})
