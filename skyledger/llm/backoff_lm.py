@@ -104,14 +104,15 @@ def _asked(portions: DataFrame, order: int, bits: int) -> DataFrame:
     return portions.drop("ids").mapInArrow(ask, "size int, bucket bigint, portion bigint, keys binary, counts binary")
 
 
-def _answer(bucket: pa.Table) -> pa.Table:
-    """Add up one bucket of the count table and look every portion's n-grams up in it."""
+def _answer(bucket: pa.Table, width: int) -> pa.Table:
+    """Add up one bucket of the count table and look every portion's n-grams
+    up in it; totals take ``width`` bytes."""
     keys = [unpack(x, KEY_BYTES) for x in bucket["keys"].to_pylist()]
     counts = np.concatenate([unpack(x, 4) for x in bucket["counts"].to_pylist()])
     distinct, entry = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.bincount(entry, weights=counts, minlength=len(distinct)).astype(np.uint64)[entry]
     ends = np.cumsum([len(k) for k in keys])
-    answers = [pack(np.minimum(part, np.uint64(0xFFFFFFFF)), 4) for part in np.split(total, ends[:-1])]
+    answers = [pack(part, width) for part in np.split(total, ends[:-1])]
     return pa.table({"portion": bucket["portion"], "size": bucket["size"], "bucket": bucket["bucket"], "totals": pa.array(answers, pa.binary())})
 
 
@@ -131,7 +132,9 @@ def backoff_scores(docs: DataFrame, id: str = "doc_id", text: str = "text", orde
     portions = _interned(docs, id, text)
     n = portions.agg(F.sum("n")).first()[0] or 0
     bits = max(0, math.ceil(math.log2(max(1, n / BUCKET_WORDS))))
-    answers = _asked(portions, order, bits).groupBy("size", "bucket").applyInArrow(_answer, "portion bigint, size int, bucket bigint, totals binary")
+    width = max(1, -(-int(n).bit_length() // 8))  # no total exceeds n
+    answers = _asked(portions, order, bits).groupBy("size", "bucket")
+    answers = answers.applyInArrow(lambda bucket: _answer(bucket, width), "portion bigint, size int, bucket bigint, totals binary")
     answers = answers.groupBy("portion").agg(F.collect_list(F.struct("size", "bucket", "totals")).alias("answers"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +146,7 @@ def backoff_scores(docs: DataFrame, id: str = "doc_id", text: str = "text", orde
                 log, before = np.zeros(len(words)), np.zeros(len(words))
                 for size in range(1, order + 1) if len(words) else ():
                     grams = _grams(words, first, size)
-                    total = np.concatenate([np.zeros(0, np.uint64), *(unpack(a["totals"], 4) for a in found if a["size"] == size)])
+                    total = np.concatenate([np.zeros(0, np.uint64), *(unpack(a["totals"], width) for a in found if a["size"] == size)])
                     keys, entry = np.unique(grams, return_inverse=True)
                     total = np.concatenate([np.zeros(len(keys) - len(total), np.uint64), total])[entry].astype(float)
                     others = np.maximum(total - 1, 0)

@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from skyledger.llm import backoff_lm
@@ -50,3 +52,11 @@ def test_two_words_of_context(spark, workdir):
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{workdir}/documents.parquet")
     got = {r.doc_id: r.log_score for r in language_model_scores(spark, workdir).collect()}
     assert got == pytest.approx({i: s for i, (_, s) in enumerate(by_counting(texts, 3, 0.4))})
+
+
+def test_totals_beyond_four_bytes():
+    keys = backoff_lm.pack(np.array([5]), backoff_lm.KEY_BYTES)
+    counts = backoff_lm.pack(np.array([(1 << 32) - 1]), 4)
+    bucket = pa.table({"portion": [1, 2], "size": [1, 1], "bucket": [0, 0], "keys": [keys] * 2, "counts": [counts] * 2})
+    totals = backoff_lm._answer(bucket, 5)["totals"].to_pylist()
+    assert [backoff_lm.unpack(t, 5).tolist() for t in totals] == [[(1 << 33) - 2]] * 2
