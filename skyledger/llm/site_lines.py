@@ -44,7 +44,7 @@ def site_boilerplate(pages: DataFrame, ratio: float, least_pages: int) -> DataFr
 
 
 def drop_site_lines(
-    pages: DataFrame, id: str = "page_id", url: str = "url", html: str = "html", ratio: float = 0.3, least_pages: int = 3
+    pages: DataFrame, id: str = "page_id", url: str = "url", html: str = "html", ratio: float = 0.3, least_pages: int = 2
 ) -> DataFrame:
     """Every page without its site's boilerplate: ``id, host, text, n_lines,
     n_dropped``; ``text`` has the lines that stay, in order.

@@ -26,10 +26,16 @@ def test_equals_counting(spark):
     total, on = Counter(site), Counter((h, x) for h, (_, _, lines) in zip(site, pages) for x in set(lines))
     expected = []
     for h, (i, _, lines) in zip(site, pages):
-        stay = [x for x in lines if not h or on[h, x] < 3 or on[h, x] <= 0.3 * total[h]]
+        stay = [x for x in lines if not h or on[h, x] < 2 or on[h, x] <= 0.3 * total[h]]
         expected.append((i, h, "\n".join(stay), len(lines), len(lines) - len(stay)))
     assert sum(e[4] for e in expected) > 200
     rows = [(i, u, "<p>".join(lines), 0, "") for i, u, lines in pages] + [(None, "http://x.y", None, 0, "")]
     frame = spark.createDataFrame(rows, SCHEMA).repartition(3)
     assert sorted(map(str, map(tuple, drop_site_lines(frame).collect()))) == sorted(map(str, [*expected, (None, "x.y", "", 0, 0)]))
     assert drop_site_lines(frame.limit(0)).count() == 0
+
+
+def test_site_of_two_pages(spark):
+    pages = [(1, "http://a.b/1", "<p>menu<p>river", 0, ""), (2, "http://a.b/2", "<p>menu<p>mill", 0, ""), (3, "http://c.d/", "<p>menu", 0, "")]
+    got = drop_site_lines(spark.createDataFrame(pages, SCHEMA)).collect()
+    assert {r.page_id: r.text for r in got} == {1: "river", 2: "mill", 3: "menu"}
