@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.backoff_lm import backoff_scores
+from skyledger.llm.fill_in_middle import fill_in_middle, restored_text
 from skyledger.llm.jaccard_join import near_duplicates
 from skyledger.llm.phrase_index import contamination
 from skyledger.llm.quality_rules import judge_quality
+from skyledger.llm.repeated_passages import drop_repeated_passages
 from skyledger.llm.secret_scan import KINDS, scan_secrets
 from skyledger.llm.site_lines import drop_site_lines
 from skyledger.llm.source_mix import mix_sources
@@ -30,6 +32,10 @@ URL_RULES = [
 ]
 
 
+def _sha256(column: Column) -> Column:
+    return F.sha2(column.cast("binary"), 256)
+
+
 def default_tokenizer() -> str:
     """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -115,3 +121,25 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of the sources takes of every document."""
     return mix_sources(read_table(spark, folder, "documents"))
+
+
+def middle_filling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for filling in the middle, with digests of
+    the text made and of the text read back from it."""
+    made = fill_in_middle(read_table(spark, folder, "documents"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        _sha256(F.col("output")).alias("output_sha256"),
+        _sha256(restored_text(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses to passages of a hundred bytes that stand
+    earlier in the corpus, and a digest of what it keeps."""
+    found = drop_repeated_passages(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", _sha256(F.col("kept")).alias("kept_sha256"))

@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources.sinks import new_work_dir
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each write as soon as it ends:
+    what was written stands for them."""
+    before = spark.conf.get(_CLEAN_UP)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
+
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to a new folder below the session's checkpoint folder,
@@ -13,5 +30,6 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     repeat the work nor lose it with an executor."""
     spark = frame.sparkSession
     path = new_work_dir(spark, purpose)
-    frame.write.parquet(path)
+    with _shuffles_removed(spark):
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

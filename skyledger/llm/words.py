@@ -119,6 +119,21 @@ def scan_words(column: pa.Array, alphabet: Alphabet) -> Words:
     return Words(join(hashes, np.uint64), start, join(ends, np.int64), np.searchsorted(start, offset), data, offset)
 
 
+def byte_strings(data: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+    """A hash for the ``length`` bytes from each of the ascending places."""
+    found = np.zeros(len(start), np.uint64)
+    steps = np.arange(0, len(data) + STEP_BYTES, STEP_BYTES)
+    for at, a, b in zip(steps, *(np.searchsorted(start, x) for x in (steps, steps + STEP_BYTES)), strict=True):
+        if a < b:
+            part = data[at : at + STEP_BYTES + length]
+            up, down = _power_tables(len(part))
+            prefix = np.zeros(len(part) + 1, np.uint64)
+            np.cumsum(PLAIN.value[part] * up[: len(part)], out=prefix[1:])
+            own = start[a:b] - at
+            found[a:b] = mix((prefix[own + length] - prefix[own]) * down[own])
+    return found
+
+
 def runs_of_words(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash for every ``length`` consecutive words of each text, and where
     each text's begin.  A text of fewer words, but not none, has one run: all."""
