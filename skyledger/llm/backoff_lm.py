@@ -21,23 +21,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.storage import stored
+from skyledger.llm.hash_exchange import ask, each_row, pack, read_replies, reply, unpack, with_replies
+from skyledger.llm.storage import stored, stored_in_buckets
 from skyledger.llm.words import FOLDED, in_portions, mix, scan_words
 
 #: Text bytes of a portion, and words of the corpus for each bucket.
 PORTION_BYTES, BUCKET_WORDS = 6 << 20, 2_000_000
-KEY_BYTES = 7
-
-
-def pack(values: np.ndarray, width: int) -> bytes:
-    """Integers as their lowest ``width`` bytes, first bytes first."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
-
-
-def unpack(data: bytes, width: int) -> np.ndarray:
-    wide = np.zeros((len(data) // width, 8), np.uint8)
-    wide[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
-    return wide.view("<u8").ravel()
+HASH_BITS = 56
 
 
 def _grams(words: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
@@ -46,14 +36,14 @@ def _grams(words: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
     value = mix(words + np.uint64(size))
     for k in range(1, size):
         value[k:] = mix(value[k:] * np.uint64(0x9E3779B97F4A7C15) + words[:-k])
-    value = np.maximum(value >> np.uint64(8), np.uint64(1))
+    value = np.maximum(value >> np.uint64(64 - HASH_BITS), np.uint64(1))
     place = np.arange(len(words)) - np.repeat(first[:-1], np.diff(first))
     return np.where(place >= size - 1, value, np.uint64(0))
 
 
-def _interned(docs: DataFrame, id: str, text: str) -> DataFrame:
+def _interned(docs: DataFrame, id: str, text: str) -> tuple[DataFrame, int]:
     """Portions of the corpus: distinct words by frequency, and each place's
-    word as its rank."""
+    word as its rank; and the number of buckets they are stored in."""
     kind = docs.schema[id].dataType.simpleString()
 
     def intern(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,48 +62,41 @@ def _interned(docs: DataFrame, id: str, text: str) -> DataFrame:
 
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     schema = f"portion bigint, n bigint, vocabulary binary, places binary, first binary, ids array<{kind}>"
-    return stored(rows.mapInArrow(intern, schema), "portions")
-
-
-def _words(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    return unpack(row["vocabulary"], 8)[unpack(row["places"], 4).astype(np.int64)], np.frombuffer(row["first"], np.int64)
-
-
-def _asked(portions: DataFrame, order: int, bits: int) -> DataFrame:
-    """Distinct n-grams of every portion with their counts, by bucket."""
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(len(batch)):
-                row = batch.slice(k, 1).to_pylist()[0]
-                words, first = _words(row)
-                for size in range(1, order + 1):
-                    keys, count = np.unique(_grams(words, first, size), return_counts=True)
-                    keys, count = (keys[1:], count[1:]) if len(keys) and keys[0] == 0 else (keys, count)
-                    bucket = (keys >> np.uint64(8 * KEY_BYTES - bits)).astype(np.int64)
-                    cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
-                    ends = np.append(cuts[1:], len(keys))
-                    yield pa.RecordBatch.from_pydict({
-                        "size": pa.array(np.full(len(cuts), size), pa.int32()),
-                        "bucket": pa.array(bucket[cuts], pa.int64()),
-                        "portion": pa.array(np.full(len(cuts), row["portion"]), pa.int64()),
-                        "keys": pa.array([pack(keys[a:b], KEY_BYTES) for a, b in zip(cuts, ends, strict=True)], pa.binary()),
-                        "counts": pa.array([pack(count[a:b], 4) for a, b in zip(cuts, ends, strict=True)], pa.binary()),
-                    })
-
-    return portions.drop("ids").mapInArrow(ask, "size int, bucket bigint, portion bigint, keys binary, counts binary")
-
-
-def _answer(bucket: pa.Table, width: int) -> pa.Table:
-    """Add up one bucket of the count table and look every portion's n-grams
-    up in it; totals take ``width`` bytes."""
-    keys = [unpack(x, KEY_BYTES) for x in bucket["keys"].to_pylist()]
-    counts = np.concatenate([unpack(x, 4) for x in bucket["counts"].to_pylist()])
-    distinct, entry = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.bincount(entry, weights=counts, minlength=len(distinct)).astype(np.uint64)[entry]
-    ends = np.cumsum([len(k) for k in keys])
-    answers = [pack(part, width) for part in np.split(total, ends[:-1])]
-    return pa.table({"portion": bucket["portion"], "size": bucket["size"], "bucket": bucket["bucket"], "totals": pa.array(answers, pa.binary())})
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = size // (2 * PORTION_BYTES) + 1
+    return stored_in_buckets(rows.mapInArrow(intern, schema), "portion", buckets, "portions"), buckets
+
+
+class _Places:
+    """The words of a portion, and how often the n-grams that end at each
+    place occur at other places of the corpus."""
+
+    def __init__(self, row: dict, shift: int, width: int) -> None:
+        self.words = unpack(row["vocabulary"], 8)[unpack(row["places"], 4).astype(np.int64)]
+        self.first = np.frombuffer(row["first"], np.int64)
+        self.others: list[np.ndarray] = []
+        while f"counts_{len(self.others) + 1}" in row:
+            keys, place = self.unknown()
+            distinct, entry = np.unique(keys, return_inverse=True)
+            total = read_replies(row[f"counts_{len(self.others) + 1}"], distinct, shift, lambda data, n: unpack(data, width))
+            others = np.zeros(len(self.words))
+            others[place] = total[entry].astype(float) - 1
+            self.others.append(others)
+
+    def unknown(self) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and places of the next longer n-grams.  One of which the part
+        without its first or last word occurs nowhere else, doesn't either."""
+        keys = _grams(self.words, self.first, len(self.others) + 1)
+        wanted = keys > 0
+        if self.others:
+            known = self.others[-1] > 0
+            wanted &= known & np.append(False, known[:-1])
+        return keys[wanted], np.flatnonzero(wanted)
+
+
+def _add_up(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    distinct, entry = np.unique(keys, return_inverse=True)
+    return np.bincount(entry, weights=counts, minlength=len(distinct)).astype(np.uint64)[entry]
 
 
 def backoff_scores(docs: DataFrame, id: str = "doc_id", text: str = "text", order: int = 2, alpha: float = 0.4) -> DataFrame:
@@ -129,40 +112,35 @@ def backoff_scores(docs: DataFrame, id: str = "doc_id", text: str = "text", orde
     rows count and are scored each; an empty table gives an empty result.
     """
     kind = docs.schema[id].dataType.simpleString()
-    portions = _interned(docs, id, text)
+    portions, buckets = _interned(docs, id, text)
     n = portions.agg(F.sum("n")).first()[0] or 0
-    bits = max(0, math.ceil(math.log2(max(1, n / BUCKET_WORDS))))
+    shift = HASH_BITS - max(0, math.ceil(math.log2(max(1, n / BUCKET_WORDS))))
     width = max(1, -(-int(n).bit_length() // 8))  # no total exceeds n
-    answers = _asked(portions, order, bits).groupBy("size", "bucket")
-    answers = answers.applyInArrow(lambda bucket: _answer(bucket, width), "portion bigint, size int, bucket bigint, totals binary")
-    answers = answers.groupBy("portion").agg(F.collect_list(F.struct("size", "bucket", "totals")).alias("answers"))
+
+    def unknown(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(_Places(row, shift, width).unknown()[0], return_counts=True)
+
+    known = portions
+    for size in range(1, order + 1):
+        counts = stored(reply(ask(known.drop("ids"), unknown, shift), _add_up, lambda totals: pack(totals, width)), f"counts-{size}")
+        known = with_replies(known, counts, f"counts_{size}", buckets)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(len(batch)):
-                row = batch.slice(k, 1).to_pylist()[0]
-                words, first = _words(row)
-                found = sorted(row["answers"] or [], key=lambda a: (a["size"], a["bucket"]))
-                log, before = np.zeros(len(words)), np.zeros(len(words))
-                for size in range(1, order + 1) if len(words) else ():
-                    grams = _grams(words, first, size)
-                    total = np.concatenate([np.zeros(0, np.uint64), *(unpack(a["totals"], width) for a in found if a["size"] == size)])
-                    keys, entry = np.unique(grams, return_inverse=True)
-                    total = np.concatenate([np.zeros(len(keys) - len(total), np.uint64), total])[entry].astype(float)
-                    others = np.maximum(total - 1, 0)
-                    if size == 1:
-                        log = np.log(np.where(others > 0, others, alpha) / max(n - 1, 1))
-                    else:
-                        context = np.concatenate([[1.0], before[:-1]])
-                        seen = np.log(np.maximum(others, 1) / np.maximum(context, 1))
-                        log = np.where(grams == 0, log, np.where(others > 0, seen, math.log(alpha) + log))
-                    before = others
-                sums = np.concatenate([[0.0], np.cumsum(log)])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["ids"], batch.schema.field("ids").type.value_type), pa.array(np.diff(first)), pa.array(np.diff(sums[first]))],
-                    ["id", "n_words", "log_score"],
-                )
-
-    scored = portions.join(answers, "portion", "left").mapInArrow(score, f"id {kind}, n_words bigint, log_score double")
+        for row in each_row(batches):
+            places = _Places(row, shift, width)
+            log = np.log(np.maximum(places.others[0], alpha) / max(n - 1, 1))
+            for size in range(2, order + 1):
+                before, others = places.others[size - 2 : size]
+                seen = np.log(np.maximum(others, 1) / np.maximum(np.append(1.0, before[:-1])[: len(before)], 1))
+                whole = _grams(places.words, places.first, size) > 0
+                log = np.where(whole, np.where(others > 0, seen, math.log(alpha) + log), log)
+            sums = np.concatenate([[0.0], np.cumsum(log)])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row["ids"], ids), pa.array(np.diff(places.first)), pa.array(np.diff(sums[places.first]))],
+                ["id", "n_words", "log_score"],
+            )
+
+    ids = docs.select(id).limit(0).toArrow().schema.types[0]
+    scored = known.mapInArrow(score, f"id {kind}, n_words bigint, log_score double")
     mean = F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))
     return scored.select(F.col("id").alias(id), "n_words", "log_score", mean.alias("mean_log_score"))

@@ -19,8 +19,7 @@ sorted hashes, and one bit for each in return.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +27,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.backoff_lm import pack, unpack
-from skyledger.llm.storage import stored
+from skyledger.llm.hash_exchange import ask, each_row, read_replies, reply, with_replies
+from skyledger.llm.storage import stored, stored_in_buckets
 from skyledger.llm.words import byte_strings, in_portions, text_bytes
 
-#: Text bytes of a sorted part of the corpus, and hashes of a bucket at most.
-PART_BYTES, BUCKET_HASHES = 32 << 20, 4_000_000
+#: Text bytes that are sorted in one task, and those of a portion.
+PART_BYTES, PORTION_BYTES = 32 << 20, 2 << 20
+#: Suffixes of a bucket, at most.
+BUCKET_HASHES = 4_000_000
 
 #: A difference cover: each number below the period is the difference of two
 #: members, modulo the period.
@@ -42,14 +43,15 @@ COVER = (0, 1, 3, 13, 32, 36, 43, 52)
 _COVERED = np.isin(np.arange(PERIOD), COVER)
 
 
-def _portions(docs: DataFrame, id: str, text: str) -> DataFrame:
+def _portions(docs: DataFrame, id: str, text: str) -> tuple[DataFrame, int, int]:
     """``portion, data, first, ids``: texts end to end, in the order of ids
-    within and between portions."""
+    within and between portions; the bytes of all, and the number of buckets
+    that the portions are stored in."""
     kind = docs.schema[id].dataType.simpleString()
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         portion = TaskContext.get().partitionId() << 32
-        for batch in in_portions(batches, "text"):
+        for batch in in_portions(batches, "text", PORTION_BYTES):
             data, first = text_bytes(batch["text"])
             ids = pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), batch["id"])
             columns = [pa.array([portion]), *(pa.array([x.tobytes()], pa.binary()) for x in (data, first)), ids]
@@ -57,9 +59,11 @@ def _portions(docs: DataFrame, id: str, text: str) -> DataFrame:
             portion += 1
 
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    parts = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    parts = size // PART_BYTES + 1
     ordered = rows.repartitionByRange(parts, "id").sortWithinPartitions("id", "text")
-    return stored(ordered.mapInArrow(join, f"portion bigint, data binary, first binary, ids array<{kind}>"), "texts")
+    portions = ordered.mapInArrow(join, f"portion bigint, data binary, first binary, ids array<{kind}>")
+    return stored_in_buckets(portions, "portion", 2 * parts, "texts"), size, 2 * parts
 
 
 class _Texts:
@@ -76,13 +80,13 @@ class _Texts:
         short = length - PERIOD + 1
         self.cover = np.flatnonzero(_COVERED[inside % PERIOD] & (left >= short))
         names = byte_strings(self.data, self.cover, short) >> np.uint64(64 - name_bits)
-        self.names, self._name, self._often = np.unique(names, return_inverse=True, return_counts=True)
+        self.names, self._name, self.often = np.unique(names, return_inverse=True, return_counts=True)
 
-    def suffixes(self, elsewhere: np.ndarray) -> None:
+    def hash_suffixes(self, elsewhere: np.ndarray) -> None:
         """Hash the suffixes that may have a long tie; ``elsewhere``: which
         names other portions have too."""
         known = np.zeros(len(self.data) + PERIOD, np.int64)
-        known[self.cover[((self._often > 1) | elsewhere)[self._name]]] = 1
+        known[self.cover[((self.often > 1) | elsewhere)[self._name]]] = 1
         known = np.concatenate([[0], np.cumsum(known)])
         near = known[PERIOD:] > known[:-PERIOD]
         self.start = np.flatnonzero(near[: len(self.data)] & self.whole)
@@ -99,59 +103,30 @@ class _Texts:
         return (starts[self.length :] > starts[: -self.length])[: len(self.data)]
 
 
-def _buckets(hashes: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the buckets that sorted hashes fall into, and their cuts."""
-    bucket = (hashes >> np.uint64(shift)).astype(np.int64) if shift < 64 else np.zeros(len(hashes), np.int64)
-    cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(hashes))
-    return bucket[cuts[:-1]], cuts
-
-
-def _answers(bits: dict | None, hashes: np.ndarray, shift: int) -> np.ndarray:
+def _elsewhere(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Which hashes another portion has too."""
+    order = np.argsort(hashes, kind="stable")
+    same = np.diff(hashes[order]) == 0
     found = np.zeros(len(hashes), bool)
-    buckets, cuts = _buckets(hashes, shift)
-    for bucket, (a, b) in zip(buckets.tolist(), pairwise(cuts), strict=True):
-        found[a:b] = np.unpackbits(np.frombuffer(bits[bucket], np.uint8), count=b - a)
+    found[order[1:]] = same
+    found[order[:-1]] |= same
     return found
 
 
-def _compare(asked: DataFrame, before: bool) -> DataFrame:
-    """Sort each bucket and tell every portion which of its hashes others
-    have; with ``before`` only portions before it count."""
-
-    def compare(bucket: pa.Table) -> pa.Table:
-        bucket = bucket.sort_by("portion")
-        hashes = [np.cumsum(unpack(x, 8)) for x in bucket["hashes"].to_pylist()]
-        every = np.concatenate(hashes)
-        order = np.argsort(every, kind="stable")
-        same = np.diff(every[order]) == 0
-        tied = np.concatenate([[False], same])
-        if not before:
-            tied[:-1] |= same
-        found = np.zeros(len(every), bool)
-        found[order] = tied
-        bits = [np.packbits(x).tobytes() for x in np.split(found, np.cumsum([len(h) for h in hashes])[:-1])]
-        return pa.table({"portion": bucket["portion"], "bucket": bucket["bucket"], "bits": pa.array(bits, pa.binary())})
-
-    return asked.groupBy("bucket").applyInArrow(compare, "portion bigint, bucket bigint, bits binary")
+def _earlier(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Which hashes a portion before has too."""
+    order = np.argsort(hashes, kind="stable")
+    found = np.zeros(len(hashes), bool)
+    found[order[1:]] = np.diff(hashes[order]) == 0
+    return found
 
 
-def _asked(portions: DataFrame, hashes: Callable[[dict], np.ndarray], shift: int) -> DataFrame:
-    """The hashes of every portion by bucket, as differences."""
+def _to_bits(marks: np.ndarray) -> bytes:
+    return np.packbits(marks).tobytes()
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(len(batch)):
-                row = batch.slice(k, 1).to_pylist()[0]
-                found = hashes(row)
-                buckets, cuts = _buckets(found, shift)
-                steps = [pack(np.diff(found[a:b], prepend=np.uint64(0)), 8) for a, b in pairwise(cuts)]
-                yield pa.RecordBatch.from_pydict({
-                    "portion": pa.array(np.full(len(buckets), row["portion"]), pa.int64()),
-                    "bucket": pa.array(buckets, pa.int64()),
-                    "hashes": pa.array(steps, pa.binary()),
-                })
 
-    return portions.mapInArrow(ask, "portion bigint, bucket bigint, hashes binary")
+def _from_bits(data: bytes, count: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(data, np.uint8), count=count).astype(bool)
 
 
 def drop_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
@@ -171,47 +146,44 @@ def drop_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "tex
     if length <= PERIOD:
         raise ValueError(f"length must be over {PERIOD}")
     kind = docs.schema[id].dataType.simpleString()
-    portions = _portions(docs, id, text)
-    size = portions.agg(F.sum(F.octet_length("data"))).first()[0] or 1
+    portions, size, buckets = _portions(docs, id, text)
     # a few names may look alike by chance, which costs time only
     name_bits = min(64, math.ceil(math.log2(size)) + 6)
     spread = max(0, math.ceil(math.log2(size / BUCKET_HASHES)))
     name_shift = name_bits - max(0, spread - 2)
 
-    def names(row: dict) -> np.ndarray:
-        return _Texts(row, length, name_bits).names
+    def names(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        texts = _Texts(row, length, name_bits)
+        return texts.names, texts.often
 
-    def suffixes(row: dict) -> _Texts:
+    def hashed(row: dict) -> _Texts:
         texts = _Texts(row, length, name_bits)
-        texts.suffixes(_answers({a["bucket"]: a["bits"] for a in row["names"] or []}, texts.names, name_shift))
+        texts.hash_suffixes(read_replies(row["names"], texts.names, name_shift, _from_bits))
         return texts
 
-    def told(answers: DataFrame, name: str) -> DataFrame:
-        return answers.groupBy("portion").agg(F.collect_list(F.struct("bucket", "bits")).alias(name))
+    def suffixes(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        strings = hashed(row).strings
+        return strings, np.ones(len(strings), np.int64)
 
-    known = stored(_compare(_asked(portions.select("portion", "data", "first"), names, name_shift), before=False), "names")
-    near = portions.select("portion", "data", "first").join(told(known, "names"), "portion", "left")
-    earlier = stored(_compare(_asked(near, lambda row: suffixes(row).strings, 64 - spread), before=True), "suffixes")
+    texts = portions.select("portion", "data", "first")
+    found = stored(reply(ask(texts, names, name_shift), _elsewhere, _to_bits), "names")
+    texts = with_replies(texts, found, "names", buckets)
+    earlier = stored(reply(ask(texts, suffixes, 64 - spread), _earlier, _to_bits), "suffixes")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(len(batch)):
-                row = batch.slice(k, 1)
-                ids, row = row["ids"].flatten(), row.drop_columns("ids").to_pylist()[0]
-                texts = suffixes(row)
-                gone = texts.repeated(_answers({a["bucket"]: a["bits"] for a in row["strings"] or []}, texts.strings, 64 - spread))
-                # a run begins after a byte that stays, or with its text
-                before = np.append(False, gone)
-                before[texts.first] = False
-                begins = gone & ~before[:-1]
-                total = lambda marks: np.concatenate([[0], np.cumsum(marks)])[texts.first]
-                offset = total(~gone)
-                kept = pa.Array.from_buffers(
-                    pa.binary(), len(ids), [None, pa.py_buffer(offset.astype(np.int32)), pa.py_buffer(texts.data[~gone])]
-                )
-                counts = (pa.array(np.diff(x), pa.int64()) for x in (texts.first, total(gone), total(begins)))
-                yield pa.RecordBatch.from_arrays([ids, *counts, kept], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    whole = portions.join(told(known, "names"), "portion", "left").join(told(earlier, "strings"), "portion", "left")
+        for row in each_row(batches):
+            texts = hashed(row)
+            gone = texts.repeated(read_replies(row["suffixes"], texts.strings, 64 - spread, _from_bits))
+            # a run begins after a byte that stays, or with its text
+            before = np.append(False, gone)
+            before[texts.first] = False
+            total = lambda marks: np.concatenate([[0], np.cumsum(marks)])[texts.first]
+            offset, left = total(~gone).astype(np.int32), texts.data[~gone]
+            kept = pa.Array.from_buffers(pa.binary(), len(offset) - 1, [None, pa.py_buffer(offset), pa.py_buffer(left)])
+            counts = (pa.array(np.diff(x), pa.int64()) for x in (texts.first, total(gone), total(gone & ~before[:-1])))
+            yield pa.RecordBatch.from_arrays([pa.array(row["ids"], ids), *counts, kept], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
+
+    ids = docs.select(id).limit(0).toArrow().schema.types[0]
+    whole = with_replies(with_replies(portions, found, "names", buckets), earlier, "suffixes", buckets)
     schema = f"id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     return whole.mapInArrow(cut, schema).withColumnRenamed("id", id)

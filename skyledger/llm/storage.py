@@ -33,3 +33,16 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     with _shuffles_removed(spark):
         frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def stored_in_buckets(frame: DataFrame, key: str, buckets: int, purpose: str) -> DataFrame:
+    """The same, in buckets by ``key``: a later join on it with rows that are
+    repartitioned by ``key`` into as many parts leaves these rows in place."""
+    spark = frame.sparkSession
+    path = new_work_dir(spark, purpose)
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    with _shuffles_removed(spark):
+        frame.write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    rows = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only its name: the files stay
+    return rows

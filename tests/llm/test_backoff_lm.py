@@ -55,8 +55,7 @@ def test_two_words_of_context(spark, workdir):
 
 
 def test_totals_beyond_four_bytes():
-    keys = backoff_lm.pack(np.array([5]), backoff_lm.KEY_BYTES)
-    counts = backoff_lm.pack(np.array([(1 << 32) - 1]), 4)
-    bucket = pa.table({"portion": [1, 2], "size": [1, 1], "bucket": [0, 0], "keys": [keys] * 2, "counts": [counts] * 2})
-    totals = backoff_lm._answer(bucket, 5)["totals"].to_pylist()
-    assert [backoff_lm.unpack(t, 5).tolist() for t in totals] == [[(1 << 33) - 2]] * 2
+    """A word that is frequent in two portions has more occurrences than 32 bits can hold."""
+    keys, counts = np.array([5, 9, 5], np.uint64), np.array([4_000_000_000, 1, 4_000_000_000], np.uint64)
+    totals = backoff_lm._add_up(keys, counts)
+    assert backoff_lm.unpack(backoff_lm.pack(totals, 5), 5).tolist() == [8_000_000_000, 1, 8_000_000_000]
