@@ -13,6 +13,15 @@ also upserts its rows into the itinerary table under ``--tables-root``, and
 the per-origin rankings republish their tables there, and with ``--database``
 also in that database of the catalog.
 
+    python -m skyledger answer_request_log --tables-root /data/results --requests log.parquet --output out/answers
+
+Jobs on published tables read those under ``--tables-root`` as they stand:
+``answer_request_log``, ``lookup_carriers``, ``lookup_destinations``,
+``lookup_route_carriers`` and ``lookup_itinerary`` answer the requests of a
+Parquet log; ``count_results`` counts all tables, or those given by
+``--names``; ``list_itineraries`` and ``stored_itinerary_catalogue`` show what
+the itinerary table holds.
+
     python -m skyledger stream_best_carriers --landing in/ontime --output out/running
 
 Stream jobs read the delivered files of the folder ``--landing`` (or Parquet
@@ -34,6 +43,7 @@ from skyledger.plans import (
     history,
     ingest,
     itineraries,
+    lookups,
     network,
     popularity,
     prediction,
@@ -76,6 +86,18 @@ PUBLISHED = {
     "best_destinations_by_origin": "destinations_by_origin",
     "best_carriers_by_route": "carriers_by_route",
 }
+#: Jobs that answer a log of requests, and the published tables they read.
+REQUEST_JOBS = {
+    "answer_request_log": (lookups.answer_log, []),
+    "lookup_carriers": (lookups.lookup_carriers, ["carriers_by_origin"]),
+    "lookup_destinations": (lookups.lookup_destinations, ["destinations_by_origin"]),
+    "lookup_route_carriers": (lookups.lookup_route_carriers, ["carriers_by_route"]),
+    "lookup_itinerary": (lookups.lookup_itinerary, ["itineraries"]),
+}
+ITINERARY_TABLE_JOBS = {
+    "list_itineraries": lookups.list_itineraries,
+    "stored_itinerary_catalogue": lookups.itinerary_catalogue,
+}
 LINE_JOBS = {
     "flight_line_quarantine": ingest.flight_line_quarantine,
     "file_ingest_summary": ingest.file_ingest_summary,
@@ -132,10 +154,30 @@ def run_stream(spark: SparkSession, args) -> None:
         raise SystemExit(f"unknown job {args.job}")
 
 
+def run_on_tables(spark: SparkSession, args) -> None:
+    """Jobs that only read published tables."""
+    if not args.tables_root:
+        raise SystemExit("give --tables-root, the folder of the published tables")
+    if args.job in REQUEST_JOBS:
+        if not args.requests:
+            raise SystemExit("give --requests, the Parquet log of requests")
+        answer, names = REQUEST_JOBS[args.job]
+        tables = results.published_tables(spark, args.tables_root, *names)
+        out = answer(spark.read.parquet(args.requests), tables[names[0]] if names else tables)
+    elif args.job == "count_results":
+        names = args.names.split(",") if args.names else []
+        out = results.count_results(results.published_tables(spark, args.tables_root, *names))
+    else:
+        out = ITINERARY_TABLE_JOBS[args.job](results.read_itinerary_table(spark, args.tables_root))
+    _write_text(out, args.output, "\t")
+
+
 def run(spark: SparkSession, args) -> None:
     job = args.job
     if job.startswith("stream_"):
         return run_stream(spark, args)
+    if job in REQUEST_JOBS or job in ITINERARY_TABLE_JOBS or job == "count_results":
+        return run_on_tables(spark, args)
     numbered = job in NUMBERED_JOBS
     if job == "ingest_flights":
         write_parquet(ingest.ingest_flights(_lines(spark, args.flights, args.tables, "ontime_lines")), args.output)
@@ -201,6 +243,8 @@ def main(argv=None) -> None:
     parser.add_argument("--coupons", help="comma-separated paths or globs of coupon files")
     parser.add_argument("--tables", help="folder of line tables (ontime_lines, coupon_lines, itinerary_store)")
     parser.add_argument("--tables-root", help="folder of the published result tables")
+    parser.add_argument("--requests", help="Parquet log of requests to answer from the published tables")
+    parser.add_argument("--names", help="comma-separated names of published tables to count")
     parser.add_argument("--database", help="catalog database that lists the published ranking tables")
     parser.add_argument("--landing", help="folder where the files of a stream job land")
     parser.add_argument("--format", default="text", choices=["text", "lines"], help="format of the landing files")

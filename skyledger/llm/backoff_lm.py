@@ -26,7 +26,7 @@ from skyledger.llm.storage import stored, stored_in_buckets
 from skyledger.llm.words import FOLDED, in_portions, mix, scan_words
 
 #: Text bytes of a portion, and words of the corpus for each bucket.
-PORTION_BYTES, BUCKET_WORDS = 6 << 20, 2_000_000
+PORTION_BYTES, BUCKET_WORDS = 3 << 20, 2_000_000
 HASH_BITS = 56
 
 

@@ -4,7 +4,7 @@ Three ranking tables are dropped and republished whole on every run, so no
 row of an earlier run survives.  The itinerary table is never dropped: fresh
 best itineraries are upserted into it, keyed by ``(route, depart_date)``.
 All four tables are partitioned by origin (for itineraries, the first code of
-the route).
+the route), and itineraries below it by the month of departure.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from skyledger.sources.sinks import (
     read_result_table,
     table_exists,
     format_ranking,
+    partition_of,
     upsert_table,
 )
 
@@ -38,10 +39,9 @@ ITINERARY_SCHEMA = T.StructType(
 )
 
 
-def route_origin():
-    """The origin code of an itinerary: the text of ``route`` before its first
-    space."""
-    return F.substring_index(F.col("route"), " ", 1)
+#: The text of ``route`` before its first space.
+ROUTE_ORIGIN = "substring_index(route, ' ', 1)"
+BY_ORIGIN_AND_MONTH = {"origin_part": partition_of(ROUTE_ORIGIN), "month_part": "cast(depart_date div 100 as string)"}
 
 
 #: The group and the ranked item of each published ranking.
@@ -69,18 +69,25 @@ def upsert_itineraries(spark: SparkSession, root: str, stored: DataFrame, best:
     table as it is afterwards."""
     location = table_location(root, ITINERARY_TABLE)
     if table_exists(spark, location):
-        upsert_table(
-            spark, location, ITINERARY_SCHEMA, itineraries.as_store_rows(best), ["route", "depart_date"], route_origin()
-        )
+        fresh = materialize(itineraries.as_store_rows(best), "itineraries")
+        key = ["route", "depart_date"]
+        upsert_table(spark, location, ITINERARY_SCHEMA, fresh, key, BY_ORIGIN_AND_MONTH, months="month_part", bounded=True)
     else:
         # first run: the stored rows merged with the fresh ones are the table
-        merged = itineraries.merge_itineraries(stored, best)
-        create_table_if_missing(spark, location, merged.select(*ITINERARY_SCHEMA.fieldNames()), route_origin())
-    return read_result_table(spark, location, ITINERARY_SCHEMA)
+        create_itinerary_table(spark, root, itineraries.merge_itineraries(stored, best))
+    return read_itinerary_table(spark, root)
 
 
-def read_itinerary_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_result_table(spark, table_location(root, ITINERARY_TABLE), ITINERARY_SCHEMA)
+def create_itinerary_table(spark: SparkSession, root: str, rows: DataFrame) -> None:
+    """Create the itinerary table under ``root`` unless it is there already."""
+    location = table_location(root, ITINERARY_TABLE)
+    create_table_if_missing(spark, location, rows.select(*ITINERARY_SCHEMA.fieldNames()), BY_ORIGIN_AND_MONTH, bounded=True)
+
+
+def read_itinerary_table(spark: SparkSession, root: str, **options) -> DataFrame:
+    """The itinerary table; ``origin`` and ``month`` (``yyyymm``) read only
+    their partitions."""
+    return read_result_table(spark, table_location(root, ITINERARY_TABLE), ITINERARY_SCHEMA, BY_ORIGIN_AND_MONTH, **options)
 
 
 def rebuild_result_tables(
@@ -98,15 +105,22 @@ def rebuild_result_tables(
         table = publish_table(spark, ranking, listed, table_location(root, name), sort_by=["rank"])
         reports.append(_rows_per_origin(table, name, F.col("origin")))
     itin = upsert_itineraries(spark, root, stored, itineraries.best_itineraries(flights))
-    reports.append(_rows_per_origin(itin, ITINERARY_TABLE, route_origin()))
+    reports.append(_rows_per_origin(itin, ITINERARY_TABLE, F.expr(ROUTE_ORIGIN)))
     return reduce(DataFrame.unionByName, reports)
 
 
-def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The four tables under ``root`` read back with their declared schemas."""
-    out = {name: read_result_table(spark, table_location(root, name), ranking_schema(name)) for name in RANKING_TABLES}
-    out[ITINERARY_TABLE] = read_itinerary_table(spark, root)
-    return out
+def published_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table under ``root`` as it stands, with its partition columns."""
+    if name == ITINERARY_TABLE:
+        return read_itinerary_table(spark, root, keep_partitions=True)
+    if name not in RANKING_TABLES:
+        raise ValueError(f"no table {name}: the tables are {', '.join([*RANKING_TABLES, ITINERARY_TABLE])}")
+    return read_result_table(spark, table_location(root, name), ranking_schema(name), keep_partitions=True)
+
+
+def published_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
+    """The named tables under ``root``, by default all four."""
+    return {name: published_table(spark, root, name) for name in names or [*RANKING_TABLES, ITINERARY_TABLE]}
 
 
 def count_results(tables: dict[str, DataFrame]) -> DataFrame:

@@ -322,6 +322,19 @@ def lookup_itinerary(spark, folder):
     return lookups.lookup_itinerary(lookup_log(spark, folder), upsert_itineraries(spark, folder))
 
 
+def answer_request_log(spark, folder, root=None):
+    """Answers to all logged requests from the tables published below
+    ``root``; without ``root`` the tables are first built in a scratch folder."""
+    if root is None:
+        root = _work(spark, "tables")
+        rebuild_result_tables(spark, folder, root)
+    return lookups.answer_log(lookup_log(spark, folder), results.published_tables(spark, root))
+
+
+def stored_itinerary_catalogue(spark, folder):
+    return lookups.itinerary_catalogue(read_table(spark, folder, "itinerary_store"))
+
+
 def lookup_requests_unanswered(spark, folder):
     return lookups.lookup_requests_unanswered(
         lookup_log(spark, folder),

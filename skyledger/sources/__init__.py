@@ -10,7 +10,7 @@ from skyledger.sources.sinks import (
     upsert_table,
     create_table_if_missing,
     read_result_table,
-    PARTITION_COLUMN,
+    BY_ORIGIN,
     scratch_root,
     new_work_dir,
 )
@@ -25,7 +25,7 @@ __all__ = [
     "publish_table",
     "create_table_if_missing",
     "read_result_table",
-    "PARTITION_COLUMN",
+    "BY_ORIGIN",
     "upsert_table",
     "scratch_root",
     "new_work_dir",

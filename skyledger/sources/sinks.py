@@ -1,9 +1,10 @@
 """Writing results: text folders, Parquet tables and keyed result tables.
 
-Result tables are Parquet tables partitioned by ``origin`` so lookups by
-airport read one partition.  Ranking tables are dropped and republished whole;
-the itinerary table is upserted: a new row replaces the stored row with the
-same key and every other stored row stays.
+Result tables are Parquet tables partitioned by origin, the itinerary table
+also by month below it, so that lookups and upserts touch few partitions.
+Ranking tables are published whole, each version in a folder of its own; the
+itinerary table is upserted: a new row replaces the stored row with the same
+key and every other stored row stays.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,53 +92,73 @@ def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "over
     writer.parquet(path)
 
 
-PARTITION_COLUMN = "origin_part"
+#: Stands for an empty code in partition folders, where an empty value would
+#: be read back as null.
+EMPTY_CODE = "(empty)"
 
 
-def with_partition(
-    df: DataFrame, origin: Column | None = None, partition_column: str = PARTITION_COLUMN
-) -> DataFrame:
-    """Add the partition column: by default a copy of the origin code.
+def partition_of(code: str) -> str:
+    """SQL for the partition value of a code."""
+    return f"if({code} = '', '{EMPTY_CODE}', {code})"
+
+
+#: Partition columns and the SQL of their values; the values themselves stay in
+#: the rows.
+BY_ORIGIN = {"origin_part": partition_of("origin")}
+
+
+def with_partitions(df: DataFrame, partitions: dict[str, str]) -> DataFrame:
+    return df.withColumns({column: F.expr(value) for column, value in partitions.items()})
+
+
+def _versions(spark: SparkSession, location: str) -> DataFrame | None:
+    path = f"{location}/versions"
+    return spark.read.schema("version bigint").csv(path) if table_exists(spark, path, "text") else None
 
-    The code itself stays in the data files because an empty code would come
-    back as null from a partition folder name.
-    """
-    return df.withColumn(partition_column, F.col("origin") if origin is None else origin)
+
+def current_folder(spark: SparkSession, location: str) -> str:
+    """The folder of a table's latest published version; of a table without
+    versions, its location."""
+    versions = _versions(spark, location)
+    return location if versions is None else f"{location}/version={versions.agg(F.max('version')).first()[0]}"
 
 
 def read_result_table(
     spark: SparkSession,
     location: str,
     schema: T.StructType,
-    partition_column: str = PARTITION_COLUMN,
-    origin: str | None = None,
+    partitions: dict[str, str] = BY_ORIGIN,
+    keep_partitions: bool = False,
+    **only: str,
 ) -> DataFrame:
     """Read a result table with its declared column types (partition values
-    are never type-inferred) and without the partition column.  With
-    ``origin`` only that airport's partition is read."""
-    full = T.StructType(list(schema.fields) + [T.StructField(partition_column, T.StringType())])
-    table = spark.read.schema(full).parquet(location)
-    if origin is not None:
-        part = F.col(partition_column)
-        table = table.where(part.isNull() if origin == "" else part == origin)
-    return table.select(*schema.fieldNames())
+    are never type-inferred).  ``origin="AAA"`` reads only the partitions whose
+    ``origin_part`` is that code, and so on for other partition columns.  With
+    ``keep_partitions`` the partition columns stay, so that a join can name
+    them and skip partitions too."""
+    full = T.StructType(list(schema.fields) + [T.StructField(p, T.StringType()) for p in partitions])
+    table = spark.read.schema(full).parquet(current_folder(spark, location))
+    for name, value in only.items():
+        table = table.where(F.col(f"{name}_part") == (value or EMPTY_CODE))
+    return table if keep_partitions else table.select(*schema.fieldNames())
 
 
-def cluster_for_write(df: DataFrame, partition_column: str, bounded: bool = False) -> DataFrame:
-    """Cluster rows by the partition column for a partitioned write.
+def cluster_for_write(df: DataFrame, *partitions: str, bounded: bool = False) -> DataFrame:
+    """Cluster rows by the partition columns for a partitioned write.
 
     By default the ``rebalance`` hint lets adaptive execution size the write
     tasks from runtime statistics: small partitions are merged into one task
     (one file each), and a hot one, such as a hub airport holding a third of
     the rows, is split over several tasks, with no sampling pass over the
     input.  When every partition is small by construction (``bounded``, as
-    for top-k rankings), a plain hash repartition over the session's shuffle
-    parallelism writes each partition from one task, in parallel.
+    for top-k rankings, or one airport's itineraries of a month), a plain hash
+    repartition over the session's shuffle parallelism writes each partition
+    from one task, in parallel.
     """
     if bounded:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return df.repartition(n, F.col(partition_column))
-    return df.hint("rebalance", partition_column)
+        return df.repartition(n, *partitions)
+    return df.hint("rebalance", *partitions)
 
 
 def publish_table(
@@ -145,37 +166,42 @@ def publish_table(
     df: DataFrame,
     name: str | None,
     location: str,
-    origin: Column | None = None,
+    partitions: dict[str, str] = BY_ORIGIN,
     sort_by=None,
     bounded: bool = True,
 ) -> DataFrame:
-    """Publish ``df`` as the full new content of the table at ``location``,
-    partitioned by origin.  With ``name`` the catalog's table of that name is
-    dropped and created anew; without, the catalog is left alone.  ``bounded``: every origin holds few rows (as in a
-    top-k ranking), see ``cluster_for_write``.
-
-    Rows are range-clustered by partition and ``sort_by`` (see
-    ``cluster_for_write``) and sorted within each file, so that a lookup
-    reads a partition in rank order.  Overwriting the
-    location replaces every file of an earlier version.
+    """Publish ``df`` as the full new content of the table at ``location``.
+
+    The rows go to a folder of their own, ``<location>/version=<n>``, which
+    becomes the table only when all of them are written: a write that fails
+    leaves the version before readable, and so do readers that have begun on
+    it.  Earlier versions stay until someone deletes their folders.  With
+    ``name`` the catalog's table of that name is then dropped and created anew
+    on the new folder.  ``bounded``: see ``cluster_for_write``; ``sort_by``:
+    the order of rows within a partition.
     """
-    if name:
-        drop_table(spark, name)
-    out = cluster_for_write(with_partition(df, origin), PARTITION_COLUMN, bounded)
+    versions = _versions(spark, location)
+    version = 1 if versions is None else versions.agg(F.max("version")).first()[0] + 1
+    folder = f"{location}/version={version}"
+    out = cluster_for_write(with_partitions(df, partitions), *partitions, bounded=bounded)
     if sort_by:
-        out = out.sortWithinPartitions(PARTITION_COLUMN, *sort_by)
-    # the whole table, even where the session overwrites single partitions
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PARTITION_COLUMN)
+        out = out.sortWithinPartitions(*partitions, *sort_by)
+    # a version left half-written by an earlier run is replaced whole
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partitions)
     if name:
-        writer.option("path", location).format("parquet").saveAsTable(name)
+        writer.option("path", folder).format("parquet").saveAsTable(f"{name}_next")
     else:
-        writer.parquet(location)
-    return read_result_table(spark, location, df.schema)
+        writer.parquet(folder)
+    spark.range(1).select(F.lit(version)).coalesce(1).write.mode("append").csv(f"{location}/versions")
+    if name:
+        drop_table(spark, name)
+        spark.sql(f"ALTER TABLE {name}_next RENAME TO {name}")
+    return read_result_table(spark, location, df.schema, partitions)
 
 
-def table_exists(spark: SparkSession, location: str) -> bool:
+def table_exists(spark: SparkSession, location: str, source: str = "parquet") -> bool:
     try:
-        spark.read.parquet(location).limit(0).collect()
+        spark.read.format(source).load(location).limit(0).collect()
         return True
     except Exception as exc:  # a missing path is reported as an analysis error
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
@@ -184,22 +210,14 @@ def table_exists(spark: SparkSession, location: str) -> bool:
 
 
 def create_table_if_missing(
-    spark: SparkSession,
-    location: str,
-    initial: DataFrame,
-    origin: Column | None = None,
-    partition_column: str = PARTITION_COLUMN,
+    spark: SparkSession, location: str, initial: DataFrame, partitions: dict[str, str] = BY_ORIGIN, bounded: bool = False
 ) -> None:
     """Create a partitioned table at ``location`` from ``initial`` unless one
     already exists there (a later run upserts into it instead)."""
     if table_exists(spark, location):
         return
-    (
-        cluster_for_write(with_partition(initial, origin, partition_column), partition_column)
-        .write.mode("errorifexists")
-        .partitionBy(partition_column)
-        .parquet(location)
-    )
+    rows = cluster_for_write(with_partitions(initial, partitions), *partitions, bounded=bounded)
+    rows.write.mode("errorifexists").partitionBy(*partitions).parquet(location)
 
 
 def upsert_table(
@@ -208,13 +226,16 @@ def upsert_table(
     schema: T.StructType,
     updates: DataFrame,
     key,
-    origin: Column | None = None,
-    partition_column: str = PARTITION_COLUMN,
+    partitions: dict[str, str] = BY_ORIGIN,
+    months: str | None = None,
+    bounded: bool = False,
 ) -> None:
     """Merge ``updates`` into the partitioned Parquet table at ``location``.
 
     Only the partitions that receive updates are rewritten: their stored rows
     without an update keep their values, updated keys take the new values.
+    ``months`` names a partition column of few values: partitions of months
+    without updates are not even read.
     The write is a dynamic partition overwrite: Spark writes the merged
     partitions to a staging folder of the job and swaps them in at commit,
     after every task has finished reading the stored rows.  A job that fails
@@ -223,20 +244,12 @@ def upsert_table(
     again completes it.  ``updates`` must hold one row per key.
     """
     key = [key] if isinstance(key, str) else list(key)
-    columns = schema.fieldNames()
-    p = partition_column
-    full = T.StructType(list(schema.fields) + [T.StructField(p, T.StringType())])
-    stored = spark.read.schema(full).parquet(location)
-    updates = with_partition(updates.select(*columns), origin, p)
-    touched = updates.select(p).distinct()
-    kept = stored.join(touched, stored[p].eqNullSafe(touched[p]), "left_semi").join(
-        updates.select(*key), key, "left_anti"
-    )
-    merged = kept.unionByName(updates)
-    (
-        cluster_for_write(merged, p)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(p)
-        .parquet(location)
-    )
+    updates = with_partitions(updates.select(*schema.fieldNames()), partitions)
+    stored = read_result_table(spark, location, schema, partitions, keep_partitions=True)
+    if months:
+        stored = stored.where(F.col(months).isin([r[0] for r in updates.select(months).distinct().collect()]))
+    touched = updates.select(*partitions).distinct()
+    same = [stored[p].eqNullSafe(touched[p]) for p in partitions]
+    kept = stored.join(touched, same, "left_semi").join(updates.select(*key), key, "left_anti")
+    merged = cluster_for_write(kept.unionByName(updates), *partitions, bounded=bounded)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(location)

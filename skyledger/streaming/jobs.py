@@ -301,7 +301,6 @@ def stream_best_itineraries(
     batch rewrites the same values.  Returns the itinerary table.
     """
     itin_root = output_dir.rstrip("/")
-    itin_location = results.table_location(itin_root, results.ITINERARY_TABLE)
     legs_location = f"{itin_root}/legs"
     flights = stream_flights(
         spark, input_dir, max_files_per_trigger=max_files_per_trigger, source_format=source_format
@@ -317,13 +316,13 @@ def stream_best_itineraries(
         try:
             if changed.isEmpty():
                 return
-            date_part = F.date_format("date", "yyyy-MM")
+            by_month = {LEG_PARTITION: "date_format(date, 'yyyy-MM')"}
             if table_exists(spark, legs_location):
                 upsert_table(
-                    spark, legs_location, LEG_SCHEMA, changed, ["date", "origin", "dest", "leg"], date_part, LEG_PARTITION
+                    spark, legs_location, LEG_SCHEMA, changed, ["date", "origin", "dest", "leg"], by_month, LEG_PARTITION
                 )
             else:
-                create_table_if_missing(spark, legs_location, changed, date_part, LEG_PARTITION)
+                create_table_if_missing(spark, legs_location, changed, by_month)
             touched = (
                 changed.select(
                     F.when(F.col("leg") == "first", F.col("dest")).otherwise(F.col("origin")).alias("via"),
@@ -353,7 +352,5 @@ def stream_best_itineraries(
 
     run_to_completion(best_legs, checkpoint_dir, "update", foreach_batch=write)
     # with no landed line yet the table holds the stored rows
-    create_table_if_missing(
-        spark, itin_location, stored.select(*results.ITINERARY_SCHEMA.fieldNames()), results.route_origin()
-    )
+    results.create_itinerary_table(spark, itin_root, stored)
     return results.read_itinerary_table(spark, itin_root)

@@ -3,13 +3,13 @@
 import os
 
 from skyledger import cli
-from skyledger.plans import ingest, popularity, rankings
+from skyledger.plans import ingest, popularity, rankings, results
 from tests.fixtures import golden_coupon_texts, golden_flight_texts, lines_df
 
 
 class Args:
     def __init__(self, **kw):
-        self.flights = self.coupons = self.tables = self.tables_root = self.database = self.landing = None
+        self.flights = self.coupons = self.tables = self.tables_root = self.database = self.landing = self.requests = self.names = None
         self.format = "text"
         self.__dict__.update(kw)
 
@@ -63,3 +63,25 @@ def test_rebuild_and_streams_from_files(spark, workdir):
     run("stream_carrier_counts", landing=f"{workdir}/in")
     counts = spark.read.parquet(f"{workdir}/stream_carrier_counts/snapshots")
     assert sorted((r.carrier, r.frequency) for r in counts.collect()) == [("AA", 4), ("DL", 2), ("UA", 3), ("WN", 3)]
+
+
+def test_jobs_on_published_tables(spark, workdir):
+    """Requests are made up; answers come from the tables alone, whose input is gone."""
+    flights = ingest.ingest_flights(lines_df(spark, golden_flight_texts()))
+    stored = spark.createDataFrame([("AAA BBB CCC", 20240101, "ZZ", "YY", 9.5)], results.ITINERARY_SCHEMA)
+    results.rebuild_result_tables(spark, flights, stored, f"{workdir}/tables")
+    log = [(1, "carriers", "AAA", None, None, None), (2, "itinerary", "AAA", "CCC", "BBB", "20240101"), (3, "carriers", "aaa", None, None, None), (4, "weather", "AAA", None, None, None)]
+    schema = "request_id long, kind string, origin string, dest string, via string, depart_date string"
+    spark.createDataFrame(log, schema).write.parquet(f"{workdir}/log")
+
+    def run(job, **kw):
+        cli.run(spark, Args(job=job, output=f"{workdir}/{job}", tables_root=f"{workdir}/tables", **kw))
+        return sorted(r.value for r in spark.read.text(f"{workdir}/{job}").collect())
+
+    answers = run("answer_request_log", requests=f"{workdir}/log")
+    ranked = [f"1\tcarriers\ttrue\t{r['rank']}\t{r.carrier}\t{r.avg_delay}" for r in rankings.best_carriers_by_origin(flights).where("origin = 'AAA'").collect()]
+    assert answers == sorted([*ranked, "2\titinerary\ttrue\t1\tZZ YY\t9.5", "3\tcarriers\tfalse\t0\t\t", "4\tweather\tfalse\t0\t\t"])
+    assert run("lookup_itinerary", requests=f"{workdir}/log") == ["2\tAAA BBB CCC\t20240101\tZZ\tYY\t9.5"]
+    assert run("count_results", names="itineraries") == ["itineraries\t3"]
+    assert "AAA BBB CCC\t20240101" in run("list_itineraries")
+    assert "AAA BBB CCC\t2\t20080228\t20240101" in "".join(run("stored_itinerary_catalogue"))

@@ -1,10 +1,13 @@
 """Result tables: republishing replaces everything, upserts are idempotent,
 empty codes survive, text exports read back equal."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
-from skyledger.plans import ingest, itineraries, results, rankings
-from skyledger.sources.sinks import publish_table, read_text_lines, write_text_lines
+from skyledger.plans import ingest, itineraries, lookups, results, rankings
+from skyledger.sources.sinks import publish_table, read_result_table, read_text_lines, write_text_lines
 from tests.compare import assert_same_rows
 from tests.fixtures import golden_flight_texts, lines_df
 
@@ -66,9 +69,6 @@ def test_export_reads_back(spark, workdir):
 
 
 def test_lookup_of_the_empty_code_reads_its_partition(spark, workdir):
-    from skyledger.plans import lookups
-    from skyledger.sources.sinks import read_result_table
-
     schema = "origin string, rank bigint, carrier string, avg_delay double"
     rows = spark.createDataFrame([("", 1, "UA", 2.675), ("AAA", 1, "DL", 0.0), (" AAA", 1, "WN", 1.0)], schema)
     loc = f"{workdir}/t_empty"
@@ -93,3 +93,55 @@ def test_every_checked_line_is_in_one_table(spark, workdir):
     # the header, junk causes, an impossible date, a blank time and the short line
     assert rejected == {1: "header", 8: "bad_cause", 10: "bad_cause", 11: "bad_date", 12: "bad_time", 13: "short"}
     assert flights == set(range(1, len(texts) + 1)) - rejected.keys()
+
+
+STORE = "route string, depart_date int, origin_carrier string, dest_carrier string, delay double"
+
+
+def _files(folder):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(folder) for f in names if f.startswith("part-")}
+
+
+def test_upsert_leaves_other_months_alone(spark, workdir):
+    """Routes and delays are made up; the second batch corrects an old date late."""
+    rows = [("AAA B C", 20250105, "X", "X", 9.0), ("AAA B D", 20250130, "X", "X", 8.0), ("AAA B C", 20250203, "X", "X", 7.0), ("EEE B C", 20250105, "X", "X", 6.0)]
+    results.create_itinerary_table(spark, workdir, spark.createDataFrame(rows, STORE))
+    before = _files(f"{workdir}/itineraries")
+    best = "route string, depart_date int, first_carrier string, second_carrier string, total_delay double"
+    late = spark.createDataFrame([("AAA B C", 20250105, "Y", "Z", 1.0)], best)
+    table = results.upsert_itineraries(spark, workdir, None, late)
+    assert {tuple(r) for r in table.collect()} == {("AAA B C", 20250105, "Y", "Z", 1.0), *rows[1:]}
+    after = _files(f"{workdir}/itineraries")
+    same = {f for f in before if after.get(f) == before[f]}
+    assert len(before) == 3 and {f.split("itineraries/")[1].rsplit("/", 1)[0] for f in same} == {"origin_part=AAA/month_part=202502", "origin_part=EEE/month_part=202501"}
+    one = results.read_itinerary_table(spark, workdir, origin="AAA", month="202502")
+    assert len(one.inputFiles()) == 3 and [r.delay for r in one.collect()] == [7.0]
+
+
+def test_failed_publication_leaves_the_old_table(spark, workdir):
+    schema = "origin string, rank bigint, carrier string, avg_delay double"
+    old = spark.createDataFrame([("AAA", 1, "DL", 0.5)], schema)
+    publish_table(spark, old, "t_failed", f"{workdir}/t")
+    broken = old.withColumn("carrier", F.raise_error(F.lit("no carrier")).cast("string"))
+    with pytest.raises(Exception, match="no carrier"):
+        publish_table(spark, broken, "t_failed", f"{workdir}/t")
+    assert spark.table("t_failed").count() == read_result_table(spark, f"{workdir}/t", old.schema).count() == 1
+    publish_table(spark, old.withColumn("carrier", F.lit("UA")), "t_failed", f"{workdir}/t")
+    assert [r.carrier for r in spark.table("t_failed").collect()] == ["UA"]
+
+
+def test_requests_read_only_the_partitions_they_ask_for(spark, workdir):
+    """The other partitions' files are damaged: a job that read them would fail."""
+    schema = "origin string, rank bigint, carrier string, avg_delay double"
+    others = [(f"B{k}", 1, "UA", 2.0) for k in range(40)]
+    rows = spark.createDataFrame([("AAA", 1, "DL", 0.5), ("", 1, "WN", 3.0), *others], schema)
+    publish_table(spark, rows, None, f"{workdir}/t")
+    for file in _files(f"{workdir}/t"):
+        if "origin_part=B" in file:
+            with open(file, "wb") as out:
+                out.write(b"damaged" * 300)
+    spark.createDataFrame([(1, "carriers", "AAA"), (2, "carriers", ""), (3, "destinations", "B1")], "request_id long, kind string, origin string").write.parquet(f"{workdir}/log")
+    table = read_result_table(spark, f"{workdir}/t", rows.schema, keep_partitions=True)
+    answers = lookups.lookup_carriers(spark.read.parquet(f"{workdir}/log"), table)
+    assert sorted(map(tuple, answers.collect())) == [(1, 1, "DL", 0.5), (2, 1, "WN", 3.0)]
+    assert "dynamicpruning" in answers._jdf.queryExecution().executedPlan().toString()
