@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from skyledger.llm.storage import stored
 from skyledger.llm.words import PLAIN, Alphabet, in_portions, mix, runs_of_words, scan_words
 
-#: Labelled documents that the rules are learned from, at most: those whose
-#: hashed ids are smallest.  Statistics and verdicts cover all documents.
+#: Labelled documents that the rules are learned from: about so many, drawn by
+#: the hashes of their ids.  Statistics and verdicts cover all documents.
 LABELLED_ROWS = 20_000
 
 FEATURES = ["symbol_share", "capital_share", "digit_share", "exclamation_share", "repeat_share", "duplicate_line_share", "word_length", "words_a_line"]
@@ -137,7 +137,7 @@ def _grow(values: dict[str, np.ndarray], bad: np.ndarray) -> Rule:
     """Add the condition with the largest information gain until no good row is left."""
     rule: Rule = []
     inside = np.ones(len(bad), bool)
-    while (~bad[inside]).any() and len(rule) < 4:
+    while (~bad[inside]).any():
         p, n = bad[inside].sum(), (~bad[inside]).sum()
         best, found = 0.0, None
         for name, x in values.items():
@@ -165,7 +165,7 @@ def _prune(rule: Rule, values: dict[str, np.ndarray], bad: np.ndarray) -> Rule:
     return max((rule[:k] for k in range(len(rule), 0, -1)), key=worth, default=[])
 
 
-def learn_rules(values: dict[str, np.ndarray], bad: np.ndarray, precision: float = 0.95, most: int = 12) -> list[Rule]:
+def learn_rules(values: dict[str, np.ndarray], bad: np.ndarray, precision: float = 0.95) -> list[Rule]:
     """An ordered list of rules for bad rows, each of the asked precision on
     rows that it was not grown on.  Rows come in any fixed order: two of three
     grow rules, the third prunes and judges them."""
@@ -173,7 +173,7 @@ def learn_rules(values: dict[str, np.ndarray], bad: np.ndarray, precision: float
     rules: list[Rule] = []
     left = np.ones(len(bad), bool)
     pick = lambda rows: ({k: v[rows] for k, v in values.items()}, bad[rows])
-    while len(rules) < most and bad[left & ~judge].sum() >= 5:
+    while bad[left & ~judge].sum() >= 5:
         held, truth = pick(left & judge)
         rule = _prune(_grow(*pick(left & ~judge)), held, truth)
         rows = _covered(rule, held, len(truth))
@@ -211,10 +211,11 @@ def judge_quality(
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counted = stored(text_statistics(docs, id, text), "statistics").withColumn("base_failed", base)
     known = labels.select(F.col(id).alias("id"), F.col(quality).alias("quality")).where("quality is not null")
-    sample = counted.where("not base_failed").join(known, "id")
+    sample = stored(counted.where("not base_failed").join(known, "id"), "examples")
     drawn = f"id.{drawn_by}" if drawn_by else "id"
-    order = [F.xxhash64(drawn), drawn, "quality", *_COUNTS]
-    rows = sample.orderBy(*order).limit(LABELLED_ROWS).select("quality", *FEATURES).toPandas()
+    share = min(1.0, LABELLED_ROWS / max(1, sample.count()))
+    rows = sample.where(F.pmod(F.xxhash64(drawn), F.lit(1 << 30)) < share * (1 << 30))
+    rows = rows.orderBy(F.xxhash64(drawn), drawn, "quality", *_COUNTS).select("quality", *FEATURES).toPandas()
     rules = learn_rules({c: rows[c].to_numpy() for c in FEATURES}, rows["quality"].to_numpy() == 0)
     judged = counted.withColumn("rule", rule_number(rules))
     kept = ~F.col("base_failed") & F.col("rule").isNull()

@@ -91,6 +91,10 @@ class FormatAutomaton:
         scores = sorted(self.score(v) for v in values)
         #: Nearly all labelled values score as high as this.
         self.threshold = scores[len(scores) // 50] if scores else math.inf
+        plain = sorted(self._characters(v)[0] / len(v) for v in values)
+        #: Nearly no labelled value has more of the likeliest characters, as a
+        #: plain number has among hexadecimal values.
+        self.plainest = plain[-1 - len(plain) // 50] if plain else math.inf
 
     def _alike(self, a: int, b: int) -> bool:
         pairs = [(a, b)]
@@ -142,20 +146,25 @@ class FormatAutomaton:
                 else:
                     self.next[a][c] = to
 
-    def score(self, value: str) -> float:
-        """Mean log-likelihood of the value's characters and its end."""
+    def _characters(self, value: str) -> tuple[float, int]:
+        """Log-likelihood of the value's characters, and the state after them."""
         state, total = 0, 0.0
         for c in value.translate(_CLASSES):
             if c not in self.next[state]:
-                return -math.inf
+                return -math.inf, state
             total += math.log(self.taken[state][c] / self.seen[state])
             state = self.next[state][c]
-        if not self.ends[state]:
+        return total, state
+
+    def score(self, value: str) -> float:
+        """Mean log-likelihood of the value's characters and its end."""
+        total, state = self._characters(value)
+        if total == -math.inf or not self.ends[state]:
             return -math.inf
         return (total + math.log(self.ends[state] / self.seen[state])) / (len(value) + 1)
 
     def accepts(self, value: str) -> bool:
-        return self.score(value) >= self.threshold
+        return self.score(value) >= self.threshold and self._characters(value)[0] <= self.plainest * len(value)
 
     def parts(self, run: str) -> list[tuple[int, int]]:
         """Start and end of the accepted parts of a run, ascending.
@@ -192,7 +201,8 @@ class FormatAutomaton:
         found = []
         while chosen:
             start, end, chosen = chosen
-            found.append((start, end))
+            if self.accepts(run[start:end]):
+                found.append((start, end))
         return found[::-1]
 
 

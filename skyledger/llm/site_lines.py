@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.storage import stored
 
-_UNSEEN = r"(?is)<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>|<!doctype[^>]*>"
-_BREAKS = r"(?i)</?(address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*+>"
+# an unclosed comment or script runs to the end, a tag to the next "<" at most,
+# so that no text is searched twice
+_UNSEEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style|template|noscript)\b.*?(?:</\1\s*+>|\z)|<!doctype[^<>]*+>"
+_BREAKS = r"(?i)</?(address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^<>]*+>"
 
 
 def page_lines(html: Column) -> Column:
     """The visible lines of a page: text between block tags, without other
     tags, blanks joined and cut at both ends, empty lines left out."""
     text = F.regexp_replace(F.regexp_replace(html, _UNSEEN, " "), _BREAKS, "\v")
-    text = F.regexp_replace(F.regexp_replace(text, r"</?[A-Za-z][^>]*+>", ""), r"[ \t\r\n\f]++", " ")
+    text = F.regexp_replace(F.regexp_replace(text, r"</?[A-Za-z][^<>]*+>", ""), r"[ \t\r\n\f]++", " ")
     return F.filter(F.transform(F.split(text, "\v"), lambda x: F.trim(x)), lambda x: x != "")
 
 
@@ -31,14 +33,16 @@ def url_host(url: Column) -> Column:
 
 def site_boilerplate(pages: DataFrame, ratio: float, least_pages: int) -> DataFrame:
     """``host, boilerplate``: hashes of the lines on more than ``ratio`` of a
-    host's pages, and on ``least_pages`` at least.
+    host's pages, and on ``least_pages`` at least.  Pages with the same lines,
+    as one page under several URLs, count once.
 
     A host has no more such lines than its pages have on average, divided by
     ``ratio``, so each list is short however large the host.
     """
-    hosts = pages.groupBy("host").agg(F.count("*").alias("pages"))
+    pages = pages.withColumn("page", F.xxhash64("lines"))
+    hosts = pages.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     line = F.explode(F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))).alias("line")
-    on = pages.select("host", line).groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
+    on = pages.select("host", "page", line).distinct().groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
     common = on.join(hosts, "host").where(F.col("n") > ratio * F.col("pages"))
     return common.groupBy("host").agg(F.collect_list("line").alias("boilerplate"))
 
@@ -51,7 +55,8 @@ def drop_site_lines(
 
     A line that a page repeats counts once for that page.  Pages without a
     host belong to no site and keep all lines; a null or empty page has none.
-    Repeated rows are pages of their own; other columns are ignored; an empty
+    Repeated rows and copies under other URLs keep their text like a single
+    page; other columns are ignored; an empty
     table gives an empty result.
     """
     host = F.coalesce(url_host(F.col(url)), F.lit(""))

@@ -131,7 +131,8 @@ def mix_sources(
     placed = stored(_placed(sizes, targets), "places")
 
     uses = mix_slots(targets, block_words, shards, seed).groupBy("source_no", "block")
-    uses = uses.agg(F.sum(F.floor("share")).alias("times"), F.sum(F.col("share") % 1).alias("part"))
+    # written first: their number grows with the corpus, which no estimate would show
+    uses = stored(uses.agg(F.sum(F.floor("share")).alias("times"), F.sum(F.col("share") % 1).alias("part")), "uses")
     last = F.floor((F.col("start") + F.col("size") - 1) / block_words)
     lying = placed.where("size > 0").select(
         "id", "source_no", "start", "size", "source_size", F.explode(F.sequence(F.floor(F.col("start") / block_words), last)).alias("block")
@@ -149,23 +150,17 @@ def mix_sources(
     return full.select(F.col("id").alias(id), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, id: str = "doc_id", **options) -> DataFrame:
-    """The documents as often as a mix takes them, whole: the share taken,
-    rounded up or down by a draw on the id.  Columns stay as they are; rows
-    that repeat an id share its number; rows without an id are left out."""
-    taken = mix_sources(docs, id, **options).where("size > 0").groupBy(id).agg((F.sum("taken") / F.sum("size")).alias("share"))
-    draw = F.pmod(F.xxhash64(F.col(id), F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
-    copies = taken.select(id, F.floor(F.col("share") + draw).cast("int").alias("_copies")).where("_copies > 0")
-    return docs.join(copies, id).select(*docs.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
-
-
 def mixed_blocks(
     docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source", block_words: int = 64, shards: int = 256, seed: int = 0
 ) -> DataFrame:
-    """The text of a mix: ``shard`` and ``slot`` with the columns of ``docs``.
+    """The text of a mix: the columns of ``docs`` and ``mix_place``, by whose
+    fields ``shard, draw, source_no, slot, start, ends`` the rows follow each
+    other: shard by shard, and in each in a random order of slots.
 
     A slot's block may reach over several documents of its source; each gives
     a row, whose text is the document's part of the block with all blanks.
+    ``start`` counts the words before it in the block; ``ends`` tells whether
+    the document ends with it.  A column named ``mix_place`` gives way.
     Null and empty texts give no rows.  The same rows give the same mix, in
     whatever order; repeated rows and rows without an id count each.
     """
@@ -173,7 +168,7 @@ def mixed_blocks(
     own = [F.col(source).alias("source"), size, F.xxhash64(id, text).alias("deal")]
     sizes = stored(docs.select(*own), "sizes")
     targets = stored(source_targets(sizes), "targets")
-    numbers = F.broadcast(targets.select(F.col("source").alias("name"), "source_no", "source_size"))
+    numbers = targets.select(F.col("source").alias("name"), "source_no", "source_size")
     chunk = F.pmod("deal", F.lit(sizes.count() // TEXTS_A_CHUNK + 1)).alias("chunk")
 
     def numbered(rows: DataFrame) -> DataFrame:
@@ -191,20 +186,27 @@ def mixed_blocks(
 
     # words put before a text make its first part end where the block does
     start = F.col("base") + F.col("inside")
-    rows = rows.select("doc", "text", "source_no", "source_size", F.floor(start / block_words).alias("first"), (start % block_words).cast("int").alias("lead"))
+    last = F.floor((start + F.col("size") - 1) / block_words).alias("last")
+    lead = (start % block_words).cast("int").alias("lead")
+    rows = rows.select("doc", "text", "source_no", "source_size", F.floor(start / block_words).alias("first"), last, lead)
     filled = F.concat(F.repeat(F.lit("w "), F.col("lead")), "text")
     parts = rows.select(
-        "doc", "source_no", "source_size", "first", "lead", F.posexplode(F.regexp_extract_all(filled, F.lit(WORDS % block_words), F.lit(0))).alias("k", "part")
+        "doc", "source_no", "source_size", "first", "last", "lead", F.posexplode(F.regexp_extract_all(filled, F.lit(WORDS % block_words), F.lit(0))).alias("k", "part")
     )
     lead = F.when(F.col("k") == 0, F.col("lead")).otherwise(0)
     parts = parts.select(
-        "doc", "source_no", "source_size", (F.col("first") + F.col("k")).alias("block"), lead.alias("lead"), F.substr("part", 2 * lead + 1).alias("part")
+        "doc", "source_no", "source_size", "last", (F.col("first") + F.col("k")).alias("block"), lead.alias("lead"), F.substr("part", 2 * lead + 1).alias("part")
     )
-    mixed = parts.join(mix_slots(targets, block_words, shards, seed), ["source_no", "block"])
+    # written first: see mix_sources
+    mixed = parts.join(stored(mix_slots(targets, block_words, shards, seed), "slots"), ["source_no", "block"])
     # a source's last slot takes only the first words of its block
     in_block = F.least(F.lit(block_words), F.col("source_size") - F.col("block") * block_words)
     reach = (F.round(F.col("share") * in_block) - F.col("lead")).cast("int")
     words = F.regexp_extract_all("part", F.lit(WORDS % 1), F.lit(0))
     cut = F.when(F.col("share") == 1, F.col("part")).when(reach > 0, F.array_join(F.slice(words, 1, F.greatest(reach, F.lit(1))), ""))
-    mixed = mixed.select("shard", "slot", "doc", cut.alias("part")).where("part is not null")
-    return mixed.select("shard", "slot", *(F.col("part").alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns))
+    ends = ((F.col("block") == F.col("last")) & (cut == F.col("part"))).alias("ends")
+    draw = F.xxhash64(F.lit(seed), "slot", "source_no").alias("draw")
+    place = F.struct("shard", draw, "source_no", "slot", F.col("lead").alias("start"), ends)
+    mixed = mixed.select("doc", cut.alias("text"), place.alias("mix_place")).where("text is not null")
+    own = (F.col("text").alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns if c != "mix_place")
+    return mixed.select(*own, "mix_place")

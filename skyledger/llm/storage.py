@@ -24,12 +24,36 @@ def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_CLEAN_UP, before)
 
 
-def stored(frame: DataFrame, purpose: str) -> DataFrame:
+#: Folders of tables that a run will remove, while one is open.
+_removable: list[list[str]] = []
+
+
+@contextmanager
+def tables_removed(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables stored meanwhile when the block ends, but for lasting
+    ones.  What is read from them has to be written by then."""
+    _removable.append([])
+    try:
+        yield
+    finally:
+        for path in _removable.pop():
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _new_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
+    path = new_work_dir(spark, purpose)
+    if _removable and not lasting:
+        _removable[-1].append(path)
+    return path
+
+
+def stored(frame: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
     """Write the rows to a new folder below the session's checkpoint folder,
     which all executors share, and read them from there: later steps neither
     repeat the work nor lose it with an executor."""
     spark = frame.sparkSession
-    path = new_work_dir(spark, purpose)
+    path = _new_folder(spark, purpose, lasting)
     with _shuffles_removed(spark):
         frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
@@ -39,7 +63,7 @@ def stored_in_buckets(frame: DataFrame, key: str, buckets: int, purpose: str) ->
     """The same, in buckets by ``key``: a later join on it with rows that are
     repartitioned by ``key`` into as many parts leaves these rows in place."""
     spark = frame.sparkSession
-    path = new_work_dir(spark, purpose)
+    path = _new_folder(spark, purpose)
     name = path.rsplit("/", 1)[1].replace("-", "_")
     with _shuffles_removed(spark):
         frame.write.bucketBy(buckets, key).option("path", path).saveAsTable(name)

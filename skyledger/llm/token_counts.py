@@ -5,7 +5,7 @@ both start a piece at the same character, their encodings agree from there
 on, because the cutting pattern never looks back: the count goes over from
 one to the other at that place.  If no piece starts at the same character in
 both, as in a very long word, the overlap doubles, in the end to the whole
-chunk, which then grows.
+chunk, which then doubles too.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def spliced_length(tokens: Encoder, text: str, chunk: int = CHUNK, overlap: int
             common = next((at for at in both if at in known and at < sure and known[at] >= skip), None)
             width *= 2
         if common is None:
-            end += chunk
+            end += end - start
             now = tokens.encode(text[start:end])
             continue
         total += known[common] - skip

@@ -13,8 +13,9 @@ A record is, in little-endian order:
 
 A masked checksum is the CRC turned right by 15 bits plus a constant, so that
 records inside records do not check themselves.  Records follow each other in
-ascending order of ids, within files and from file to file.  Spark's own text
-writer and binary reader move the bytes, so the files may be in any store
+a given order, by default that of ids, within files and from file to file.
+They lie in ``<path>/records``, the index in ``<path>/index``.  Spark's own
+text writer and binary reader move the bytes, so the files may be in any store
 that Spark can reach, and only committed ones appear.
 """
 
@@ -36,7 +37,7 @@ from skyledger.llm.storage import stored
 from skyledger.llm.words import in_portions
 
 #: Text bytes of a file; a single longer text makes a longer file.
-FILE_BYTES = 12 << 20
+FILE_BYTES = 32 << 20
 
 _HEAD = struct.Struct("<QI")
 _KEY = struct.Struct("<BqB")
@@ -70,10 +71,27 @@ def parse(content: memoryview, at: int) -> tuple[int | None, np.ndarray, int]:
     return id if has_id else None, np.frombuffer(payload[_KEY.size :], f"<u{width}"), end + 5
 
 
-def write_records(docs: DataFrame, path: str, tokenizer: str, id: str = "doc_id", text: str = "text", end_id: int = 0) -> None:
-    """Encode every text, append ``end_id``, and write the records to a new folder."""
+def write_records(
+    docs: DataFrame,
+    path: str,
+    tokenizer: str,
+    id: str = "doc_id",
+    text: str = "text",
+    end_id: int = 0,
+    order: str | None = None,
+    ends: str | None = None,
+) -> None:
+    """Encode every text and write the records to a new folder.
+
+    They follow each other by ``order``, or else by id, null first, and text.
+    ``end_id`` is appended where the column ``ends`` is true, by default to
+    each.  Null and empty texts have no other token.  Repeated rows are
+    written each; other columns are ignored; an empty table gives no record.
+    """
     spec = definition(docs.sparkSession, tokenizer)
-    rows = docs.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text"))
+    ended = F.coalesce(F.col(ends), F.lit(False)) if ends else F.lit(True)
+    place = F.col(order) if order else F.lit(0)
+    rows = docs.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text"), ended.alias("ended"), place.alias("place"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,18 +99,20 @@ def write_records(docs: DataFrame, path: str, tokenizer: str, id: str = "doc_id"
         width = 2 if max(tokens.tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else 4
         end = tokens.bytes_of([end_id])
         for batch in in_portions(batches, "text"):
-            texts = pc.fill_null(batch["text"], "").to_pylist()
-            records = [frame(i, tokens.ids(t) + end, width) for i, t in zip(batch["id"].to_pylist(), texts, strict=True)]
+            texts = zip(batch["id"].to_pylist(), pc.fill_null(batch["text"], "").to_pylist(), batch["ended"].to_pylist(), strict=True)
+            records = [frame(i, tokens.ids(t) + (end if ended else b""), width) for i, t, ended in texts]
             yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
 
-    ordered = rows.repartitionByRange(size // FILE_BYTES + 1, "id").sortWithinPartitions("id", "text")
+    by = ["place", "id"] if order else ["id"]
+    ordered = rows.repartitionByRange(size // FILE_BYTES + 1, *by).sortWithinPartitions(*by, "text").drop("place")
     # the bytes pass through the text writer as they are
-    ordered.mapInArrow(encode, "record binary").select(F.col("record").cast("string").alias("value")).write.text(path)
+    ordered.mapInArrow(encode, "record binary").select(F.col("record").cast("string").alias("value")).write.text(f"{path}/records")
 
 
 def index_records(spark: SparkSession, path: str) -> DataFrame:
-    """The offset index, from the files: ``id, file, offset, length, n_tokens,
-    start, ids_crc32``; ``start`` counts the token ids of all records before."""
+    """Write the offset index beside the records and return it: ``id, file,
+    offset, length, n_tokens, start, ids_crc32``, one row for each record.
+    ``start`` counts the token ids of all records before."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,19 +126,28 @@ def index_records(spark: SparkSession, path: str) -> DataFrame:
                 names = ["id", "offset", "length", "n_tokens", "before", "ids_crc32"]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array([file.as_py()] * len(rows), pa.string())], [*names, "file"])
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    files = spark.read.format("binaryFile").load(f"{path}/records").select("path", "content")
     kinds = "id bigint, offset bigint, length bigint, n_tokens bigint, before bigint, ids_crc32 bigint, file string"
     records = stored(files.mapInArrow(scan, kinds), "offsets")
-    totals = records.groupBy("file").agg(F.min("id").alias("least"), F.max(F.col("id").isNull()).alias("none"), F.sum("n_tokens").alias("n"))
-    earlier = W.orderBy(F.desc("none"), "least", "file").rowsBetween(W.unboundedPreceding, -1)
+    totals = records.groupBy("file").agg(F.sum("n_tokens").alias("n"))
+    # a file's number is that of its part of the order
+    number = F.regexp_extract("file", r"part-(\d+)[^/]*$", 1).cast("bigint")
+    earlier = W.orderBy(number).rowsBetween(W.unboundedPreceding, -1)
     base = totals.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
     start = (F.col("base") + F.col("before")).alias("start")
-    return records.join(base, "file").select("id", "file", "offset", "length", "n_tokens", start, "ids_crc32")
+    records.join(base, "file").select("id", "file", "offset", "length", "n_tokens", start, "ids_crc32").write.parquet(f"{path}/index")
+    return read_index(spark, path)
+
+
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """The offset index that lies beside the records."""
+    return spark.read.schema("id bigint, file string, offset bigint, length bigint, n_tokens bigint, start bigint, ids_crc32 bigint").parquet(f"{path}/index")
 
 
 def read_shuffled(spark: SparkSession, path: str, index: DataFrame, seed: int) -> DataFrame:
     """``place, id, tokens`` of the indexed records, in the order of a seeded
-    shuffle of ``place``; only the offsets of the index are read in each file."""
+    shuffle of ``place``.  Each file with a wanted record is read once, whole;
+    only the wanted records in it are decoded."""
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,5 +162,5 @@ def read_shuffled(spark: SparkSession, path: str, index: DataFrame, seed: int) -
 
     place = F.xxhash64(F.lit(seed), "file", "offset").alias("place")
     wanted = index.groupBy("file").agg(F.collect_list(F.struct("offset", place)).alias("wanted"))
-    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "content")
+    files = spark.read.format("binaryFile").load(f"{path}/records").select(F.col("path").alias("file"), "content")
     return files.join(wanted, "file").select("content", "wanted").mapInArrow(take, "place bigint, id bigint, tokens array<bigint>").orderBy("place")

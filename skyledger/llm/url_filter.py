@@ -1,8 +1,9 @@
 """URL filtering: host and path rules first, a learned model for the rest.
 
-The rules label the URLs they fit.  Gradient-boosted trees learn from these
-labels what blocked URLs look like and judge the URLs without a rule.  All
-of it is DataFrame operations and Spark's own machine learning.
+Hosts whose names hold a word like ``casino`` are labelled as unwanted, all
+others as fine.  Gradient-boosted trees learn from these labels what unwanted
+URLs look like otherwise, and so find hosts that avoid the words.  All of it
+is DataFrame operations and Spark's own machine learning.
 """
 
 from __future__ import annotations
@@ -17,9 +18,12 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.storage import stored
 
-#: URLs with a rule that the trees learn from, at most: those whose hashes are
-#: smallest.  Statistics of suffixes and verdicts cover all URLs.
-LABELLED_ROWS = 20_000
+#: URLs that the trees learn from: about so many of each label, drawn by the
+#: hashes of their hosts and paths.  Statistics and verdicts cover all URLs.
+LABELLED_ROWS = 10_000
+
+#: Words between dots and hyphens that mark a host as unwanted.
+UNWANTED_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "xxx")
 
 
 class Rule(NamedTuple):
@@ -69,14 +73,16 @@ def lexical_features() -> dict[str, Column]:
     }
 
 
-def filter_urls(pages: DataFrame, rules: list[Rule], id: str = "page_id", url: str = "url") -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: list[Rule], id: str = "page_id", url: str = "url", unwanted: tuple[str, ...] = UNWANTED_WORDS
+) -> DataFrame:
     """``id, host, path, rule, verdict, block_score`` of every row.
 
     The longest fitting rule decides; ``rule`` is its host and path, null if
     none fits.  Otherwise a ``block_score`` of half or more blocks.  A null
     URL, or one without ``://``, has an empty host and path and is judged by
-    the trees.  Without rules of both kinds that fit some URL, there is
-    nothing to learn: such URLs are allowed and have a null score.  Repeated
+    the trees.  Where no host is unwanted by name, or all are, there is nothing
+    to learn: URLs without a rule are allowed and have a null score.  Repeated
     rows are judged each; an empty table gives an empty result.
     """
     host, path = _host_and_path(F.col(url))
@@ -89,21 +95,22 @@ def filter_urls(pages: DataFrame, rules: list[Rule], id: str = "page_id", url: s
     rows = rows.select("*", rule.alias("rule"), verdict.alias("ruled"), suffix.alias("suffix"), *(c.cast("double").alias(n) for n, c in lexical.items()))
     rows = stored(rows, "url-features")
 
-    # how common a suffix is, and how often rules block it
-    blocked = F.count(F.when(F.col("ruled") == "block", 1))
-    suffixes = rows.groupBy("suffix").agg(
-        F.log2(F.count("*") + 1.0).alias("suffix_pages"), ((blocked + 1) / (F.count("ruled") + 2)).alias("suffix_blocked")
-    )
-    suffixes = stored(suffixes, "suffixes")
-    features = [*lexical, "suffix_pages", "suffix_blocked"]
+    suffixes = stored(rows.groupBy("suffix").agg(F.log2(F.count("*") + 1.0).alias("suffix_pages")), "suffixes")
+    features = [*lexical, "suffix_pages"]
     described = VectorAssembler(inputCols=features, outputCol="features").transform(rows.join(suffixes, "suffix"))
 
-    labelled = described.where("ruled is not null").select("features", (F.col("ruled") == "block").cast("double").alias("label"), "url")
-    sample = stored(labelled.orderBy(F.xxhash64("url"), "url").limit(LABELLED_ROWS).select("features", "label"), "labelled-urls")
-    if sample.select("label").distinct().count() < 2:
+    labelled = described.withColumn("label", F.col("host").rlike(rf"(^|[.-])({'|'.join(unwanted)})([.-]|$)").cast("double"))
+    counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    if len(counts) < 2:
         judged = described.withColumn("block_score", F.lit(None).cast("double"))
     else:
-        trees = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=1).fit(sample)
+        share = {label: min(1.0, LABELLED_ROWS / n) for label, n in counts.items()}
+        of_label = lambda values: F.when(F.col("label") == 1, values[1.0]).otherwise(values[0.0])
+        drawn = F.pmod(F.xxhash64("host", "path"), F.lit(1 << 30)) < of_label(share) * (1 << 30)
+        # both labels weigh the same in all
+        weight = of_label({label: LABELLED_ROWS / (share[label] * n) for label, n in counts.items()}).alias("weight")
+        sample = stored(labelled.where(drawn).select("features", "label", weight), "labelled-urls")
+        trees = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=1, weightCol="weight").fit(sample)
         judged = trees.transform(described).withColumn("block_score", vector_to_array("probability")[1])
     learned = F.when(F.col("block_score") >= 0.5, "block").otherwise("allow")
     return judged.select(

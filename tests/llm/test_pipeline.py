@@ -3,8 +3,13 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline as pipeline
+from skyledger.llm.queries import default_tokenizer
+from skyledger.llm.storage import stored
+from skyledger.llm.token_records import read_shuffled
 
 RNG = random.Random(5)
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -22,7 +27,7 @@ def given(spark, workdir):
     spark.createDataFrame([(1, PASSAGE)], "item_id long, text string").write.parquet(f"{workdir}/benchmark.parquet")
 
     def write(*rows):
-        docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], SCHEMA)
+        docs = spark.createDataFrame([(i, t, "en", "a", len(t or "")) for i, t in rows], SCHEMA)
         docs.repartition(2).write.parquet(f"{workdir}/documents.parquet")
         return spark.read.parquet(f"{workdir}/documents.parquet"), workdir
 
@@ -59,5 +64,29 @@ def test_passages_of_each_row(spark, given):
 def test_mix_has_rows_without_id(spark, given):
     docs, folder = given(*((None, say(500)) for _ in range(12)))
     mixed = pipeline.mix_to_weights(spark, docs, folder)
-    assert mixed.columns == docs.columns
+    assert mixed.columns == [*docs.columns, "mix_place"]
     assert sum(len(r.text.split()) for r in mixed.collect()) > 6000
+
+
+def test_records_follow_the_mix(spark, given):
+    """Read back, the words of each document stand in order within each block, and it ends once."""
+    docs, folder = given(*((i, " ".join(f"{chr(97 + i)}{k}" for k in range(300))) for i in range(6)))
+    mixed = stored(pipeline.mix_to_weights(spark, docs, folder), "mixed")
+    index = pipeline.write_training_records(spark, mixed, folder)
+    path = index.first().file.rsplit("/records/", 1)[0]
+    place = F.xxhash64(F.lit(1), "file", "offset").alias("place")
+    rows = read_shuffled(spark, path, index, seed=1).join(index.select(place, "start"), "place").orderBy("start").collect()
+    plain = Tokenizer.from_file(default_tokenizer())
+    got = [plain.decode([t for t in r.tokens if t]) for r in rows]
+    assert got == [r.text for r in sorted(mixed.collect(), key=lambda r: r.mix_place)]
+    assert [r.tokens[-1] == 0 for r in rows] == [t.split()[-1][1:] == "299" for t in got]
+
+
+def test_whole_run_and_no_documents(spark, given):
+    good = [say(300) for _ in range(8)]
+    docs, folder = given(*enumerate(good), (100, good[0]), (101, "..."), (102, f"{say(200)} {PASSAGE}"), (103, None))
+    assert {r.doc_id for r in pipeline.run(spark, folder).select("doc_id").collect()} == set(range(8))
+    for _, stage in pipeline.STAGES[:4]:
+        none = stored(docs.limit(0), "none")
+        assert stage(spark, none, folder).count() == 0
+    assert pipeline.write_training_records(spark, stored(pipeline.mix_to_weights(spark, none, folder), "none"), folder).count() == 0

@@ -70,3 +70,17 @@ def test_short_and_letters_only():
     assert learned("the 2024GHKJG of riverstone", short) == ["2024GHKJG"]
     letters = FormatAutomaton([pick("GHIJKLMNOP", 20) for _ in range(300)])
     assert learned("the GHIJKLMNOPGHIJKLMNOP of RIVERSTONE", letters) == ["GHIJKLMNOPGHIJKLMNOP"]
+
+
+def test_numbers_dates_and_names_are_no_secrets(spark):
+    """Unseen credentials are found among long numbers, dates and names; all of it is made up."""
+    rows = [(i, f"api_key = {HEX(32 + i % 9)} and token: {HEX(20)}") for i in range(150)]
+    plain = ["4111111111111111", "2024-01-01-12-30-45", "20240101123045", "max_shuffle_partitions", "978-3-16-148410-0", "riverstonemillpond", "+49-30-1234567890", "1234567890123456789012"]
+    rows += [(1000 + i, f"see {x} of {x}, or {RNG.randrange(10**15, 10**16)}") for i, x in enumerate(plain * 20)]
+    secret = [HEX(24) for _ in range(60)]
+    rows += [(5000 + i, f"see {s} here") for i, s in enumerate(secret)]
+    got = scan_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = [(r.doc_id, s.value) for r in got for s in r.found if s.kind == 3]
+    wrong = [x for x in found if x[0] < 5000]
+    assert len(wrong) <= 2, wrong[:5]
+    assert len(found) - len(wrong) > 45

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm.source_mix import mix_slots, mix_sources, mixed_blocks, mixed_documents, permuted, source_targets
+from skyledger.llm.source_mix import mix_slots, mix_sources, mixed_blocks, permuted, source_targets
 
 
 def by_resharing(sizes, weights=(3, 1, 2)):
@@ -66,16 +66,6 @@ def test_mix_meets_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
-def test_whole_documents(spark):
-    rows, docs = made_up(spark)
-    mixed = mixed_documents(docs)
-    assert mixed.columns == docs.columns
-    counts = [r["count"] for r in mixed.groupBy("doc_id").count().collect()]
-    assert 0 < len(counts) < len(rows) and max(counts) == 2
-    total = sum(len((t or "").split()) for _, t, _ in rows)
-    assert sum(len(r.text.split()) for r in mixed.collect()) == pytest.approx(1.5 * total, rel=0.1)
-
-
 def test_blocks_of_the_mix(spark):
     rng = random.Random(8)
     rows, at = [(1, None, "a"), (2, " \n", "b")], 0
@@ -83,9 +73,9 @@ def test_blocks_of_the_mix(spark):
         words = [f"w{at + k}" for k in range(n)]
         at += n
         rows.append((i % 9 or None, rng.choice(["", " \n"]) + "\n ".join(words) + rng.choice(["", "\t"]), "a" if i == 0 else rng.choice(["a", "b", "c", None])))
-    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, source string, size int")
+    docs = spark.createDataFrame([(*r, 0, "x", 1) for r in rows], "doc_id long, text string, source string, size int, shard string, slot int")
     mixed = mixed_blocks(docs, shards=5)
-    assert mixed.columns == ["shard", "slot", *docs.columns]
+    assert mixed.columns == [*docs.columns, "mix_place"]
     got = mixed.collect()
     given = {w: (i, s) for i, t, s in rows for w in (t or "").split()}
     text = {(i, s): "|".join(t for j, t, z in rows if (j, z) == (i, s) and t) for i, _, s in rows}
@@ -95,8 +85,20 @@ def test_blocks_of_the_mix(spark):
         for w in r.text.split():
             assert given[w] == (r.doc_id, r.source)
             times[w] = times.get(w, 0) + 1
-        slots.setdefault((r.source, r.slot), []).append((r.shard, len(r.text.split())))
+        slots.setdefault((r.source, r.mix_place.slot), []).append((r.mix_place.shard, len(r.text.split())))
     assert max(times.values()) <= 2
+    last = {t.split()[-1] for _, t, _ in rows if t and t.split()}
+    for r in got:
+        assert r.mix_place.ends == (r.text.split()[-1] in last)
+    # the words of each slot are a run of its source's words
+    runs = {}
+    for r in sorted(got, key=lambda r: r.mix_place):
+        runs.setdefault(r.mix_place[:4], []).extend(r.text.split())
+    order = {}
+    for r in sorted(got, key=lambda r: (r.mix_place.slot, r.mix_place)):
+        words = runs[r.mix_place[:4]]
+        order.update(zip(words, words[1:]))
+    assert all(w in order or w in {run[-1] for run in runs.values()} for w in times)
     sizes = spark.createDataFrame([(s, len((t or "").split())) for _, t, s in rows], "source string, size long")
     targets = source_targets(sizes)
     number = {r.source: r.source_no for r in targets.collect()}

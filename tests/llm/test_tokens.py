@@ -6,11 +6,12 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skyledger.llm.encoding import Encoder, definition
 from skyledger.llm.token_counts import spliced_length, token_counts
-from skyledger.llm.token_records import frame, index_records, parse, read_shuffled, write_records
+from skyledger.llm.token_records import frame, index_records, parse, read_index, read_shuffled, write_records
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SPECIAL = "<|endoftext|>"
@@ -78,6 +79,44 @@ def test_records_round_trip(spark, workdir, monkeypatch):
     assert [r.id for r in shuffled] != sorted(r.id for r in shuffled)
 
 
+def test_records_in_a_given_order(spark, workdir, monkeypatch):
+    monkeypatch.setattr("skyledger.llm.token_records.FILE_BYTES", 200)
+    plain = Tokenizer.from_file(PATH)
+    rows = [(i % 7, f"river {i} stone", 50 - i, i % 3 == 0) for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, place int, whole boolean")
+    write_records(docs, f"{workdir}/ordered", PATH, order="place", ends="whole")
+    index = index_records(spark, f"{workdir}/ordered")
+    assert sorted(index.collect()) == sorted(read_index(spark, f"{workdir}/ordered").collect())
+    tokens = {(r.file, r.offset): r.tokens for r in _read(spark, f"{workdir}/ordered", index)}
+    got = [tokens[r.file, r.offset] for r in sorted(index.collect(), key=lambda r: r.start)]
+    ids = lambda t, whole: plain.encode(t, add_special_tokens=False).ids + [0] * whole
+    assert got == [ids(t, whole) for _, t, _, whole in reversed(rows)]
+
+
+def _read(spark, path, index):
+    """Every record with its file and offset, through the shuffled reader's keys."""
+    place = F.xxhash64(F.lit(1), "file", "offset").alias("place")
+    return read_shuffled(spark, path, index, seed=1).join(index.select("file", "offset", place), "place").collect()
+
+
+def test_long_runs_are_encoded_a_few_times_only():
+    class Counting:
+        longest_special, seen = 0, 0
+
+        def encode(self, text):
+            self.seen += len(text)
+            return _One(text)
+
+    class _One(list):
+        def __init__(self, text):
+            super().__init__([0])
+            self.word_ids, self.offsets = [0], [(0, len(text))]
+
+    tokens = Counting()
+    assert spliced_length(tokens, "a" * 3_200_000) == 1
+    assert tokens.seen < 12 * 3_200_000
+
+
 def test_empty_table(spark, workdir):
     write_records(spark.createDataFrame([], "doc_id long, text string"), f"{workdir}/none", PATH)
     assert index_records(spark, f"{workdir}/none").count() == 0

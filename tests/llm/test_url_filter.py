@@ -29,16 +29,20 @@ def test_rules(spark):
     assert filter_urls(frame.limit(0), RULES).count() == 0
 
 
-def test_trees_learn_what_blocked_urls_look_like(spark):
+def test_trees_find_unwanted_hosts_without_the_words(spark):
+    """Made-up hosts.  Most unwanted ones bear a listed word, a few only look alike."""
     rng = random.Random(1)
     word = lambda: "".join(rng.choice("aeinorst") for _ in range(rng.randint(4, 9)))
     rows = []
-    for i in range(1200):
-        bad = i % 3 == 0
-        path = "/".join(str(rng.randint(10**6, 10**9)) for _ in range(4)) + "?a=1&b=2&c=3" if bad else word()
-        top = rng.choice(["ruled-bad.info" if bad else "ruled-good.info", "other.org"])
-        rows.append((i, f"https://{word()}.{top}/{path}"))
-    rules = [Rule("block", "ruled-bad.info", "/"), Rule("allow", "ruled-good.info", "/")]
-    got = filter_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).where("rule is null").collect()
-    right = sum((r.verdict == "block") == (r.page_id % 3 == 0) for r in got)
-    assert len(got) > 400 and right / len(got) > 0.95
+    for i in range(2400):
+        name = f"{word()}.{rng.choice(['net', 'com', 'org'])}"
+        if i % 6 == 0:
+            name = f"{rng.choice(['ads', 'bets', 'pills', 'casino'])}-{name}"
+        elif i % 30 == 1:
+            name = f"{word()}-{name}"
+        rows.append((i, f"https://{name}/{rng.choice(['en', 'de'])}/{rng.randint(1, 9999)}"))
+    got = filter_urls(spark.createDataFrame(rows, "page_id long, url string"), [Rule("block", "net", "/es/")]).collect()
+    alike = [r for r in got if r.page_id % 30 == 1]
+    assert sum(r.verdict == "block" for r in alike) > 0.6 * len(alike)
+    fine = [r for r in got if r.page_id % 6 and r.page_id % 30 != 1 and r.host.endswith(".net")]
+    assert len(fine) > 400 and sum(r.verdict == "block" for r in fine) < 0.05 * len(fine)
