@@ -2,9 +2,13 @@
 
 Each stage takes ``(spark, docs, folder)``, works on all documents that its
 predecessor kept, and returns those it keeps with their columns unchanged; the
-mix returns parts of them, and the last the index of the records it wrote.  ``docs`` is read from files;
-``folder`` holds the tables that stages consult.  Each row is judged by
-itself, also where ids repeat or are null.
+mix returns parts of them and their places, and the last the index of the
+records it wrote.  ``docs`` is read from files; ``folder`` holds the tables
+that stages consult.
+
+Each row is judged by itself, also where ids repeat or are null.  Documents
+without text have no words and leave with the first stage.  Without documents
+every stage returns no rows.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from skyledger.llm.phrase_index import contamination
 from skyledger.llm.quality_rules import judge_quality
 from skyledger.llm.queries import default_tokenizer
 from skyledger.llm.source_mix import mixed_blocks
-from skyledger.llm.storage import stored
+from skyledger.llm.storage import stored, tables_removed
 from skyledger.llm.token_records import index_records, write_records
 from skyledger.sources.sinks import new_work_dir
 from skyledger.sources.tables import read_table
@@ -56,14 +60,16 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Parts of documents, in blocks of words, as often as their source's
-    target weight asks for; ``n_chars`` is that of the part."""
-    return mixed_blocks(docs).withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
+    target weight asks for; ``n_chars`` is that of the part, ``mix_place`` its
+    place in the mix."""
+    return mixed_blocks(docs).withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 
 def write_training_records(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids as binary records, and their offset index."""
+    """Token ids as binary records in the order of the mix, and their offset
+    index.  An end token follows only where a document ends."""
     path = new_work_dir(spark, "training-records")
-    write_records(docs, path, default_tokenizer())
+    write_records(docs, path, default_tokenizer(), order="mix_place", ends="mix_place.ends")
     return index_records(spark, path).withColumnRenamed("id", "doc_id")
 
 
@@ -80,5 +86,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents table of a folder."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        with tables_removed(spark):
+            docs = stored(stage(spark, docs, folder), name.replace(" ", "-"), lasting=True)
     return docs
