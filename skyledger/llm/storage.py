@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -24,36 +25,43 @@ def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_CLEAN_UP, before)
 
 
-#: Folders of tables that a run will remove, while one is open.
-_removable: list[list[str]] = []
+class Tables(threading.local):
+    """The tables that one job after another stores, each removed when the
+    next begins.  What a job returns has to be written by then."""
 
+    def __init__(self) -> None:
+        self.folders: list[str] = []
 
-@contextmanager
-def tables_removed(spark: SparkSession) -> Iterator[None]:
-    """Delete the tables stored meanwhile when the block ends, but for lasting
-    ones.  What is read from them has to be written by then."""
-    _removable.append([])
-    try:
-        yield
-    finally:
-        for path in _removable.pop():
+    @contextmanager
+    def replaced(self, spark: SparkSession) -> Iterator[None]:
+        """Delete the tables of the job before and note those of this one."""
+        for path in self.folders:
             folder = spark._jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self.folders = []
+        _noting.append(self.folders)
+        try:
+            yield
+        finally:
+            _noting.pop()
 
 
-def _new_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
+_noting: list[list[str]] = []
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> str:
     path = new_work_dir(spark, purpose)
-    if _removable and not lasting:
-        _removable[-1].append(path)
+    if _noting:
+        _noting[-1].append(path)
     return path
 
 
-def stored(frame: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to a new folder below the session's checkpoint folder,
     which all executors share, and read them from there: later steps neither
     repeat the work nor lose it with an executor."""
     spark = frame.sparkSession
-    path = _new_folder(spark, purpose, lasting)
+    path = _new_folder(spark, purpose)
     with _shuffles_removed(spark):
         frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
