@@ -6,6 +6,9 @@ mix returns parts of them and their places, and the last the index of the
 records it wrote.  ``docs`` is read from files; ``folder`` holds the tables
 that stages consult.
 
+A stage's result has to be written before the next stage begins, which deletes
+the tables that the result is read from.
+
 Each row is judged by itself, also where ids repeat or are null.  Documents
 without text have no words and leave with the first stage.  Without documents
 every stage returns no rows.
@@ -13,6 +16,9 @@ every stage returns no rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +27,24 @@ from skyledger.llm.phrase_index import contamination
 from skyledger.llm.quality_rules import judge_quality
 from skyledger.llm.queries import default_tokenizer
 from skyledger.llm.source_mix import mixed_blocks
-from skyledger.llm.storage import stored, tables_removed
+from skyledger.llm.storage import Tables, stored
 from skyledger.llm.token_records import index_records, write_records
 from skyledger.sources.sinks import new_work_dir
 from skyledger.sources.tables import read_table
 
 
+_tables = Tables()
+
+
+def _stage(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    @wraps(function)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        with _tables.replaced(spark):
+            return function(spark, docs, folder)
+
+    return run_stage
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """The rows with a key of their own in ``_row``: their place in the files,
     so that each reading gives the same.  Keys sort by id, null last."""
@@ -38,6 +56,7 @@ def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return docs.join(kept.select("_row"), "_row", "left_semi").drop("_row")
 
 
+@_stage
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that neither the base limits nor the learned rules reject."""
     docs = _keyed(docs)
@@ -45,6 +64,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return _only(docs, judge_quality(docs, labels, id="_row", drawn_by="id").where("kept"))
 
 
+@_stage
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents that share four fifths of their five-word shingles, the
     one with the smallest id."""
@@ -52,12 +72,14 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) ->
     return _only(docs, near_duplicates(docs, id="_row").where("_row = component_id"))
 
 
+@_stage
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without ten words in a row from a benchmark item."""
     docs = _keyed(docs)
     return _only(docs, contamination(docs, read_table(spark, folder, "benchmark"), id="_row", slack=0).where("size(hits) = 0"))
 
 
+@_stage
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Parts of documents, in blocks of words, as often as their source's
     target weight asks for; ``n_chars`` is that of the part, ``mix_place`` its
@@ -65,6 +87,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return mixed_blocks(docs).withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 
+@_stage
 def write_training_records(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids as binary records in the order of the mix, and their offset
     index.  An end token follows only where a document ends."""
@@ -86,6 +109,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents table of a folder."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        with tables_removed(spark):
-            docs = stored(stage(spark, docs, folder), name.replace(" ", "-"), lasting=True)
+        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
     return docs
