@@ -50,6 +50,7 @@ from skyledger.plans import (
     rankings,
     results,
     traffic,
+    trips,
 )
 from skyledger.sources.sinks import publish_table, write_parquet, write_text_lines
 from skyledger.sources.tables import read_table
@@ -63,8 +64,10 @@ FLIGHT_JOBS = {
     "best_carriers_by_route": rankings.best_carriers_by_route,
     "monthly_best_carriers": rankings.monthly_best_carriers,
     "best_itineraries": itineraries.best_itineraries,
+    "best_connecting_airports": lambda flights: itineraries.best_connecting_airports(itineraries.best_itineraries(flights)),
     "best_legs_per_day": itineraries.best_legs_per_day,
     "delay_policy_totals": delays.delay_policy_totals,
+    "carrier_delay_like_for_like": delays.carrier_delay_like_for_like,
     "delay_policy_coverage": delays.delay_policy_coverage,
     "route_flight_counts": traffic.route_flight_counts,
     "carrier_route_coverage": traffic.carrier_route_coverage,
@@ -85,6 +88,7 @@ PUBLISHED = {
     "best_carriers_by_origin": "carriers_by_origin",
     "best_destinations_by_origin": "destinations_by_origin",
     "best_carriers_by_route": "carriers_by_route",
+    "best_connecting_airports": "connecting_airports",
 }
 #: Jobs that answer a log of requests, and the published tables they read.
 REQUEST_JOBS = {
@@ -106,7 +110,7 @@ LINE_JOBS = {
 
 
 #: Other jobs do not use line numbers, so theirs are not determined.
-NUMBERED_JOBS = {"ingest_flights", "ingest_coupons", "delay_policy_totals", "delay_prediction", "build_flight_history", *LINE_JOBS}
+NUMBERED_JOBS = {"ingest_flights", "ingest_coupons", "delay_policy_totals", "delay_prediction", "build_flight_history", "build_ticket_trips", *LINE_JOBS}
 STREAM_JOBS = {
     "stream_best_carriers": streams.stream_best_carriers,
     "stream_best_carriers_by_origin": streams.stream_best_carriers_by_origin,
@@ -187,6 +191,10 @@ def run(spark: SparkSession, args) -> None:
         ingest.write_checked_lines(_lines(spark, args.flights, args.tables, "ontime_lines"), args.output)
     elif job == "build_flight_history":
         history.write_flight_history(_lines(spark, args.flights, args.tables, "ontime_lines"), args.output)
+    elif job == "build_ticket_trips":
+        trips.write_ticket_trips(_lines(spark, args.coupons, args.tables, "coupon_lines"), args.output)
+    elif job == "airport_transfer_share":
+        _write_text(trips.airport_transfer_share(_lines(spark, args.coupons, args.tables, "coupon_lines")), args.output, "\t")
     elif job == "monthly_service_report":
         lines = _lines(spark, args.flights, args.tables, "ontime_lines")
         _write_text(history.monthly_service_report(history.flight_history(lines)), args.output, "\t")

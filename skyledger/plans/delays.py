@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from skyledger.functions.delays import (
@@ -142,3 +143,25 @@ def carrier_on_time_share(flights: DataFrame, threshold: float = ON_TIME_MINUTES
         F.count(F.when(F.col("zero_fill_total") < threshold, 1)).alias("on_time"),
     )
     return g.withColumn("share", F.col("on_time") / F.col("flights"))
+
+
+def carrier_delay_like_for_like(flights: DataFrame) -> DataFrame:
+    """Each carrier's mean strict delay beside the one expected of it: that of
+    its competitors on the same routes, weighted by its own flights there.
+
+    Only flights on routes with a competitor compare.  Totals per route and
+    carrier are summed first, so that a busy route is a few rows.
+    """
+    totals = with_policy_totals(flights).where(F.col("strict_total").isNotNull())
+    own = totals.groupBy("origin", "dest", "carrier").agg(F.sum("strict_total").alias("delay"), F.count(F.lit(1)).alias("n"))
+    route = W.partitionBy("origin", "dest")
+    others = F.sum("n").over(route) - F.col("n")
+    mean = (F.sum("delay").over(route) - F.col("delay")) / F.when(others > 0, others)
+    compared = own.select("carrier", "delay", F.when(others > 0, F.col("n")).alias("n"), (mean * F.col("n")).alias("expected"))
+    means = compared.groupBy("carrier").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("flights"),
+        F.count("n").alias("routes"),
+        (F.sum(F.when(F.col("n").isNotNull(), F.col("delay"))) / F.sum("n")).alias("avg_delay"),
+        (F.sum("expected") / F.sum("n")).alias("expected_delay"),
+    )
+    return means.withColumn("ratio", F.col("avg_delay") / F.when(F.col("expected_delay") != 0, F.col("expected_delay")))

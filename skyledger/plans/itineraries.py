@@ -179,6 +179,14 @@ def hub_connection_counts(best: DataFrame) -> DataFrame:
     )
 
 
+def best_connecting_airports(best: DataFrame, k: int = 10) -> DataFrame:
+    """Where to change planes: for each pair of end airports, up to ``k``
+    connecting airports whose best itineraries have the lowest mean delay."""
+    means = best.groupBy("origin", "dest", "via").agg(F.count(F.lit(1)).alias("dates"), F.avg("total_delay").alias("avg_delay"))
+    ranked = top_k_per_group(means, ["origin", "dest"], [F.col("avg_delay"), F.col("via")], k)
+    return ranked.select("origin", "dest", F.col("rank").cast("bigint").alias("rank"), "via", "dates", "avg_delay")
+
+
 def interline_itinerary_share(best: DataFrame) -> DataFrame:
     g = best.groupBy("via").agg(
         F.count(F.lit(1)).alias("itineraries"),

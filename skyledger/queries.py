@@ -23,6 +23,7 @@ from skyledger.plans import (
     rankings,
     results,
     traffic,
+    trips,
 )
 from skyledger.sources.sinks import new_work_dir
 from skyledger.sources.tables import read_lines, read_table
@@ -224,6 +225,10 @@ def round_trip_itineraries(spark, folder):
     return itineraries.round_trip_itineraries(best_itineraries(spark, folder))
 
 
+def best_connecting_airports(spark, folder):
+    return itineraries.best_connecting_airports(best_itineraries(spark, folder))
+
+
 def hub_connection_counts(spark, folder):
     return itineraries.hub_connection_counts(best_itineraries(spark, folder))
 
@@ -347,3 +352,20 @@ def lookup_requests_unanswered(spark, folder):
 
 def carrier_on_time_share(spark, folder):
     return delays.carrier_on_time_share(flights(spark, folder))
+
+
+def carrier_delay_like_for_like(spark, folder):
+    return delays.carrier_delay_like_for_like(flights(spark, folder))
+
+
+# booked trips
+
+
+def build_ticket_trips(spark, folder, root=None):
+    """Write the trips and the quarantine table below ``root``, by default a
+    new scratch folder, and return the trips."""
+    return trips.write_ticket_trips(coupon_lines(spark, folder), root or _work(spark, "trips"))
+
+
+def airport_transfer_share(spark, folder):
+    return trips.airport_transfer_share(coupon_lines(spark, folder))
