@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.delays import CAUSE_COLUMNS
@@ -90,11 +90,21 @@ def split_checked_lines(lines: DataFrame):
 
 
 def write_checked_lines(lines: DataFrame, root: str) -> None:
-    """Write the lines passing every check to ``<root>/flights`` and the
-    rejected ones, with reason, to ``<root>/quarantine``."""
-    accepted, rejected = split_checked_lines(lines)
-    accepted.write.mode("overwrite").parquet(f"{root}/flights")
-    rejected.write.mode("overwrite").parquet(f"{root}/quarantine")
+    """Write the lines passing every check to ``<root>/table=flights`` and the
+    rejected ones, with reason, to ``<root>/table=quarantine``, in one pass."""
+    checked = flight_line_checks(lines)
+    rejected = F.col("reason").isNotNull()
+    table = F.when(rejected, "quarantine").otherwise("flights").alias("table")
+    rows = checked.select(*FLIGHT_COLUMNS, "reason", F.when(rejected, F.col("line")).alias("line"), table)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("table").parquet(root)
+
+
+def read_checked_lines(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The accepted flights and the quarantined lines below ``root``."""
+    text = [f"{c} {'bigint' if c == 'line_no' else 'string'}" for c in [*FLIGHT_COLUMNS, "reason", "line", "table"]]
+    rows = spark.read.schema(", ".join(text)).parquet(root)
+    accepted = rows.where("table = 'flights'").select(*FLIGHT_COLUMNS)
+    return accepted, rows.where("table = 'quarantine'").select("file_name", "line_no", "reason", "line")
 
 
 def file_ingest_summary(lines: DataFrame) -> DataFrame:

@@ -98,6 +98,8 @@ def rebuild_result_tables(
     the ranking tables are also dropped from and registered in that database of
     the catalog; without, only files under ``root`` change."""
     reports = []
+    # the lines are split once for the rankings and the itineraries
+    flights = materialize(flights, "flights")
     sums = materialize(rankings.delay_sums(flights), "delay-sums")
     for name, (group, item) in RANKING_TABLES.items():
         ranking = rankings.rank_sums(sums, group, item)

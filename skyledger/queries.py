@@ -61,7 +61,7 @@ def flight_line_quarantine(spark, folder, root=None):
     new scratch folder, and return the quarantine table."""
     root = root or new_work_dir(spark, "checked-lines")
     ingest.write_checked_lines(flight_lines(spark, folder), root)
-    return spark.read.parquet(f"{root}/quarantine")
+    return ingest.read_checked_lines(spark, root)[1]
 
 
 def build_flight_history(spark, folder, root=None):

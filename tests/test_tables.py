@@ -88,8 +88,9 @@ def test_text_lines_keep_null_fields(spark, workdir):
 def test_every_checked_line_is_in_one_table(spark, workdir):
     texts = golden_flight_texts()
     ingest.write_checked_lines(lines_df(spark, texts), workdir)
-    flights = {r.line_no for r in spark.read.parquet(f"{workdir}/flights").collect()}
-    rejected = {r.line_no: r.reason for r in spark.read.parquet(f"{workdir}/quarantine").collect()}
+    accepted, quarantine = ingest.read_checked_lines(spark, workdir)
+    flights = {r.line_no for r in accepted.collect()}
+    rejected = {r.line_no: r.reason for r in quarantine.collect()}
     # the header, junk causes, an impossible date, a blank time and the short line
     assert rejected == {1: "header", 8: "bad_cause", 10: "bad_cause", 11: "bad_date", 12: "bad_time", 13: "short"}
     assert flights == set(range(1, len(texts) + 1)) - rejected.keys()
