@@ -25,9 +25,10 @@ def pack(values: np.ndarray, width: int) -> bytes:
     return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
 
 
-def unpack(data: bytes, width: int) -> np.ndarray:
-    wide = np.zeros((len(data) // width, 8), np.uint8)
-    wide[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+def unpack(data: bytes | pa.Buffer, width: int) -> np.ndarray:
+    columns = np.frombuffer(data, np.uint8).reshape(width, -1)
+    wide = np.zeros((columns.shape[1], 8), np.uint8)
+    wide[:, :width] = columns.T
     return wide.view("<u8").ravel()
 
 
@@ -45,10 +46,10 @@ def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(k, 1).to_pylist()[0]
 
 
-def ask(portions: DataFrame, hashes: Callable[[dict], tuple[np.ndarray, np.ndarray]], shift: int) -> DataFrame:
+def ask(portions: DataFrame, hashes: Callable[[dict], tuple[np.ndarray, np.ndarray | None]], shift: int) -> DataFrame:
     """``portion, bucket, hashes, counts``: the distinct, sorted hashes that a
-    function finds in each portion, and how often; ``shift``: the lower bits
-    of a hash, in which those of one bucket differ."""
+    function finds in each portion, and how often, if it says so; ``shift``:
+    the lower bits of a hash, in which those of one bucket differ."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
@@ -58,22 +59,24 @@ def ask(portions: DataFrame, hashes: Callable[[dict], tuple[np.ndarray, np.ndarr
                 "portion": pa.array([row["portion"]] * len(buckets), pa.int64()),
                 "bucket": pa.array(buckets, pa.int64()),
                 "hashes": pa.array([pack(np.diff(found[a:b], prepend=np.uint64(0)), 8) for a, b in pairwise(cuts)], pa.binary()),
-                "counts": pa.array([pack(counts[a:b], 4) for a, b in pairwise(cuts)], pa.binary()),
+                "counts": pa.array([None if counts is None else pack(counts[a:b], 4) for a, b in pairwise(cuts)], pa.binary()),
             })
 
     return portions.mapInArrow(find, "portion bigint, bucket bigint, hashes binary, counts binary")
 
 
-def reply(asked: DataFrame, answer: Callable[[np.ndarray, np.ndarray], np.ndarray], encode: Callable[[np.ndarray], bytes]) -> DataFrame:
+def reply(asked: DataFrame, answer: Callable[[np.ndarray, np.ndarray | None], np.ndarray], encode: Callable[[np.ndarray], bytes]) -> DataFrame:
     """``portion, bucket, reply``.  ``answer`` gets the hashes of a bucket,
     portion after portion in their order, with their counts, and returns a
     value for each."""
 
     def compare(bucket: pa.Table) -> pa.Table:
         bucket = bucket.sort_by("portion")
-        hashes = [np.cumsum(unpack(x, 8)) for x in bucket["hashes"].to_pylist()]
-        counts = [unpack(x, 4) for x in bucket["counts"].to_pylist()]
-        values = np.split(answer(np.concatenate(hashes), np.concatenate(counts)), np.cumsum([len(h) for h in hashes])[:-1])
+        hashes = [np.cumsum(unpack(x.as_buffer(), 8)) for x in bucket["hashes"]]
+        ends = np.cumsum([len(h) for h in hashes])
+        hashes = np.concatenate(hashes)
+        counts = None if bucket["counts"].null_count else np.concatenate([unpack(x.as_buffer(), 4) for x in bucket["counts"]])
+        values = np.split(answer(hashes, counts), ends[:-1])
         return pa.table({"portion": bucket["portion"], "bucket": bucket["bucket"], "reply": pa.array(map(encode, values), pa.binary())})
 
     return asked.groupBy("bucket").applyInArrow(compare, "portion bigint, bucket bigint, reply binary")

@@ -73,23 +73,26 @@ class _Texts:
         self.data = np.frombuffer(row["data"], np.uint8)
         self.first = np.frombuffer(row["first"], np.int64)
         self.length = length
-        size = np.diff(self.first)
-        inside = np.arange(len(self.data)) - np.repeat(self.first[:-1], size)
+        # four bytes a place are enough: a binary value has less than 2 GB
+        size = np.diff(self.first).astype(np.int32)
+        inside = np.arange(len(self.data), dtype=np.int32) - np.repeat(self.first[:-1].astype(np.int32), size)
         left = np.repeat(size, size) - inside
         self.whole = left >= length
         short = length - PERIOD + 1
         self.cover = np.flatnonzero(_COVERED[inside % PERIOD] & (left >= short))
+        del inside, left
         names = byte_strings(self.data, self.cover, short) >> np.uint64(64 - name_bits)
         self.names, self._name, self.often = np.unique(names, return_inverse=True, return_counts=True)
 
     def hash_suffixes(self, elsewhere: np.ndarray) -> None:
         """Hash the suffixes that may have a long tie; ``elsewhere``: which
         names other portions have too."""
-        known = np.zeros(len(self.data) + PERIOD, np.int64)
-        known[self.cover[((self.often > 1) | elsewhere)[self._name]]] = 1
-        known = np.concatenate([[0], np.cumsum(known)])
+        known = np.zeros(len(self.data) + PERIOD + 1, np.int32)
+        known[self.cover[((self.often > 1) | elsewhere)[self._name]] + 1] = 1
+        np.cumsum(known, out=known)
         near = known[PERIOD:] > known[:-PERIOD]
         self.start = np.flatnonzero(near[: len(self.data)] & self.whole)
+        del known, near
         strings = byte_strings(self.data, self.start, self.length)
         self.strings, self._earliest, self._string = np.unique(strings, return_index=True, return_inverse=True)
 
@@ -97,13 +100,13 @@ class _Texts:
         """Which bytes go; ``earlier``: which strings earlier portions have."""
         again = earlier[self._string]
         again |= self._earliest[self._string] != np.arange(len(self.start))
-        starts = np.zeros(len(self.data) + self.length, np.int64)
-        starts[self.start[again] + self.length - 1] = 1
-        starts = np.concatenate([[0], np.cumsum(starts)])
+        starts = np.zeros(len(self.data) + self.length + 1, np.int32)
+        starts[self.start[again] + self.length] = 1
+        np.cumsum(starts, out=starts)
         return (starts[self.length :] > starts[: -self.length])[: len(self.data)]
 
 
-def _elsewhere(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _elsewhere(hashes: np.ndarray, counts: None) -> np.ndarray:
     """Which hashes another portion has too."""
     order = np.argsort(hashes, kind="stable")
     same = np.diff(hashes[order]) == 0
@@ -113,7 +116,7 @@ def _elsewhere(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return found
 
 
-def _earlier(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _earlier(hashes: np.ndarray, counts: None) -> np.ndarray:
     """Which hashes a portion before has too."""
     order = np.argsort(hashes, kind="stable")
     found = np.zeros(len(hashes), bool)
@@ -152,18 +155,16 @@ def drop_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "tex
     spread = max(0, math.ceil(math.log2(size / BUCKET_HASHES)))
     name_shift = name_bits - max(0, spread - 2)
 
-    def names(row: dict) -> tuple[np.ndarray, np.ndarray]:
-        texts = _Texts(row, length, name_bits)
-        return texts.names, texts.often
+    def names(row: dict) -> tuple[np.ndarray, None]:
+        return _Texts(row, length, name_bits).names, None
 
     def hashed(row: dict) -> _Texts:
         texts = _Texts(row, length, name_bits)
         texts.hash_suffixes(read_replies(row["names"], texts.names, name_shift, _from_bits))
         return texts
 
-    def suffixes(row: dict) -> tuple[np.ndarray, np.ndarray]:
-        strings = hashed(row).strings
-        return strings, np.ones(len(strings), np.int64)
+    def suffixes(row: dict) -> tuple[np.ndarray, None]:
+        return hashed(row).strings, None
 
     texts = portions.select("portion", "data", "first")
     found = stored(reply(ask(texts, names, name_shift), _elsewhere, _to_bits), "names")
