@@ -16,7 +16,9 @@ Equal sets are folded into one first.  Documents meet in groups: each prefix
 shingle that several documents hold sends them to the smallest of these
 documents, so a document joins few groups although it shares many shingles.
 A group is compared by matrix products in blocks of bounded size and yields
-only the links that connect its documents, not all of its pairs.
+only the links that connect its documents, not all of its pairs.  Its first
+block meets all others; after that, only documents outside the group's largest
+component meet the rest, so that many near copies take time in proportion.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -229,9 +231,13 @@ def _links(words: int, prefixes: Prefixes) -> Callable:
     return link
 
 
-def _cells(sets: DataFrame) -> DataFrame:
-    """Where each set is compared: ``(leader, one, two)`` names a pair of
-    blocks of the group around ``leader``; ``side`` is the set's own block."""
+def _blocks(sets: Column, shingles: Column) -> Column:
+    return F.ceil(F.greatest(sets / BLOCK_SETS, shingles / BLOCK_SHINGLES))
+
+
+def _groups(sets: DataFrame) -> DataFrame:
+    """The groups that each set joins, ``(leader, node, size)``, and its block
+    there: ``side`` of ``blocks``, of which the first is to meet all."""
     posts = sets.select("node", "size", "least", F.explode("prefix").alias("shingle"))
     leaders = posts.groupBy("shingle").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     leaders = leaders.where("leader < last").drop("last")
@@ -245,13 +251,42 @@ def _cells(sets: DataFrame) -> DataFrame:
     shared = shared.withColumn("all", F.sum("n").over(of)).withColumn("growing", growing)
     members = shared.where("all >= least and growing > (least - 1) div 2").select("leader", "node", "size")
     members = stored(members, "groups")
-    blocks = members.groupBy("leader").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).alias("blocks"), F.count("*").alias("sets")
+    blocks = members.groupBy("leader").agg(_blocks(F.count("*"), F.sum("size")).alias("blocks"), F.count("*").alias("sets"))
+    placed = members.join(blocks.where("sets > 1").drop("sets"), "leader")
+    return placed.select("*", F.pmod(F.xxhash64("node"), "blocks").alias("side"), F.lit(1).cast("bigint").alias("meet_all"))
+
+
+def _apart(groups: DataFrame, roots: DataFrame) -> DataFrame:
+    """What is left to compare in groups of several blocks once their first
+    block has met all, in the columns of ``groups``.
+
+    Sets that are connected already need no further links, so only those
+    outside the largest component of a group have to meet the others."""
+    roots = roots.select(F.xxhash64("node").alias("node"), F.xxhash64("root").alias("root"))
+    large = groups.where("blocks > 1 and side > 0").join(roots, "node", "left")
+    large = stored(large.select("leader", "node", "size", F.coalesce("root", "node").alias("root")), "large-groups")
+    parts = large.groupBy("leader", "root").agg(F.count("*").alias("sets"), F.sum("size").alias("shingles"))
+    most = F.max(F.struct("sets", "shingles", "root")).alias("most")
+    plans = parts.groupBy("leader").agg(most, F.sum("sets").alias("sets"), F.sum("shingles").alias("shingles"))
+    plans = plans.where("sets > most.sets").select(
+        "leader",
+        F.col("most.root").alias("main"),
+        _blocks(F.col("sets") - F.col("most.sets"), F.col("shingles") - F.col("most.shingles")).alias("meet_all"),
+        _blocks(F.col("most.sets"), F.col("most.shingles")).alias("others"),
     )
-    blocks = blocks.where("sets > 1").drop("sets")
-    placed = members.join(blocks, "leader").withColumn("side", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
-    return placed.select("leader", "node", "side", other).select(
+    place = F.xxhash64("node", F.lit("apart"))  # unlike the first blocks
+    side = F.when(F.col("root") == F.col("main"), F.col("meet_all") + F.pmod(place, "others")).otherwise(F.pmod(place, "meet_all"))
+    return large.join(plans, "leader").select(
+        "leader", "node", "size", (F.col("meet_all") + F.col("others")).alias("blocks"), side.alias("side"), "meet_all"
+    )
+
+
+def _cells(groups: DataFrame) -> DataFrame:
+    """Where each set is compared: ``(leader, one, two)`` names a pair of
+    blocks, of which the first is among those that meet all."""
+    met = F.when(F.col("side") < F.col("meet_all"), F.col("blocks")).otherwise(F.col("meet_all"))
+    other = F.explode(F.sequence(F.lit(0).cast("bigint"), met - 1)).alias("other")
+    return groups.select("leader", "node", "side", other).select(
         "leader", "node", "side", F.least("side", "other").alias("one"), F.greatest("side", "other").alias("two")
     )
 
@@ -277,14 +312,18 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     node = F.xxhash64("key").alias("node")
     sets = signed.where("key is not null and id is not null")
     firsts = sets.groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("rows"))
-    cells = _cells(sets.dropDuplicates(["key"]).select("size", "least", "prefix", node))
-
-    # one row of each set that has company brings its text
-    texts = firsts.select("id", node).join(cells, "node").join(docs, "id").select("leader", "one", "two", "side", "text")
-    cell = ["leader", "one", "two"]
-    found = texts.repartition(*cell).sortWithinPartitions(*cell).mapInArrow(_links(words, prefixes), "a binary, b binary")
-
-    roots = components(found)
+    groups = _groups(sets.dropDuplicates(["key"]).select("size", "least", "prefix", node))
+
+    def links(groups: DataFrame) -> DataFrame:
+        # one row of each set that has company brings its text
+        texts = firsts.select("id", node).join(_cells(groups), "node").join(docs, "id").select("leader", "one", "two", "side", "text")
+        cell = ["leader", "one", "two"]
+        return texts.repartition(*cell).sortWithinPartitions(*cell).mapInArrow(_links(words, prefixes), "a binary, b binary")
+
+    roots = components(links(groups))
+    apart = stored(_apart(groups, roots), "sets-apart")
+    if not apart.isEmpty():
+        roots = components(links(apart).unionByName(roots.toDF("a", "b")))
     classes = firsts.join(roots, firsts["key"] == roots["node"], "left").select(
         "key", "id", "rows", F.coalesce("root", "key").alias("root"), F.col("root").isNotNull().alias("linked")
     )

@@ -65,3 +65,19 @@ def test_equals_all_pairs(spark, monkeypatch, words, percent, block):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_texts_of_a_large_group_are_sent_a_few_times(spark, monkeypatch):
+    """Made-up near copies of one text, in 40 blocks or so, and a pair that
+    only its own link connects."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 16)
+    sent, cells = [], jaccard_join._cells
+    monkeypatch.setattr(jaccard_join, "_cells", lambda groups: sent.append(cells(groups)) or sent[-1])
+    base = [f"w{i}" for i in range(120)]
+    rows = [(i, " ".join([*base[: i % 120], f"new{i}", *base[i % 120 + 1 :]])) for i in range(600)]
+    half = [*base[:60], *(f"v{i}" for i in range(60))]
+    rows += [(1000, " ".join(half)), (1001, " ".join([*half, "end"]))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: 0 if i < 1000 else 1000 for i, _ in rows}
+    busiest = [max(r["count"] for r in c.groupBy("leader").count().collect()) for c in sent]
+    assert sum(busiest) < 6 * len(rows)
