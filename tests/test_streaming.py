@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.plans import ingest, rankings
 from skyledger.streaming import answers, jobs
+from skyledger.streaming.snapshots import RANKING_PARTITIONS
 from skyledger.sources.tables import LINE_SCHEMA
 from tests.fixtures import GOLDEN_FLIGHTS, flight_line, golden_flight_texts, HEADER
 from tests.compare import assert_same_rows
@@ -171,3 +172,21 @@ def test_requests_get_the_rankings_of_their_time(spark, workdir):
     # a file landing later changes only what was asked after it
     deliver("c.csv", hour + datetime.timedelta(hours=2), [("WN", 0)])
     assert got(job()) == early + [(8, 1, "WN", 0.0), (8, 2, "UA", 20.0), (8, 3, "DL", 30.0)]
+
+
+def test_running_rankings_take_few_tasks_and_leave_the_session_as_it_was(spark, workdir):
+    """With many shuffle partitions, a batch of a small ranking would take as
+    many tasks, and as many files of state."""
+    landing, setting = f"{workdir}/in", "spark.sql.shuffle.partitions"
+    _split_files(spark, landing, 2)
+    log = spark.createDataFrame([], "request_id long, asked_at timestamp, kind string, origin string, dest string")
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "40")
+    try:
+        answers.stream_request_answers(spark, landing, f"{workdir}/o1", f"{workdir}/c1", log)
+        jobs.stream_snapshot_history(spark, landing, f"{workdir}/o2", f"{workdir}/c2")
+        assert spark.conf.get(setting) == "40"
+    finally:
+        spark.conf.set(setting, before)
+    for checkpoint in ("c1", "c2"):
+        assert len([p for p in os.listdir(f"{workdir}/{checkpoint}/state/0") if p.isdigit()]) <= RANKING_PARTITIONS
