@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.aggregates import argmin_by_key
 from skyledger.operators.cleaning import fence, parse_schedule, total_delay_zero_fill
 from skyledger.operators.ranking import top_k_per_group
+from skyledger.sources.sinks import merge_updates
 
 CUTOFF = 1200
 GAP_DAYS = 2
@@ -209,9 +210,7 @@ def as_store_rows(best: DataFrame) -> DataFrame:
 def merge_itineraries(stored: DataFrame, best: DataFrame) -> DataFrame:
     """The stored table after upserting ``best``: a fresh row replaces the
     stored row with the same (route, depart_date); other stored rows stay."""
-    fresh = as_store_rows(best)
-    kept = stored.select(*STORE_COLUMNS).join(fresh.select("route", "depart_date"), ["route", "depart_date"], "left_anti")
-    return kept.unionByName(fresh)
+    return merge_updates(stored.select(*STORE_COLUMNS), as_store_rows(best), ["route", "depart_date"])
 
 
 def stale_itinerary_rows(stored: DataFrame, best: DataFrame) -> DataFrame:

@@ -19,12 +19,15 @@ from skyledger.plans import itineraries, rankings
 from skyledger.sources.sinks import (
     create_table_if_missing,
     materialize,
+    merge_updates,
     publish_table,
     read_result_table,
     table_exists,
     format_ranking,
     partition_of,
     upsert_table,
+    with_partitions,
+    write_parquet,
 )
 
 ITINERARY_TABLE = "itineraries"
@@ -74,7 +77,12 @@ def upsert_itineraries(spark: SparkSession, root: str, stored: DataFrame, best:
         upsert_table(spark, location, ITINERARY_SCHEMA, fresh, key, BY_ORIGIN_AND_MONTH, months="month_part", bounded=True)
     else:
         # first run: the stored rows merged with the fresh ones are the table
-        create_itinerary_table(spark, root, itineraries.merge_itineraries(stored, best))
+        old, fresh = (
+            with_partitions(rows.select(*ITINERARY_SCHEMA.fieldNames()), BY_ORIGIN_AND_MONTH)
+            for rows in (stored, itineraries.as_store_rows(best))
+        )
+        merged = merge_updates(old, fresh, ["route", "depart_date"], [*BY_ORIGIN_AND_MONTH])
+        write_parquet(merged, location, [*BY_ORIGIN_AND_MONTH], mode="errorifexists")
     return read_itinerary_table(spark, root)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -209,6 +209,24 @@ def table_exists(spark: SparkSession, location: str, source: str = "parquet") ->
         raise
 
 
+def merge_updates(stored: DataFrame, updates: DataFrame, key, partitions=()) -> DataFrame:
+    """The rows of ``updates``, whose keys are never null, and the stored rows
+    whose keys they do not have.
+
+    The updates are computed and shuffled once, also when they are many more
+    than the stored rows.  With ``partitions``, columns that follow from the
+    key, rows come out clustered and sorted by them for a partitioned write,
+    in several tasks for each core, so that none holds many partitions.
+    """
+    rows = stored.withColumn("_fresh", F.lit(False)).unionByName(updates.withColumn("_fresh", F.lit(True)))
+    if partitions:
+        spark = stored.sparkSession
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+        rows = rows.repartition(tasks, *partitions)
+    replaced = F.max("_fresh").over(Window.partitionBy(*partitions, *key))
+    return rows.withColumn("_replaced", replaced).where("_fresh or not _replaced").drop("_fresh", "_replaced")
+
+
 def create_table_if_missing(
     spark: SparkSession, location: str, initial: DataFrame, partitions: dict[str, str] = BY_ORIGIN, bounded: bool = False
 ) -> None:
@@ -241,7 +259,8 @@ def upsert_table(
     after every task has finished reading the stored rows.  A job that fails
     before its commit leaves the table as it was; one that fails during the
     commit may have swapped some partitions only, and running the same upsert
-    again completes it.  ``updates`` must hold one row per key.
+    again completes it.  ``updates`` must hold one row per key.  ``bounded``:
+    every partition is small, see ``cluster_for_write``, and keys are not null.
     """
     key = [key] if isinstance(key, str) else list(key)
     updates = with_partitions(updates.select(*schema.fieldNames()), partitions)
@@ -250,6 +269,10 @@ def upsert_table(
         stored = stored.where(F.col(months).isin([r[0] for r in updates.select(months).distinct().collect()]))
     touched = updates.select(*partitions).distinct()
     same = [stored[p].eqNullSafe(touched[p]) for p in partitions]
-    kept = stored.join(touched, same, "left_semi").join(updates.select(*key), key, "left_anti")
-    merged = cluster_for_write(kept.unionByName(updates), *partitions, bounded=bounded)
+    stored = stored.join(touched, same, "left_semi")
+    if bounded:
+        merged = merge_updates(stored, updates, key, [*partitions])
+    else:
+        kept = stored.join(updates.select(*key), key, "left_anti")
+        merged = cluster_for_write(kept.unionByName(updates), *partitions)
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(location)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import queries
-from skyledger.plans import ingest, lookups, popularity, rankings
+from skyledger.plans import ingest, itineraries, lookups, popularity, rankings
 from skyledger.sources.sinks import publish_table, read_result_table
 from tests.fixtures import golden_flight_texts, lines_df
 
@@ -67,3 +67,15 @@ def test_popularity_frequencies_sum_to_twice_the_coupons(spark, data_root):
     coupons = queries.coupons(spark, os.path.join(data_root, "sf0.01"))
     total = popularity.airport_popularity(coupons).agg(F.sum("frequency")).first()[0]
     assert total == 2 * coupons.count()
+
+
+def test_merge_computes_fresh_itineraries_once(spark):
+    fresh = spark.range(7, 10).selectExpr(
+        "concat('A B ', id) route", "20250101 depart_date", "'X' first_carrier", "'Y' second_carrier", "1.0D total_delay"
+    )
+    rows = [("A B 8", 20250101, "O", "O", 5.0), ("A B 8", 20250102, "O", "O", 5.0)]
+    stored = spark.createDataFrame(rows, "route string, depart_date int, origin_carrier string, dest_carrier string, delay double")
+    merged = itineraries.merge_itineraries(stored, fresh)
+    assert _plan(merged).count("Range (7, 10") == 1
+    got = sorted((r.route, r.depart_date, r.origin_carrier, r.delay) for r in merged.collect())
+    assert got == [("A B 7", 20250101, "X", 1.0), ("A B 8", 20250101, "X", 1.0), ("A B 8", 20250102, "O", 5.0), ("A B 9", 20250101, "X", 1.0)]
