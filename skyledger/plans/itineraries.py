@@ -147,20 +147,26 @@ def best_itineraries_top5(flights: DataFrame, k: int = 5) -> DataFrame:
 
     Any pair among the best ``k`` uses a first leg among the best ``k`` of its
     side and a second leg among the best ``k`` of its side, so each side is cut
-    to ``k`` lines before the join (at most k*k candidates per key).
+    to ``k`` lines before the join.  They are joined as one list per side: a
+    joined row then holds all candidates of its (date, X, Y, Z) and is ranked
+    by itself, so that pairs are never shuffled.
     """
-    cut = top_k_per_group(
-        legs(flights), ["leg", "date", "origin", "dest"], [F.col("delay"), F.col("carrier")], k, "_r"
-    )
-    first, second = split_legs(fence(cut))
-    ranked = top_k_per_group(
-        connect_legs(first, second),
-        ["trip_date", "origin", "via", "dest"],
-        [F.col("total_delay"), F.col("first_carrier"), F.col("second_carrier")],
-        k,
-    )
+    key = ["leg", "date", "origin", "dest"]
+    cut = top_k_per_group(legs(flights), key, [F.col("delay"), F.col("carrier")], k, "_r")
+    lists = cut.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("delay", "carrier"))).alias("best"))
+    # the lists take the place of the single carrier of a leg
+    first, second = split_legs(fence(lists.select(*key, F.col("best").alias("carrier"), F.lit(None).alias("delay"))))
+    joined = first.join(second, ["trip_date", "via"])
+
+    # the pair at (i, j) has (i + 1) * (j + 1) - 1 pairs before it that are no worse
+    pairs = f"""flatten(transform(first_carrier, (a, i) -> transform(slice(second_carrier, 1, cast({k} div (i + 1) as int)), b ->
+        struct(a.delay + b.delay as total_delay, a.carrier as first_carrier, b.carrier as second_carrier))))"""
+    best = F.slice(F.sort_array(F.expr(pairs)), 1, k)
+    # no list is empty; the outer form spares a filter that would rank twice
+    ranked = joined.select("trip_date", "origin", "via", "dest", F.posexplode_outer(best).alias("_at", "_pair"))
     return ranked.select(
-        "trip_date", "origin", "via", "dest", "rank", "first_carrier", "second_carrier", "total_delay"
+        "trip_date", "origin", "via", "dest", (F.col("_at") + 1).cast("bigint").alias("rank"),
+        "_pair.first_carrier", "_pair.second_carrier", "_pair.total_delay",
     )
 
 

@@ -69,6 +69,13 @@ def test_popularity_frequencies_sum_to_twice_the_coupons(spark, data_root):
     assert total == 2 * coupons.count()
 
 
+def test_top_pairs_are_ranked_where_they_are_joined(spark, data_root):
+    """Only single legs are sorted in a window, not the pairs made of them."""
+    plan = _plan(queries.best_itineraries_top5(spark, os.path.join(data_root, "sf0.001")))
+    after_join = plan[: plan.index("Join")]
+    assert "Window" not in after_join and "Exchange" not in after_join
+
+
 def test_merge_computes_fresh_itineraries_once(spark):
     fresh = spark.range(7, 10).selectExpr(
         "concat('A B ', id) route", "20250101 depart_date", "'X' first_carrier", "'Y' second_carrier", "1.0D total_delay"
