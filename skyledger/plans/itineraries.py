@@ -130,12 +130,75 @@ def best_legs(leg_lines: DataFrame) -> DataFrame:
     return fence(best)
 
 
-def best_itineraries_from_legs(leg_lines: DataFrame) -> DataFrame:
-    first, second = split_legs(best_legs(leg_lines))
-    pairs = connect_legs(first, second)
+def split_best_legs(best: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``split_legs`` of the best legs, with the trip date as ``depart_date``
+    (yyyymmdd as an int)."""
+    day = F.expr("year(trip_date) * 10000 + month(trip_date) * 100 + day(trip_date)").alias("depart_date")
+    first, second = split_legs(best)
+    return (
+        first.select(day, "origin", "via", "first_carrier", "first_delay"),
+        second.select(day, "via", "dest", "second_carrier", "second_delay"),
+    )
+
+
+def without_replaced(stored: DataFrame, best: DataFrame) -> DataFrame:
+    """The stored rows for whose route and date the legs ``best`` give no
+    itinerary.  Codes may hold spaces, so that a route is read in every way in
+    which it can be cut into three codes."""
+    cuts = """flatten(transform(sequence(1, size(_text) - 2), i -> transform(sequence(i + 1, size(_text) - 1), j -> struct(
+        array_join(slice(_text, 1, i), ' ') as origin, array_join(slice(_text, i + 1, j - i), ' ') as via,
+        array_join(slice(_text, j + 1, size(_text)), ' ') as dest))))"""
+    first, second = split_best_legs(best)
+    key = ["route", "depart_date"]
+    read = stored.select(*key, F.split("route", " ", -1).alias("_text"))
+    read = read.select(*key, F.inline(F.when(F.size("_text") >= 3, F.expr(cuts))))
+    met = read.join(first, ["depart_date", "origin", "via"], "left_semi").join(second, ["depart_date", "via", "dest"], "left_semi")
+    return stored.join(met, key, "left_anti")
+
+
+def connect_by_partition(best: DataFrame, kept: DataFrame, partition, groups: int, tasks: int) -> DataFrame:
+    """The itineraries of the best legs and the rows ``kept``, in the stored
+    table's shape, with all rows of a table partition in one task.
+
+    Itineraries are many more than legs, so that only legs are shuffled: first
+    legs by month and group of origins, the second legs of a month to each of
+    its ``groups``.  ``partition`` adds the partition columns ``origin_part``
+    and ``month_part`` to rows with a route and date.  Kept rows travel with
+    the first legs and connect with nothing.
+    """
+    first, second = split_best_legs(best)
+    # the beginning of a route tells its partition as well as the whole
+    start = F.concat_ws(" ", "origin", "via").alias("route")
+    rows = first.select(start, "depart_date", "via", F.col("first_carrier").alias("origin_carrier"), F.col("first_delay").alias("delay"))
+    rows = partition(rows.unionByName(kept, allowMissingColumns=True))
+    rows = rows.withColumn("_group", F.pmod(F.hash("origin_part"), F.lit(groups)))
+    ends = partition(second.withColumn("route", F.lit(""))).drop("route", "origin_part")
+    ends = ends.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    place = ["month_part", "_group"]
+    joined = rows.repartition(tasks, *place).join(
+        ends.repartition(tasks, *place).hint("shuffle_hash"), [*place, "depart_date", "via"], "left"
+    )
+    met = F.col("dest").isNotNull()
+    return joined.where(met | F.col("via").isNull()).select(
+        F.when(met, F.concat_ws(" ", "route", "dest")).otherwise(F.col("route")).alias("route"),
+        "depart_date",
+        "origin_carrier",
+        F.when(met, F.col("second_carrier")).otherwise(F.col("dest_carrier")).alias("dest_carrier"),
+        F.when(met, F.col("delay") + F.col("second_delay")).otherwise(F.col("delay")).alias("delay"),
+        "origin_part",
+        "month_part",
+    )
+
+
+def connect_best_legs(best: DataFrame) -> DataFrame:
+    pairs = connect_legs(*split_legs(best))
     return with_itinerary_keys(pairs).select(*ITINERARY_COLUMNS)
 
 
+def best_itineraries_from_legs(leg_lines: DataFrame) -> DataFrame:
+    return connect_best_legs(best_legs(leg_lines))
+
+
 def best_itineraries(flights: DataFrame) -> DataFrame:
     """One row per (date, X, Y, Z): the pair with the smallest
     (total_delay, first_carrier, second_carrier)."""

@@ -22,6 +22,7 @@ from skyledger.sources.sinks import (
     merge_updates,
     publish_table,
     read_result_table,
+    session_settings,
     table_exists,
     format_ranking,
     partition_of,
@@ -86,6 +87,61 @@ def upsert_itineraries(spark: SparkSession, root: str, stored: DataFrame, best:
     return read_itinerary_table(spark, root)
 
 
+#: Groups of origins that one month of the itinerary table is written in.
+ORIGIN_GROUPS = 8
+
+#: Legs are joined where they were sent, and itineraries go to the file of their
+#: partition without being sorted first.
+STAY_WHERE_SENT = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.maxConcurrentOutputFileWriters": "100",
+}
+
+
+def write_connections(spark: SparkSession, root: str, stored: DataFrame, best_legs: DataFrame, mode: str = "errorifexists") -> None:
+    """Write the itineraries of ``best_legs``, and the stored rows that they do
+    not replace, as partitions of the itinerary table under ``root``.  In mode
+    ``overwrite`` its other partitions stay."""
+    kept = itineraries.without_replaced(stored.select(*ITINERARY_SCHEMA.fieldNames()), best_legs)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    rows = itineraries.connect_by_partition(
+        best_legs, kept, lambda r: with_partitions(r, BY_ORIGIN_AND_MONTH), ORIGIN_GROUPS, tasks
+    )
+    with session_settings(spark, STAY_WHERE_SENT):
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*BY_ORIGIN_AND_MONTH).parquet(table_location(root, ITINERARY_TABLE))
+
+
+def upsert_connections(spark: SparkSession, root: str, stored: DataFrame, leg_lines: DataFrame) -> DataFrame:
+    """``upsert_itineraries`` of the best itineraries of leg lines, which are
+    joined where their partition is written when the table is new."""
+    best_legs = materialize(itineraries.best_legs(leg_lines), "legs")
+    if table_exists(spark, table_location(root, ITINERARY_TABLE)):
+        return upsert_itineraries(spark, root, stored, itineraries.connect_best_legs(best_legs))
+    write_connections(spark, root, stored, best_legs)
+    return read_itinerary_table(spark, root)
+
+
+def keep_earlier_rows(spark: SparkSession, root: str, stored: DataFrame) -> DataFrame:
+    """The itineraries from before a stream's first batch: a copy, made once, of
+    the table under ``root``, or of ``stored`` when there is none yet."""
+    location = table_location(root, "earlier_itineraries")
+    if not table_exists(spark, location):
+        found = table_exists(spark, table_location(root, ITINERARY_TABLE))
+        rows = read_itinerary_table(spark, root) if found else stored.select(*ITINERARY_SCHEMA.fieldNames())
+        write_parquet(rows, location)
+    return spark.read.schema(ITINERARY_SCHEMA).parquet(location)
+
+
+def replace_months(spark: SparkSession, root: str, earlier: DataFrame, best_legs: DataFrame, months: list) -> None:
+    """Write the itineraries of ``months`` (yyyymm as ints) anew from all best
+    legs of their trips and the ``earlier`` rows; other months stay.  The first
+    call writes the earlier rows of all months."""
+    if table_exists(spark, table_location(root, ITINERARY_TABLE)):
+        earlier = earlier.where(F.expr("depart_date div 100").isin(months))
+    write_connections(spark, root, earlier, best_legs, "overwrite")
+
+
 def create_itinerary_table(spark: SparkSession, root: str, rows: DataFrame) -> None:
     """Create the itinerary table under ``root`` unless it is there already."""
     location = table_location(root, ITINERARY_TABLE)
@@ -114,7 +170,7 @@ def rebuild_result_tables(
         listed = f"{database}.{name}" if database else None
         table = publish_table(spark, ranking, listed, table_location(root, name), sort_by=["rank"])
         reports.append(_rows_per_origin(table, name, F.col("origin")))
-    itin = upsert_itineraries(spark, root, stored, itineraries.best_itineraries(flights))
+    itin = upsert_connections(spark, root, stored, itineraries.legs(flights))
     reports.append(_rows_per_origin(itin, ITINERARY_TABLE, F.expr(ROUTE_ORIGIN)))
     return reduce(DataFrame.unionByName, reports)
 

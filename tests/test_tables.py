@@ -1,13 +1,21 @@
 """Result tables: republishing replaces everything, upserts are idempotent,
 empty codes survive, text exports read back equal."""
 
+import datetime
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.plans import ingest, itineraries, lookups, results, rankings
-from skyledger.sources.sinks import publish_table, read_result_table, read_text_lines, write_text_lines
+from skyledger.sources.sinks import (
+    publish_table,
+    read_result_table,
+    read_text_lines,
+    session_settings,
+    with_partitions,
+    write_text_lines,
+)
 from tests.compare import assert_same_rows
 from tests.fixtures import golden_flight_texts, lines_df
 
@@ -146,3 +154,27 @@ def test_requests_read_only_the_partitions_they_ask_for(spark, workdir):
     answers = lookups.lookup_carriers(spark.read.parquet(f"{workdir}/log"), table)
     assert sorted(map(tuple, answers.collect())) == [(1, 1, "DL", 0.5), (2, 1, "WN", 3.0)]
     assert "dynamicpruning" in answers._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_legs_are_shuffled_for_a_new_itinerary_table(spark, workdir):
+    """100 first and 100 second legs meet in one airport: 10,000 itineraries.
+    Codes are made up; some hold spaces, so a stored route can be cut in several ways."""
+    day, later = datetime.date(2025, 1, 31), datetime.date(2025, 2, 2)
+    legs = [(day, f"A{k}", "H ", "UA", float(k), "first") for k in range(100)]
+    legs += [(later, "H ", f"Z{k}", "DL", 0.5, "second") for k in range(100)]
+    lines = spark.createDataFrame(legs, "date date, origin string, dest string, carrier string, delay double, leg string")
+    rows = [("A1 H  Z2", 20250131, "X", "X", 9.0), ("A1 H  Z2", 20250201, "X", "X", 8.0), ("A1 H Z2", 20250131, "X", "X", 7.0), ("A1", 20250131, "X", "X", 6.0)]
+    stored = spark.createDataFrame(rows, STORE)
+    best = itineraries.best_legs(lines)
+    expected = itineraries.merge_itineraries(stored, itineraries.best_itineraries_from_legs(lines))
+    assert_same_rows(results.upsert_connections(spark, workdir, stored, lines).toPandas(), expected.toPandas(), label="new table")
+    again = results.upsert_connections(spark, workdir, stored, lines)
+    assert_same_rows(again.toPandas(), expected.toPandas(), label="upsert")
+
+    kept = itineraries.without_replaced(stored, best)
+    assert sorted(r.delay for r in kept.collect()) == [6.0, 7.0, 8.0]
+    with session_settings(spark, results.STAY_WHERE_SENT):
+        joined = itineraries.connect_by_partition(best, kept, lambda r: with_partitions(r, results.BY_ORIGIN_AND_MONTH), 8, 16)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    above = plan[: plan.index("ShuffledHashJoin")]
+    assert "Exchange" not in above and "Sort" not in above and joined.count() == 10_003
