@@ -296,10 +296,11 @@ def stream_best_itineraries(
     The state store keeps the best leg per (date, origin, dest, leg kind);
     update mode hands each batch only the legs that improved or appeared.
     Those are upserted into a legs table partitioned by month, and only the
-    (connecting airport, trip date) pairs they touch are searched again; the
-    resulting itineraries are upserted into the itinerary table, which starts
-    from ``stored``.  A late file therefore updates old dates, and a replayed
-    batch rewrites the same values.  Returns the itinerary table.
+    months of trips they touch are searched again; the resulting itineraries
+    replace those months of the itinerary table, together with the rows from
+    before the stream (``stored``, or the table found there) that they do not
+    update.  A late file therefore updates old dates, and a replayed batch
+    rewrites the same values.  Returns the itinerary table.
     """
     itin_root = output_dir.rstrip("/")
     legs_location = f"{itin_root}/legs"
@@ -317,6 +318,7 @@ def stream_best_itineraries(
         try:
             if changed.isEmpty():
                 return
+            before = results.keep_earlier_rows(spark, itin_root, stored)
             by_month = {LEG_PARTITION: "date_format(date, 'yyyy-MM')"}
             if table_exists(spark, legs_location):
                 upsert_table(
@@ -324,30 +326,16 @@ def stream_best_itineraries(
                 )
             else:
                 create_table_if_missing(spark, legs_location, changed, by_month)
-            touched = (
-                changed.select(
-                    F.when(F.col("leg") == "first", F.col("dest")).otherwise(F.col("origin")).alias("via"),
-                    F.when(F.col("leg") == "first", F.col("date"))
-                    .otherwise(F.date_sub("date", itineraries.GAP_DAYS))
-                    .alias("trip_date"),
-                )
-                .distinct()
-            )
-            # the months of the touched trips, and of their second legs
-            days = ["trip_date", F.date_add("trip_date", itineraries.GAP_DAYS)]
-            month = F.explode(F.array(*[F.date_format(d, "yyyy-MM") for d in days])).alias("month")
-            months = [r.month for r in touched.select("trip_date").distinct().select(month).distinct().collect()]
-            all_legs = spark.read.schema(LEG_TABLE_SCHEMA).parquet(legs_location).where(F.col(LEG_PARTITION).isin(months))
-            all_legs = all_legs.select(*LEG_SCHEMA.fieldNames())
-            leg_trip = F.when(F.col("leg") == "first", F.col("date")).otherwise(
-                F.date_sub("date", itineraries.GAP_DAYS)
-            )
-            leg_via = F.when(F.col("leg") == "first", F.col("dest")).otherwise(F.col("origin"))
-            affected = all_legs.withColumn("via", leg_via).withColumn("trip_date", leg_trip).join(
-                touched, ["via", "trip_date"], "left_semi"
-            )
-            fresh = itineraries.best_itineraries_from_legs(affected.drop("via", "trip_date"))
-            results.upsert_itineraries(spark, itin_root, stored, fresh)
+            # every trip of the months that have new legs; a second leg may lie in the month after
+            trip = F.when(F.col("leg") == "first", F.col("date")).otherwise(F.date_sub("date", itineraries.GAP_DAYS))
+            trip_month = F.year(trip) * 100 + F.month(trip)
+            parts = [F.date_format(F.add_months(F.trunc(trip, "month"), n), "yyyy-MM") for n in (0, 1)]
+            touched = changed.select(trip_month.alias("month"), F.array(*parts).alias("parts")).distinct().collect()
+            months = [r.month for r in touched]
+            legs_of = spark.read.schema(LEG_TABLE_SCHEMA).parquet(legs_location)
+            near = F.col(LEG_PARTITION).isin([*{p for r in touched for p in r.parts}])
+            affected = legs_of.where(near & trip_month.isin(months)).select(*LEG_SCHEMA.fieldNames())
+            results.replace_months(spark, itin_root, before, affected, months)
         finally:
             changed.unpersist()
 
