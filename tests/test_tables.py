@@ -178,3 +178,16 @@ def test_only_legs_are_shuffled_for_a_new_itinerary_table(spark, workdir):
         plan = joined._jdf.queryExecution().executedPlan().toString()
     above = plan[: plan.index("ShuffledHashJoin")]
     assert "Exchange" not in above and "Sort" not in above and joined.count() == 10_003
+
+
+def test_each_leg_is_read_and_sent_once_for_its_pairs(spark, workdir):
+    """Every line comes twice, and repeated lines multiply pairs."""
+    lines_df(spark, golden_flight_texts()).write.parquet(f"{workdir}/lines")
+    flights = ingest.ingest_flights(spark.read.parquet(f"{workdir}/lines"))
+    twice = flights.withColumn("_copy", F.explode(F.array(F.lit(1), F.lit(2))))
+    pairs = itineraries.connecting_leg_pairs(twice)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1
+    first, second = itineraries.split_legs(itineraries.legs(twice))
+    expected = itineraries.connect_legs(first, second).select(*pairs.columns)
+    assert expected.count() > 0 and sorted(map(tuple, pairs.collect())) == sorted(map(tuple, expected.collect()))
