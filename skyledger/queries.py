@@ -25,7 +25,7 @@ from skyledger.plans import (
     traffic,
     trips,
 )
-from skyledger.sources.sinks import new_work_dir
+from skyledger.sources.sinks import materialize, new_work_dir
 from skyledger.sources.tables import read_lines, read_table
 
 
@@ -340,12 +340,14 @@ def stored_itinerary_catalogue(spark, folder):
 
 
 def lookup_requests_unanswered(spark, folder):
+    # the lines are split once for the rankings and the itineraries
+    lines = materialize(flights(spark, folder), "flights")
+    ranked = (rankings.best_carriers_by_origin, rankings.best_destinations_by_origin, rankings.best_carriers_by_route)
+    stored = read_table(spark, folder, "itinerary_store")
     return lookups.lookup_requests_unanswered(
         lookup_log(spark, folder),
-        best_carriers_by_origin(spark, folder),
-        best_destinations_by_origin(spark, folder),
-        best_carriers_by_route(spark, folder),
-        upsert_itineraries(spark, folder),
+        *(materialize(ranking(lines), "ranking") for ranking in ranked),
+        results.upsert_connections(spark, _work(spark, "tables"), stored, itineraries.legs(lines)),
     )
 
 
