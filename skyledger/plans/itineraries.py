@@ -182,7 +182,8 @@ def connect_by_partition(best: DataFrame, kept: DataFrame, partition, groups: in
     legs by month and group of origins, the second legs of a month to each of
     its ``groups``.  ``partition`` adds the partition columns ``origin_part``
     and ``month_part`` to rows with a route and date.  Kept rows travel with
-    the first legs and connect with nothing.
+    the first legs and connect with nothing.  First legs are sorted before they
+    connect, so that itineraries come out one partition after the other.
     """
     first, second = split_best_legs(best)
     # the beginning of a route tells its partition as well as the whole
@@ -193,12 +194,13 @@ def connect_by_partition(best: DataFrame, kept: DataFrame, partition, groups: in
     ends = partition(second.withColumn("route", F.lit(""))).drop("route", "origin_part")
     ends = ends.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     place = ["month_part", "_group"]
-    joined = rows.repartition(tasks, *place).join(
-        ends.repartition(tasks, *place).hint("shuffle_hash"), [*place, "depart_date", "via"], "left"
-    )
+    rows = rows.repartition(tasks, *place).sortWithinPartitions("month_part", "origin_part", "route", "depart_date")
+    # Spark drops a sort right below a join, but not one below a generator
+    rows = rows.select("*", F.explode(F.array(F.lit(1))).alias("_one"))
+    joined = rows.join(ends.repartition(tasks, *place).hint("shuffle_hash"), [*place, "depart_date", "via"], "left")
     met = F.col("dest").isNotNull()
     return joined.where(met | F.col("via").isNull()).select(
-        F.when(met, F.concat_ws(" ", "route", "dest")).otherwise(F.col("route")).alias("route"),
+        F.when(met, F.concat("route", F.lit(" "), "dest")).otherwise(F.col("route")).alias("route"),
         "depart_date",
         "origin_carrier",
         F.when(met, F.col("second_carrier")).otherwise(F.col("dest_carrier")).alias("dest_carrier"),

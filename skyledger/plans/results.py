@@ -91,10 +91,11 @@ def upsert_itineraries(spark: SparkSession, root: str, stored: DataFrame, best:
 ORIGIN_GROUPS = 8
 
 #: Legs are joined where they were sent, and itineraries go to the file of their
-#: partition without being sorted first.
+#: partition without being sorted first.  Beyond this number of open files Spark
+#: sorts a task's remaining rows; a group has some fifty origins in a month.
 STAY_WHERE_SENT = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    "spark.sql.maxConcurrentOutputFileWriters": "100",
+    "spark.sql.maxConcurrentOutputFileWriters": "300",
 }
 
 
@@ -103,7 +104,8 @@ def write_connections(spark: SparkSession, root: str, stored: DataFrame, best_le
     not replace, as partitions of the itinerary table under ``root``.  In mode
     ``overwrite`` its other partitions stay."""
     kept = itineraries.without_replaced(stored.select(*ITINERARY_SCHEMA.fieldNames()), best_legs)
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    # many more tasks than months and groups, so that few tasks hold two of them
+    tasks = 4 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
     rows = itineraries.connect_by_partition(
         best_legs, kept, lambda r: with_partitions(r, BY_ORIGIN_AND_MONTH), ORIGIN_GROUPS, tasks
     )

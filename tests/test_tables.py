@@ -2,6 +2,7 @@
 empty codes survive, text exports read back equal."""
 
 import datetime
+import itertools
 import os
 
 import pytest
@@ -180,6 +181,19 @@ def test_only_legs_are_shuffled_for_a_new_itinerary_table(spark, workdir):
     assert "Exchange" not in above and "Sort" not in above and joined.count() == 10_003
 
 
+def test_itineraries_come_out_one_partition_after_the_other(spark):
+    """Twenty origins reach two airports on three days; codes are made up."""
+    days = [datetime.date(2025, 1, d) for d in (5, 6, 7)]
+    legs = [(day, f"A{k}", via, "UA", float(k), "first") for day in days for via in ("H", "K") for k in range(20)]
+    legs += [(day + datetime.timedelta(2), via, "Z", "DL", 0.5, "second") for day in days for via in ("H", "K")]
+    lines = spark.createDataFrame(legs, "date date, origin string, dest string, carrier string, delay double, leg string")
+    with session_settings(spark, results.STAY_WHERE_SENT):
+        rows = itineraries.connect_by_partition(
+            itineraries.best_legs(lines), spark.createDataFrame([], STORE), lambda r: with_partitions(r, results.BY_ORIGIN_AND_MONTH), 2, 4
+        ).select("origin_part").collect()
+    assert len(rows) == 120 and len(list(itertools.groupby(r.origin_part for r in rows))) == 20
+
+
 def test_each_leg_is_read_and_sent_once_for_its_pairs(spark, workdir):
     """Every line comes twice, and repeated lines multiply pairs."""
     lines_df(spark, golden_flight_texts()).write.parquet(f"{workdir}/lines")
