best_itineraries_top5: carrier pairs are ranked in compiled code

Symptom: CPU time grows faster than the lines: ten times the lines on the same days took 19 times the CPU seconds.
Evidence: The stage that joins legs and ranks their pairs took 32 of 51 task seconds over 1,031,251 lines. The join alone was a quarter of it; the pairs were built, sorted and exploded in one generator, which Spark interprets row by row.
Fix: The pairs are ranked in a projection before they are exploded, so that sorting and exploding are compiled. Legs, cuts and the join are as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1752 -> 1315 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 119 -> 80 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 11152 -> 8615 s, shuffle 1.39 -> 1.39 GB, spill 0.67 -> 0.66 GB, read 4.11 -> 4.11 GB, longest task 829 -> 611 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1963 -> 1373 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 134 -> 92 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -244,9 +244,11 @@ def best_itineraries_top5(flights: DataFrame, k: int = 5) -> DataFrame:
     # the pair at (i, j) has (i + 1) * (j + 1) - 1 pairs before it that are no worse
     pairs = f"""flatten(transform(first_carrier, (a, i) -> transform(slice(second_carrier, 1, cast({k} div (i + 1) as int)), b ->
         struct(a.delay + b.delay as total_delay, a.carrier as first_carrier, b.carrier as second_carrier))))"""
-    best = F.slice(F.sort_array(F.expr(pairs)), 1, k)
+    # ranked in a projection of its own: Spark does not compile a generator over such
+    # an expression, and then also interprets the sorting
+    listed = joined.select("trip_date", "origin", "via", "dest", F.slice(F.sort_array(F.expr(pairs)), 1, k).alias("_best"))
     # no list is empty; the outer form spares a filter that would rank twice
-    ranked = joined.select("trip_date", "origin", "via", "dest", F.posexplode_outer(best).alias("_at", "_pair"))
+    ranked = listed.select("trip_date", "origin", "via", "dest", F.posexplode_outer("_best").alias("_at", "_pair"))
     return ranked.select(
         "trip_date", "origin", "via", "dest", (F.col("_at") + 1).cast("bigint").alias("rank"),
         "_pair.first_carrier", "_pair.second_carrier", "_pair.total_delay",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger import queries
 from skyledger.plans import ingest, itineraries, lookups, popularity, rankings
 from skyledger.sources.sinks import publish_table, read_result_table
-from tests.fixtures import golden_flight_texts, lines_df
+from tests.fixtures import flight_line, golden_flight_texts, lines_df
 
 JOBS = [
     "best_carriers_by_origin",
@@ -76,6 +76,27 @@ def test_top_pairs_are_ranked_where_they_are_joined(spark, data_root):
     assert "Window" not in after_join and "Exchange" not in after_join
 
 
+def test_top_pairs_are_ranked_before_they_are_exploded(spark, data_root):
+    """Spark compiles the explosion of a column, but not that of a ranking."""
+    plan = _plan(queries.best_itineraries_top5(spark, os.path.join(data_root, "sf0.001")))
+    exploded = [line for line in plan.splitlines() if "Generate posexplode" in line]
+    assert len(exploded) == 1 and "sort_array" not in exploded[0] and plan.count("sort_array(flatten") == 1
+
+
+def test_top_pairs_of_repeated_and_blank_lines(spark):
+    """Lines that come twice, equal delays and empty codes: made up for the test."""
+    first = [("", "3"), ("AA", "3"), ("AA", "3"), ("UA", "0.1"), ("WN", ""), ("DL", "7"), ("DL", "x")]
+    second = [("AA", "0.2"), ("", "4"), ("", "4"), ("DL", "4")]
+    texts = [flight_line("2008-02-28", c, "AAA", "", "0900", [d, "", "", "", ""]) for c, d in first]
+    texts += [flight_line("2008-03-01", c, "", "AAA", "1300", [d, "", "", "", ""]) for c, d in second]
+    flights = ingest.ingest_flights(lines_df(spark, texts))
+    place, found = ["trip_date", "origin", "via", "dest"], ["total_delay", "first_carrier", "second_carrier"]
+    pairs = sorted(tuple(r) for r in itineraries.connecting_leg_pairs(flights).select(*found).collect())
+    got = itineraries.best_itineraries_top5(flights).orderBy("rank").select(*place, "rank", *found).collect()
+    assert len(pairs) == 24 and [r["rank"] for r in got] == [1, 2, 3, 4, 5]
+    assert [tuple(r)[5:] for r in got] == pairs[:5] and {(r.origin, r.via, r.dest) for r in got} == {("AAA", "", "AAA")}
+
+
 def test_merge_computes_fresh_itineraries_once(spark):
     fresh = spark.range(7, 10).selectExpr(
         "concat('A B ', id) route", "20250101 depart_date", "'X' first_carrier", "'Y' second_carrier", "1.0D total_delay"
