@@ -135,11 +135,12 @@ def keep_earlier_rows(spark: SparkSession, root: str, stored: DataFrame) -> Data
     return spark.read.schema(ITINERARY_SCHEMA).parquet(location)
 
 
-def replace_months(spark: SparkSession, root: str, earlier: DataFrame, best_legs: DataFrame, months: list) -> None:
+def replace_months(spark: SparkSession, root: str, earlier: DataFrame, best_legs: DataFrame, months: list, begun: bool = False) -> None:
     """Write the itineraries of ``months`` (yyyymm as ints) anew from all best
     legs of their trips and the ``earlier`` rows; other months stay.  The first
-    call writes the earlier rows of all months."""
-    if table_exists(spark, table_location(root, ITINERARY_TABLE)):
+    call writes the earlier rows of all months.  With ``begun`` the table is
+    known to be there and not looked for, which lists all its folders."""
+    if begun or table_exists(spark, table_location(root, ITINERARY_TABLE)):
         earlier = earlier.where(F.expr("depart_date div 100").isin(months))
     write_connections(spark, root, earlier, best_legs, "overwrite")
 

@@ -313,14 +313,20 @@ def stream_best_itineraries(
         .agg(F.min(F.struct("delay", "carrier")).alias("best"))
     )
 
+    # the rows from before the stream; once a batch of this run has them, the
+    # tables are there and later batches need not look for them
+    earlier: list[DataFrame] = []
+
     def write(changed: DataFrame, batch_id: int) -> None:
         changed = changed.select("date", "origin", "dest", "leg", "best.delay", "best.carrier").persist()
         try:
             if changed.isEmpty():
                 return
-            before = results.keep_earlier_rows(spark, itin_root, stored)
+            begun = bool(earlier)
+            if not begun:
+                earlier.append(results.keep_earlier_rows(spark, itin_root, stored))
             by_month = {LEG_PARTITION: "date_format(date, 'yyyy-MM')"}
-            if table_exists(spark, legs_location):
+            if begun or table_exists(spark, legs_location):
                 upsert_table(
                     spark, legs_location, LEG_SCHEMA, changed, ["date", "origin", "dest", "leg"], by_month, LEG_PARTITION
                 )
@@ -335,7 +341,7 @@ def stream_best_itineraries(
             legs_of = spark.read.schema(LEG_TABLE_SCHEMA).parquet(legs_location)
             near = F.col(LEG_PARTITION).isin([*{p for r in touched for p in r.parts}])
             affected = legs_of.where(near & trip_month.isin(months)).select(*LEG_SCHEMA.fieldNames())
-            results.replace_months(spark, itin_root, before, affected, months)
+            results.replace_months(spark, itin_root, earlier[0], affected, months, begun)
         finally:
             changed.unpersist()
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from skyledger.plans import ingest, rankings
+from skyledger.plans import ingest, itineraries, rankings, results
 from skyledger.streaming import answers, jobs
 from skyledger.streaming.snapshots import RANKING_PARTITIONS
 from skyledger.sources.tables import LINE_SCHEMA
@@ -190,3 +190,28 @@ def test_running_rankings_take_few_tasks_and_leave_the_session_as_it_was(spark,
         spark.conf.set(setting, before)
     for checkpoint in ("c1", "c2"):
         assert len([p for p in os.listdir(f"{workdir}/{checkpoint}/state/0") if p.isdigit()]) <= RANKING_PARTITIONS
+
+
+def test_a_run_looks_once_for_the_itineraries_it_keeps(spark, workdir, monkeypatch):
+    """Three batches, the last one of a second run; stored rows are made up.  One
+    is replaced, one lies in another month and one in the month of the trips."""
+    landing, looked, exists = f"{workdir}/in", [], results.table_exists
+    monkeypatch.setattr(results, "table_exists", lambda s, at, *a: looked.append(at.rsplit("/", 1)[-1]) or exists(s, at, *a))
+    rows = [("AAA BBB CCC", 20080228, "X", "X", 99.0), ("AAA BBB CCC", 20240101, "X", "X", 1.0), ("AAA ZZZ CCC", 20080228, "X", "X", 2.0)]
+    stored = spark.createDataFrame(rows, "route string, depart_date int, origin_carrier string, dest_carrier string, delay double")
+
+    def run():
+        table = jobs.stream_best_itineraries(spark, landing, f"{workdir}/out", f"{workdir}/ck", stored, max_files_per_trigger=1)
+        return table.toPandas()
+
+    _split_files(spark, landing, 2)
+    table = run()
+    fresh = itineraries.best_itineraries(ingest.ingest_flights(_lines(spark)))
+    assert_same_rows(table, itineraries.merge_itineraries(stored, fresh).toPandas(), label="two batches")
+    assert looked.count("earlier_itineraries") == 1 and looked.count("itineraries") == 2  # both in the first batch
+
+    late = flight_line("2008-02-28", "WN", "AAA", "BBB", "0800", ["1", "0", "0", "0", "0"])
+    _land(spark, landing, "late.csv", [HEADER, late], 5)
+    lines = spark.read.schema(LINE_SCHEMA).parquet(landing)
+    fresh = itineraries.best_itineraries(ingest.ingest_flights(lines))
+    assert_same_rows(run(), itineraries.merge_itineraries(stored, fresh).toPandas(), label="late file")
