@@ -65,6 +65,17 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession):
+    """Tables opened within have their partition folders listed by a few tasks
+    for each core.  Spark's own choice, a task for every folder, costs more for
+    starting the tasks than for listing."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    tasks = min(int(spark.conf.get(setting)), 4 * spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {setting: str(tasks)}):
+        yield
+
+
 def write_text_lines(df: DataFrame, path: str, columns, sep: str = ",") -> None:
     """Write one text line per row, the given columns joined by ``sep``.
 
@@ -151,7 +162,8 @@ def read_result_table(
     ``keep_partitions`` the partition columns stay, so that a join can name
     them and skip partitions too."""
     full = T.StructType(list(schema.fields) + [T.StructField(p, T.StringType()) for p in partitions])
-    table = spark.read.schema(full).parquet(current_folder(spark, location))
+    with few_listing_tasks(spark):
+        table = spark.read.schema(full).parquet(current_folder(spark, location))
     for name, value in only.items():
         table = table.where(F.col(f"{name}_part") == (value or EMPTY_CODE))
     return table if keep_partitions else table.select(*schema.fieldNames())
@@ -215,7 +227,8 @@ def publish_table(
 
 def table_exists(spark: SparkSession, location: str, source: str = "parquet") -> bool:
     try:
-        spark.read.format(source).load(location).limit(0).collect()
+        with few_listing_tasks(spark):
+            spark.read.format(source).load(location).limit(0).collect()
         return True
     except Exception as exc:  # a missing path is reported as an analysis error
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):

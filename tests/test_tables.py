@@ -157,6 +157,24 @@ def test_requests_read_only_the_partitions_they_ask_for(spark, workdir):
     assert "dynamicpruning" in answers._jdf.queryExecution().executedPlan().toString()
 
 
+def test_folders_are_listed_by_few_tasks(spark, workdir):
+    """Codes are made up; there are more origins than tasks for the cores."""
+    context, setting = spark.sparkContext, "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    most, before = 4 * context.defaultParallelism, spark.conf.get(setting)
+    rows = [(f"A{k}", 1, "DL", float(k)) for k in range(most + 40)]
+    table = publish_table(spark, spark.createDataFrame(rows, "origin string, rank bigint, carrier string, avg_delay double"), None, f"{workdir}/t")
+    context.setJobGroup("opened", "a table is opened")
+    try:
+        again = read_result_table(spark, f"{workdir}/t", table.schema)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("opened") for s in status.getJobInfo(job).stageIds]
+    tasks = [status.getStageInfo(s).numTasks for s in stages if status.getStageInfo(s)]
+    assert max(tasks) == most and spark.conf.get(setting) == before
+    assert again.count() == len(rows)
+
+
 def test_only_legs_are_shuffled_for_a_new_itinerary_table(spark, workdir):
     """100 first and 100 second legs meet in one airport: 10,000 itineraries.
     Codes are made up; some hold spaces, so a stored route can be cut in several ways."""
